@@ -34,15 +34,34 @@ def _bounded_rows(df: DataFrame, key: str, fields: list[str], limit: int, name:
     return sorted(rows, key=lambda r: r[key])
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class TermMap:
-    """A term -> value lookup held as plan literals."""
+    """A term -> integer lookup held as plan literals."""
 
     terms: tuple[str, ...]
     values: tuple
 
+    def lookup_sql(self, token: str) -> str:
+        """SQL for the value of the expression ``token``, or NULL when it is not a term.
+
+        The membership test becomes a hash-set lookup; only hits read the map.
+        The expression is SQL text so that the whole lexicon reaches the JVM
+        in one call.
+        """
+        if not self.terms:
+            return "CAST(NULL AS INT)"
+        keys = ", ".join(sql_string(t) for t in self.terms)
+        values = ", ".join(str(int(v)) for v in self.values)
+        return (f"CASE WHEN {token} IN ({keys}) THEN "
+                f"try_element_at(map_from_arrays(array({keys}), array({values})), {token}) END")
+
     def lookup(self, token: Column) -> Column:
-        """The value for ``token``, or NULL when the token is not a term."""
+        """Column form of ``lookup_sql`` for a column (not a lambda variable)."""
         if not self.terms:
             return F.lit(None).cast("int")
         mapping = F.map_from_arrays(F.lit(list(self.terms)), F.lit(list(self.values)))
@@ -51,7 +70,11 @@ class TermMap:
 
 @dataclass(frozen=True)
 class Lexicons:
-    """Sentiment weights, entity ids and emotion ids, keyed by lower-case term."""
+    """Sentiment weights, entity ids and emotion ids, keyed by lower-case term.
+
+    Entity ids number the distinct (name, type) pairs in sorted order, so
+    ordering by id is ordering by name, then type.
+    """
 
     weight: TermMap
     entity: TermMap
@@ -59,11 +82,13 @@ class Lexicons:
     entity_types: tuple[str, ...]
     emotion: TermMap
 
-    def entity_name(self, entity_id: Column) -> Column:
-        return F.element_at(F.lit(list(self.entity_names)), entity_id + 1)
+    def entity_name_sql(self, entity_id: str) -> str:
+        names = ", ".join(sql_string(n) for n in self.entity_names) or "CAST(NULL AS STRING)"
+        return f"element_at(array({names}), {entity_id} + 1)"
 
-    def entity_type(self, entity_id: Column) -> Column:
-        return F.element_at(F.lit(list(self.entity_types)), entity_id + 1)
+    def entity_type_sql(self, entity_id: str) -> str:
+        types = ", ".join(sql_string(t) for t in self.entity_types) or "CAST(NULL AS STRING)"
+        return f"element_at(array({types}), {entity_id} + 1)"
 
 
 def sentiment_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:

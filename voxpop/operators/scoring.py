@@ -32,10 +32,12 @@ from pyspark.sql import functions as F
 
 from voxpop.functions.labels import sentiment_label
 from voxpop.functions.lexicon import Lexicons
-from voxpop.functions.text import NEGATORS, SENTENCE_PATTERN, is_scoreable, tokenize
+from voxpop.functions.text import NEGATORS, TOKEN_PATTERN, is_scoreable
 from voxpop.schemas import EMOTIONS
 
 EMOTION_TOKEN_CAP = 512
+# The sentence-boundary pattern as a SQL string literal body.
+SENTENCE_SQL = "[.!?\\\\n]+"
 _NEG = list(NEGATORS)
 
 SENTS = "_sentences"
@@ -45,17 +47,14 @@ EMOTION_COUNTS = "_emotion_counts"
 _INTERNAL = (SENTS, SUMMARIES, MENTIONS, EMOTION_COUNTS)
 
 
-def annotated_sentences(text: Column, lex: Lexicons) -> Column:
-    """array<array<struct<token, weight, entity, emotion>>>: tokens per sentence, looked up once."""
-    def annotate(t: Column) -> Column:
-        return F.struct(
-            t.alias("token"),
-            lex.weight.lookup(t).alias("weight"),
-            lex.entity.lookup(t).alias("entity"),
-            lex.emotion.lookup(t).alias("emotion"),
-        )
-
-    return F.transform(F.split(text, SENTENCE_PATTERN), lambda s: F.transform(tokenize(s), annotate))
+def annotated_sentences_sql(text: str, lex: Lexicons) -> str:
+    """SQL: array<array<struct<token, weight, entity, emotion>>>, tokens per sentence, looked up once."""
+    return (
+        f"transform(split({text}, '{SENTENCE_SQL}'), s -> "
+        f"transform(regexp_extract_all(lower(s), '{TOKEN_PATTERN}', 0), t -> named_struct("
+        f"'token', t, 'weight', {lex.weight.lookup_sql('t')}, 'entity', {lex.entity.lookup_sql('t')}, "
+        f"'emotion', {lex.emotion.lookup_sql('t')})))"
+    )
 
 
 def _sentence_summary(st: Column) -> Column:
@@ -124,7 +123,8 @@ def sentiment_sums(summaries: Column) -> Column:
                                             acc["hits"].alias("hits")))
 
 
-def _entities(summaries: Column, mentions: Column, lex: Lexicons) -> Column:
+def _ranked_entities(summaries: Column, mentions: Column) -> Column:
+    """Entities by salience descending, then id (= name, then type), names not yet attached."""
     total = F.size(mentions)
 
     def describe(entity: Column) -> Column:
@@ -133,50 +133,50 @@ def _entities(summaries: Column, mentions: Column, lex: Lexicons) -> Column:
         salience = count / total
         return F.struct(
             (-salience).alias("order_salience"),
-            lex.entity_name(entity).alias("name"),
-            lex.entity_type(entity).alias("type"),
+            entity.alias("entity"),
             salience.alias("salience"),
             sentiment_label(sentiment["score"]).alias("sentiment_label"),
             sentiment["score"].alias("sentiment_score"),
             sentiment["magnitude"].alias("sentiment_magnitude"),
         )
 
-    ranked = F.sort_array(F.transform(F.array_distinct(mentions), describe))
-    return F.transform(ranked, lambda e: F.struct(
-        e["name"].alias("name"), e["type"].alias("type"), e["salience"].alias("salience"),
-        e["sentiment_label"].alias("sentiment_label"), e["sentiment_score"].alias("sentiment_score"),
-        e["sentiment_magnitude"].alias("sentiment_magnitude")))
+    return F.sort_array(F.transform(F.array_distinct(mentions), describe))
 
 
-def _emotion_counts(sentences: Column) -> Column:
-    """array<int> of 29: hits of each of the 28 emotions in the first 512 tokens, then all hits."""
-    ids = F.filter(F.transform(F.slice(F.flatten(sentences), 1, EMOTION_TOKEN_CAP), lambda a: a["emotion"]),
-                   lambda e: e.isNotNull())
+def _named_entities_sql(ranked: str, lex: Lexicons) -> str:
+    return (f"transform({ranked}, e -> named_struct('name', {lex.entity_name_sql('e.entity')}, "
+            f"'type', {lex.entity_type_sql('e.entity')}, 'salience', e.salience, "
+            f"'sentiment_label', e.sentiment_label, 'sentiment_score', e.sentiment_score, "
+            f"'sentiment_magnitude', e.sentiment_magnitude))")
+
+
+def _emotion_counts(ids: Column) -> Column:
+    """array<int> of 29 from the emotion ids of the first 512 tokens: hits per emotion, then all hits."""
     per_emotion = [F.size(F.filter(ids, _equals(k))) for k in range(len(EMOTIONS))]
-    return F.array(*per_emotion, F.size(ids))
+    return F.when(ids.isNotNull(), F.array(*per_emotion, F.size(ids)))
 
 
-def _equals(value: int):
-    return lambda e: e == F.lit(value)
+def emotion_counts_sql(ids: str) -> str:
+    """SQL: array<int> of 29 from emotion ids of the first 512 tokens: hits per emotion, then all hits."""
+    per_emotion = ", ".join(f"size(filter({ids}, e -> e = {k}))" for k in range(len(EMOTIONS)))
+    return f"CASE WHEN {ids} IS NOT NULL THEN array({per_emotion}, size({ids})) END"
 
 
-def emotion_score_columns(counts: Column) -> list[Column]:
-    """The 28 emotion scores, named after the emotions, from emotion hit counts."""
-    hits = counts[len(EMOTIONS)]
+def emotion_score_sql(counts: str) -> list[str]:
+    """SQL for the 28 emotion scores, named after the emotions, from emotion hit counts."""
+    n = len(EMOTIONS)
     return [
-        F.when(counts.isNull(), F.lit(None).cast("double"))
-        .when(hits > 0, counts[k] / hits).otherwise(F.lit(1.0 if k == 0 else 0.0)).alias(name)
+        f"CASE WHEN {counts} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {counts}[{n}] > 0 "
+        f"THEN {counts}[{k}] / {counts}[{n}] ELSE {1.0 if k == 0 else 0.0}D END AS `{name}`"
         for k, name in enumerate(EMOTIONS)
     ]
 
 
-def top_emotion_of(counts: Column) -> Column:
-    """Best-scoring emotion; equal scores go to the emotion listed first."""
-    candidates = F.array(*[
-        F.struct(counts[k].alias("hits"), F.lit(-k).alias("order"), F.lit(name).alias("emotion"))
-        for k, name in enumerate(EMOTIONS)
-    ])
-    return F.when(counts.isNotNull(), F.array_max(candidates)["emotion"])
+def top_emotion_sql(counts: str) -> str:
+    """SQL: the best-scoring emotion; equal scores go to the emotion listed first."""
+    candidates = ", ".join(f"named_struct('hits', {counts}[{k}], 'order', {-k}, 'emotion', '{name}')"
+                           for k, name in enumerate(EMOTIONS))
+    return f"CASE WHEN {counts} IS NOT NULL THEN array_max(array({candidates})).emotion END"
 
 
 def emotion_pairs(counts: Column) -> Column:
@@ -201,7 +201,7 @@ def annotate(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
     """Add the internal per-sentence annotations every scorer reads (NULL when unscoreable)."""
     ok = is_scoreable(F.col(text))
     return (df
-            .withColumn(SENTS, F.when(ok, annotated_sentences(F.col(text), lex)))
+            .withColumn(SENTS, F.when(ok, F.expr(annotated_sentences_sql(f"`{text}`", lex))))
             .withColumn(SUMMARIES, F.transform(F.col(SENTS), _sentence_summary))
             .withColumn(MENTIONS, F.flatten(F.transform(
                 F.col(SENTS), lambda st: F.filter(F.transform(st, lambda a: a["entity"]),
@@ -221,17 +221,22 @@ def add_sentiment(df: DataFrame) -> DataFrame:
 
 
 def add_entities(df: DataFrame, lex: Lexicons) -> DataFrame:
-    return df.withColumn("entities", F.when(F.col(SUMMARIES).isNotNull(),
-                                            _entities(F.col(SUMMARIES), F.col(MENTIONS), lex)))
+    ranked = F.when(F.col(SUMMARIES).isNotNull(), _ranked_entities(F.col(SUMMARIES), F.col(MENTIONS)))
+    return (df.withColumn("_ranked_entities", ranked)
+              .withColumn("entities", F.expr(_named_entities_sql("_ranked_entities", lex)))
+              .drop("_ranked_entities"))
 
 
 def add_emotion_counts(df: DataFrame) -> DataFrame:
-    return df.withColumn(EMOTION_COUNTS, F.when(F.col(SENTS).isNotNull(), _emotion_counts(F.col(SENTS))))
+    ids = F.filter(F.transform(F.slice(F.flatten(F.col(SENTS)), 1, EMOTION_TOKEN_CAP), lambda a: a["emotion"]),
+                   lambda e: e.isNotNull())
+    with_ids = df.withColumn("_emotion_ids", ids)
+    return with_ids.withColumn(EMOTION_COUNTS, F.expr(emotion_counts_sql("_emotion_ids"))).drop("_emotion_ids")
 
 
 def add_emotions(df: DataFrame) -> DataFrame:
-    counts = F.col(EMOTION_COUNTS)
-    return df.select("*", *emotion_score_columns(counts), top_emotion_of(counts).alias("most_relevant_emotion"))
+    return df.selectExpr("*", *emotion_score_sql(EMOTION_COUNTS),
+                         f"{top_emotion_sql(EMOTION_COUNTS)} AS most_relevant_emotion")
 
 
 def doc_sentiment(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
