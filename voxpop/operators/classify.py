@@ -29,8 +29,7 @@ TEXT_FEATURES = ("sentiment_total", "sentiment_absolute", "sentiment_hits", "tok
 def text_features(comments: DataFrame, lex: Lexicons) -> DataFrame:
     """Comment-table rows with the numeric text features (0 where the text is unscoreable)."""
     annotated = scoring.annotate(comments, lex)
-    sums = scoring.sentiment_sums(F.col(scoring.SUMMARIES))
-    with_sums = annotated.withColumn("_sums", sums).select(
+    with_sums = scoring.sentiment_sums(annotated, "_sums").select(
         *comments.columns,
         F.col("_sums.total").cast("double").alias("sentiment_total"),
         F.col("_sums.absolute").cast("double").alias("sentiment_absolute"),

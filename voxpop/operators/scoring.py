@@ -30,8 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxpop.functions.labels import sentiment_label
-from voxpop.functions.lexicon import Lexicons
+from voxpop.functions.lexicon import Lexicons, sql_string
 from voxpop.functions.text import NEGATORS, TOKEN_PATTERN, is_scoreable
 from voxpop.schemas import EMOTIONS
 
@@ -57,103 +56,91 @@ def annotated_sentences_sql(text: str, lex: Lexicons) -> str:
     )
 
 
-def _sentence_summary(st: Column) -> Column:
-    n = F.size(st)
-
-    def signed_rest(a: Column, i: Column) -> Column:
-        negated = F.get(st, i - 1)["token"].isin(_NEG)
-        return F.when(i > 0, F.when(negated, -a["weight"]).otherwise(a["weight"]))
-
-    rest = F.filter(F.transform(st, signed_rest), lambda w: w.isNotNull())
-    zero = F.lit(0).cast("long")
-    return F.struct(
-        n.alias("n"),
-        F.get(st, 0)["weight"].alias("first_weight"),
-        F.coalesce(F.get(st, n - 1)["token"].isin(_NEG), F.lit(False)).alias("last_negates"),
-        F.aggregate(rest, zero, lambda acc, w: acc + w).alias("rest_total"),
-        F.aggregate(rest, zero, lambda acc, w: acc + F.abs(w)).alias("rest_absolute"),
-        F.size(rest).alias("rest_hits"),
-        F.array_distinct(F.filter(F.transform(st, lambda a: a["entity"]), lambda e: e.isNotNull()))
-        .alias("entities"),
-    )
+_NEG_SQL = "(" + ", ".join(f"'{w}'" for w in NEGATORS) + ")"
+
 
+def sentence_summaries_sql(sentences: str) -> str:
+    """SQL: per sentence, n, first_weight, last_negates, rest(total, absolute, hits) and entities.
 
-def _fold_step(acc: Column, s: Column) -> Column:
-    """Append one sentence summary to a running (total, absolute, hits, negate_next)."""
-    first = s["first_weight"]
-    signed_first = F.when(acc["negate_next"], -first).otherwise(first)
-    merged = F.struct(
-        (acc["total"] + s["rest_total"] + F.coalesce(signed_first, F.lit(0))).cast("long").alias("total"),
-        (acc["absolute"] + s["rest_absolute"] + F.coalesce(F.abs(first), F.lit(0))).cast("long").alias("absolute"),
-        (acc["hits"] + s["rest_hits"] + F.when(first.isNotNull(), 1).otherwise(0)).cast("long").alias("hits"),
-        F.coalesce(s["last_negates"], F.lit(False)).alias("negate_next"),
+    ``rest`` covers every token but the first, whose negation depends only on
+    tokens of the same sentence; the first token's depends on the sentence
+    before it in whatever run of sentences is being scored.
+    """
+    rest = (
+        "aggregate(zip_with(slice(st, 2, greatest(size(st) - 1, 0)), slice(st, 1, greatest(size(st) - 1, 0)), "
+        f"(cur, prev) -> CASE WHEN prev.token IN {_NEG_SQL} THEN -cur.weight ELSE cur.weight END), "
+        "named_struct('total', 0L, 'absolute', 0L, 'hits', 0L), "
+        "(acc, w) -> CASE WHEN w IS NULL THEN acc ELSE named_struct('total', acc.total + w, "
+        "'absolute', acc.absolute + abs(w), 'hits', acc.hits + 1) END)"
+    )
+    return (
+        f"transform({sentences}, st -> named_struct("
+        "'n', size(st), 'first_weight', get(st, 0).weight, "
+        f"'last_negates', coalesce(get(st, size(st) - 1).token IN {_NEG_SQL}, false), "
+        f"'rest', {rest}, "
+        "'entities', array_distinct(filter(transform(st, a -> a.entity), e -> e IS NOT NULL))))"
     )
-    return F.when(s["n"] == 0, acc).otherwise(merged)
 
 
-def _fold_sentiment(summaries: Column) -> Column:
-    """struct(score, magnitude) over sentence summaries taken in order as one token run."""
-    init = F.struct(
-        F.lit(0).cast("long").alias("total"),
-        F.lit(0).cast("long").alias("absolute"),
-        F.lit(0).cast("long").alias("hits"),
-        F.lit(False).alias("negate_next"),
+def _fold_sql(summaries: str, finish: str) -> str:
+    """SQL: fold sentence summaries, taken in order as one token run, into (total, absolute, hits)."""
+    return (
+        f"aggregate({summaries}, named_struct('total', 0L, 'absolute', 0L, 'hits', 0L, 'negate_next', false), "
+        "(acc, s) -> CASE WHEN s.n = 0 THEN acc ELSE named_struct("
+        "'total', acc.total + s.rest.total + "
+        "coalesce(CASE WHEN acc.negate_next THEN -s.first_weight ELSE s.first_weight END, 0), "
+        "'absolute', acc.absolute + s.rest.absolute + coalesce(abs(s.first_weight), 0), "
+        "'hits', acc.hits + s.rest.hits + CASE WHEN s.first_weight IS NULL THEN 0 ELSE 1 END, "
+        "'negate_next', s.last_negates) END, "
+        f"acc -> {finish})"
     )
 
-    step = _fold_step
 
-    def finish(acc: Column) -> Column:
-        hits = acc["hits"]
-        score = F.when(hits > 0, acc["total"] / (F.lit(100) * hits)).otherwise(F.lit(0.0))
-        return F.struct(score.alias("score"), (acc["absolute"] / F.lit(100.0)).alias("magnitude"))
+_SCORE_FINISH = ("named_struct('score', CASE WHEN acc.hits > 0 THEN acc.total / (100 * acc.hits) ELSE 0.0D END, "
+                 "'magnitude', acc.absolute / 100.0D)")
+_SUMS_FINISH = "named_struct('total', acc.total, 'absolute', acc.absolute, 'hits', acc.hits)"
 
-    return F.aggregate(summaries, init, step, finish)
 
+def sentiment_sql(summaries: str) -> str:
+    """SQL: struct(score, magnitude) of the sentences in ``summaries``."""
+    return _fold_sql(summaries, _SCORE_FINISH)
+
+
+def sentiment_sums_sql(summaries: str) -> str:
+    """SQL: struct(total, absolute, hits): signed and absolute weight sums and the hit count."""
+    return _fold_sql(summaries, _SUMS_FINISH)
 
-def sentiment_sums(summaries: Column) -> Column:
-    """struct(total, absolute, hits): signed and absolute weight sums and the hit count."""
-    init = F.struct(
-        F.lit(0).cast("long").alias("total"),
-        F.lit(0).cast("long").alias("absolute"),
-        F.lit(0).cast("long").alias("hits"),
-        F.lit(False).alias("negate_next"),
-    )
-    return F.aggregate(summaries, init, _fold_step,
-                       lambda acc: F.struct(acc["total"].alias("total"), acc["absolute"].alias("absolute"),
-                                            acc["hits"].alias("hits")))
 
+def label_sql(score: str) -> str:
+    """SQL form of ``voxpop.functions.labels.sentiment_label``."""
+    return (f"CASE WHEN {score} IS NULL OR isnan({score}) THEN CAST(NULL AS STRING) "
+            f"WHEN {score} > 0.6D THEN 'very positive' WHEN {score} > 0.2D THEN 'positive' "
+            f"WHEN {score} >= -0.2D THEN 'neutral' WHEN {score} >= -0.6D THEN 'negative' "
+            "ELSE 'very negative' END")
 
-def _ranked_entities(summaries: Column, mentions: Column) -> Column:
-    """Entities by salience descending, then id (= name, then type), names not yet attached."""
-    total = F.size(mentions)
 
-    def describe(entity: Column) -> Column:
-        count = F.size(F.filter(mentions, lambda e: e == entity))
-        sentiment = _fold_sentiment(F.filter(summaries, lambda s: F.array_contains(s["entities"], entity)))
-        salience = count / total
-        return F.struct(
-            (-salience).alias("order_salience"),
-            entity.alias("entity"),
-            salience.alias("salience"),
-            sentiment_label(sentiment["score"]).alias("sentiment_label"),
-            sentiment["score"].alias("sentiment_score"),
-            sentiment["magnitude"].alias("sentiment_magnitude"),
-        )
+def mentions_sql(sentences: str) -> str:
+    return f"flatten(transform({sentences}, st -> filter(transform(st, a -> a.entity), e -> e IS NOT NULL)))"
 
-    return F.sort_array(F.transform(F.array_distinct(mentions), describe))
 
+def ranked_entities_sql(summaries: str, mentions: str) -> str:
+    """SQL: entities by salience descending, then id (= name, then type), with their sentiment."""
+    salience = f"size(filter({mentions}, x -> x = ent)) / size({mentions})"
+    fold = sentiment_sql(f"filter({summaries}, s -> array_contains(s.entities, ent))")
+    return (f"sort_array(transform(array_distinct({mentions}), ent -> named_struct("
+            f"'order_salience', -({salience}), 'entity', ent, 'salience', {salience}, 'sentiment', {fold})))")
 
-def _named_entities_sql(ranked: str, lex: Lexicons) -> str:
+
+def named_entities_sql(ranked: str, lex: Lexicons) -> str:
     return (f"transform({ranked}, e -> named_struct('name', {lex.entity_name_sql('e.entity')}, "
             f"'type', {lex.entity_type_sql('e.entity')}, 'salience', e.salience, "
-            f"'sentiment_label', e.sentiment_label, 'sentiment_score', e.sentiment_score, "
-            f"'sentiment_magnitude', e.sentiment_magnitude))")
+            f"'sentiment_label', {label_sql('e.sentiment.score')}, 'sentiment_score', e.sentiment.score, "
+            "'sentiment_magnitude', e.sentiment.magnitude))")
 
 
-def _emotion_counts(ids: Column) -> Column:
-    """array<int> of 29 from the emotion ids of the first 512 tokens: hits per emotion, then all hits."""
-    per_emotion = [F.size(F.filter(ids, _equals(k))) for k in range(len(EMOTIONS))]
-    return F.when(ids.isNotNull(), F.array(*per_emotion, F.size(ids)))
+def emotion_ids_sql(sentences: str) -> str:
+    return (f"filter(transform(slice(flatten({sentences}), 1, {EMOTION_TOKEN_CAP}), a -> a.emotion), "
+            "e -> e IS NOT NULL)")
 
 
 def emotion_counts_sql(ids: str) -> str:
@@ -179,33 +166,14 @@ def top_emotion_sql(counts: str) -> str:
     return f"CASE WHEN {counts} IS NOT NULL THEN array_max(array({candidates})).emotion END"
 
 
-def emotion_pairs(counts: Column) -> Column:
-    """Label-score pairs shaped like a classifier's output: emotions with hits, best first."""
-    hits = counts[len(EMOTIONS)]
-    pairs = F.array(*[
-        F.struct(F.lit(name).alias("label"), (counts[k] / hits).alias("score"), F.lit(k).alias("order"))
-        for k, name in enumerate(EMOTIONS)
-    ])
-    ordered = F.array_sort(
-        F.filter(pairs, lambda p: p["score"] > 0),
-        lambda a, b: F.when(a["score"] > b["score"], F.lit(-1)).when(a["score"] < b["score"], F.lit(1))
-        .otherwise(a["order"] - b["order"]))
-    as_pairs = F.transform(ordered, lambda p: F.struct(p["label"].alias("label"), p["score"].alias("score")))
-    neutral = F.array(F.struct(F.lit("neutral").alias("label"), F.lit(1.0).alias("score")))
-    return F.when(hits > 0, as_pairs).otherwise(neutral)
-
-
 # DataFrame-level operators -------------------------------------------------
 
 def annotate(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
     """Add the internal per-sentence annotations every scorer reads (NULL when unscoreable)."""
     ok = is_scoreable(F.col(text))
-    return (df
-            .withColumn(SENTS, F.when(ok, F.expr(annotated_sentences_sql(f"`{text}`", lex))))
-            .withColumn(SUMMARIES, F.transform(F.col(SENTS), _sentence_summary))
-            .withColumn(MENTIONS, F.flatten(F.transform(
-                F.col(SENTS), lambda st: F.filter(F.transform(st, lambda a: a["entity"]),
-                                                 lambda e: e.isNotNull())))))
+    with_sentences = df.withColumn(SENTS, F.when(ok, F.expr(annotated_sentences_sql(f"`{text}`", lex))))
+    return with_sentences.selectExpr("*", f"{sentence_summaries_sql(SENTS)} AS {SUMMARIES}",
+                                     f"{mentions_sql(SENTS)} AS {MENTIONS}")
 
 
 def drop_annotations(df: DataFrame) -> DataFrame:
@@ -213,25 +181,26 @@ def drop_annotations(df: DataFrame) -> DataFrame:
 
 
 def add_sentiment(df: DataFrame) -> DataFrame:
-    s = _fold_sentiment(F.col(SUMMARIES))
-    return (df.withColumn("_doc_sentiment", F.when(F.col(SUMMARIES).isNotNull(), s))
-              .withColumn("sentiment_score", F.col("_doc_sentiment.score"))
-              .withColumn("sentiment_magnitude", F.col("_doc_sentiment.magnitude"))
+    return (df.selectExpr("*", f"{sentiment_sql(SUMMARIES)} AS _doc_sentiment")
+              .selectExpr("*", "_doc_sentiment.score AS sentiment_score",
+                          "_doc_sentiment.magnitude AS sentiment_magnitude")
               .drop("_doc_sentiment"))
 
 
+def sentiment_sums(df: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` = struct(total, absolute, hits) of the document's sentiment hits."""
+    return df.selectExpr("*", f"{sentiment_sums_sql(SUMMARIES)} AS {out}")
+
+
 def add_entities(df: DataFrame, lex: Lexicons) -> DataFrame:
-    ranked = F.when(F.col(SUMMARIES).isNotNull(), _ranked_entities(F.col(SUMMARIES), F.col(MENTIONS)))
-    return (df.withColumn("_ranked_entities", ranked)
-              .withColumn("entities", F.expr(_named_entities_sql("_ranked_entities", lex)))
+    return (df.selectExpr("*", f"{ranked_entities_sql(SUMMARIES, MENTIONS)} AS _ranked_entities")
+              .selectExpr("*", f"{named_entities_sql('_ranked_entities', lex)} AS entities")
               .drop("_ranked_entities"))
 
 
 def add_emotion_counts(df: DataFrame) -> DataFrame:
-    ids = F.filter(F.transform(F.slice(F.flatten(F.col(SENTS)), 1, EMOTION_TOKEN_CAP), lambda a: a["emotion"]),
-                   lambda e: e.isNotNull())
-    with_ids = df.withColumn("_emotion_ids", ids)
-    return with_ids.withColumn(EMOTION_COUNTS, F.expr(emotion_counts_sql("_emotion_ids"))).drop("_emotion_ids")
+    with_ids = df.selectExpr("*", f"{emotion_ids_sql(SENTS)} AS _emotion_ids")
+    return with_ids.selectExpr("*", f"{emotion_counts_sql('_emotion_ids')} AS {EMOTION_COUNTS}").drop("_emotion_ids")
 
 
 def add_emotions(df: DataFrame) -> DataFrame:
@@ -239,6 +208,14 @@ def add_emotions(df: DataFrame) -> DataFrame:
                          f"{top_emotion_sql(EMOTION_COUNTS)} AS most_relevant_emotion")
 
 
+def filtered_tokens_sql(text: str, stop_words) -> str:
+    """SQL: the comment's tokens without stop words (NULL text gives NULL)."""
+    words = ", ".join(sql_string(w) for w in stop_words)
+    tokens = (f"coalesce(transform(flatten({SENTS}), a -> a.token), "
+              f"regexp_extract_all(lower({text}), '{TOKEN_PATTERN}', 0))")
+    return f"CASE WHEN {text} IS NULL THEN NULL ELSE filter({tokens}, t -> NOT t IN ({words})) END"
+
+
 def doc_sentiment(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
     """Add sentiment_score and sentiment_magnitude (NULL for unscoreable text)."""
     return drop_annotations(add_sentiment(annotate(df, lex, text)))

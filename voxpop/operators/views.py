@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxpop.functions.lexicon import Lexicons
-from voxpop.functions.text import is_scoreable, remove_stop_words, tokenize
+from voxpop.functions.text import default_stop_words, is_scoreable
 from voxpop.functions.labels import sentiment_label
 from voxpop.operators import scoring
 from voxpop.schemas import COMMENT_TABLE_COLUMNS, EMOTIONS, ENTITY_TABLE_COLUMNS
@@ -43,9 +43,7 @@ def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
     if entities:
         scored = scoring.add_entities(scored, lex)
     scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
-    tokens = F.transform(F.flatten(F.col(scoring.SENTS)), lambda a: a["token"])
-    filtered = F.when(F.col("text").isNotNull(),
-                      remove_stop_words(F.coalesce(tokens, tokenize(F.col("text")))))
+    filtered = F.expr(scoring.filtered_tokens_sql("`text`", default_stop_words()))
     return scored.select(
         *[c for c in first.columns],
         F.col("sentiment_score"), F.col("sentiment_magnitude"),
