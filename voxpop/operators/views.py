@@ -74,8 +74,8 @@ def entity_explode(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("entity.sentiment_magnitude").alias("sentiment_magnitude"))
 
 
-def entity_view(enriched: DataFrame) -> DataFrame:
-    """The 46 entity-table columns: comment columns repeated once per entity."""
+def entity_view(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 46 entity-table columns (plus ``keep``): comment columns repeated once per entity."""
     exploded = (enriched.select("*", F.explode_outer("entities").alias("_entity"))
                 .where(F.col("_entity").isNotNull()))
     renamed = {
@@ -85,4 +85,4 @@ def entity_view(enriched: DataFrame) -> DataFrame:
         "entity_sentiment_magnitude": "_entity.sentiment_magnitude",
     }
     return exploded.select(*[F.col(renamed[c]).alias(c) if c in renamed else F.col(c)
-                             for c in ENTITY_TABLE_COLUMNS])
+                             for c in ENTITY_TABLE_COLUMNS], *keep)

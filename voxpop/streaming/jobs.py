@@ -53,8 +53,9 @@ def run_enrichment(spark: SparkSession, root: str, work: str, console_rows: int
     lex = lexicons(spark, root)
 
     def phase(folder: str) -> None:
-        query = start_enrichment_stream(_records_stream(spark, folder), lex, outputs, console_rows=console_rows)
-        query.awaitTermination()
+        for query in start_enrichment_stream(_records_stream(spark, folder), lex, outputs,
+                                             console_rows=console_rows):
+            query.awaitTermination()
 
     replay(spark, root, work, phase)
     return outputs
