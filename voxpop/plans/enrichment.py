@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voxpop.functions.lexicon import Lexicons, load_lexicons
 from voxpop.operators import scoring, topic, views
-from voxpop.schemas import COMMENT_TABLE_COLUMNS, ENTITY_TABLE_COLUMNS
+from voxpop.schemas import COMMENT_BASE_COLUMNS, COMMENT_TABLE_COLUMNS, ENTITY_TABLE_COLUMNS
 from voxpop.sources.tables import read_table
 
 
@@ -64,7 +64,8 @@ def entity_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_to_mapping(spark: SparkSession, root: str) -> DataFrame:
-    return views.conform_to_mapping(_first(spark, root))
+    first = _first(spark, root).select(*COMMENT_BASE_COLUMNS, "video_id")
+    return views.conform_to_mapping(first)
 
 
 def blank_text_guard(spark: SparkSession, root: str) -> DataFrame:
