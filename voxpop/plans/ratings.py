@@ -47,3 +47,27 @@ def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def emotion_classifier_with_metrics(spark: SparkSession, root: str):
     return _classifier(spark, root, "emotion", EMOTIONS, "predicted_emotion", classify.EMOTION_MODEL)
+
+
+# Reference SQL (DuckDB) for the same result, used by the tests.
+RATING_CONSENSUS_SQL = """
+WITH kept AS (
+  SELECT * FROM comment_ratings
+  QUALIFY row_number() OVER (PARTITION BY comment_id, rater ORDER BY rated_at DESC, rating_id DESC) = 1),
+s AS (SELECT comment_id, sentiment AS label, count(*) AS votes FROM kept WHERE sentiment IS NOT NULL
+      GROUP BY ALL),
+e AS (SELECT comment_id, emotion AS label, count(*) AS votes FROM kept WHERE emotion IS NOT NULL
+      GROUP BY ALL),
+s_top AS (SELECT comment_id, CASE WHEN count(*) FILTER (WHERE votes = mx) = 1
+                                 THEN arg_max(label, votes) END AS label,
+                 CASE WHEN count(*) FILTER (WHERE votes = mx) = 1 THEN max(votes) ELSE 0 END AS votes
+          FROM (SELECT *, max(votes) OVER (PARTITION BY comment_id) AS mx FROM s) GROUP BY comment_id),
+e_top AS (SELECT comment_id, CASE WHEN count(*) FILTER (WHERE votes = mx) = 1
+                                 THEN arg_max(label, votes) END AS label,
+                 CASE WHEN count(*) FILTER (WHERE votes = mx) = 1 THEN max(votes) ELSE 0 END AS votes
+          FROM (SELECT *, max(votes) OVER (PARTITION BY comment_id) AS mx FROM e) GROUP BY comment_id)
+SELECT k.comment_id, k.raters, s_top.label AS sentiment, coalesce(s_top.votes, 0) AS sentiment_votes,
+       e_top.label AS emotion, coalesce(e_top.votes, 0) AS emotion_votes
+FROM (SELECT comment_id, count(*) AS raters FROM kept GROUP BY comment_id) k
+LEFT JOIN s_top USING (comment_id) LEFT JOIN e_top USING (comment_id)
+"""
