@@ -27,7 +27,17 @@ TEXT_FEATURES = ("sentiment_total", "sentiment_absolute", "sentiment_hits", "tok
 
 
 def text_features(comments: DataFrame, lex: Lexicons) -> DataFrame:
-    """Comment-table rows with the numeric text features (0 where the text is unscoreable)."""
+    """Comment-table rows with the numeric text features (0 where the text is unscoreable).
+
+    Rows of the stored enriched table already carry the sentiment evidence;
+    other comment rows are scored for it here.
+    """
+    if {"sentiment_total", "sentiment_absolute", "sentiment_hits"} <= set(comments.columns):
+        with_sums = comments.select(
+            "*", F.coalesce(F.size(tokenize(F.col("text"))), F.lit(0)).cast("double").alias("token_count"))
+        for c in ("sentiment_total", "sentiment_absolute", "sentiment_hits"):
+            with_sums = with_sums.withColumn(c, F.col(c).cast("double"))
+        return with_sums.fillna(0.0, subset=list(TEXT_FEATURES))
     annotated = scoring.annotate(comments, lex)
     with_sums = scoring.sentiment_sums(annotated, "_sums").select(
         *comments.columns,

@@ -37,7 +37,9 @@ def values_at_ranks(values: DataFrame, groups: list[str], value: str, targets: D
     ``values`` holds the groups and a non-NULL numeric ``value`` column.  The
     result has the groups, ``target`` and ``value``.
     """
+    # Every pass reads the values: materialise them once in the shared folder.
     vals = values.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    vals = vals.checkpoint()
     bounds = vals.groupBy(*groups).agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                                        F.count(F.lit(1)).alias("n"))
     state = (_join_groups(targets, bounds, groups)
@@ -45,8 +47,6 @@ def values_at_ranks(values: DataFrame, groups: list[str], value: str, targets: D
                      F.lit(0).cast("long").alias("below"), F.col("n").alias("candidates")))
     state = state.checkpoint()
     if _open(state).limit(1).count() > 0:
-        # Several passes follow: materialise the values once in the shared folder.
-        vals = vals.checkpoint()
         for _ in range(MAX_ROUNDS):
             if _open(state).limit(1).count() == 0:
                 break

@@ -112,7 +112,8 @@ def quarantined_records(records: DataFrame) -> DataFrame:
 def hourly_ingest_volume(records: DataFrame) -> DataFrame:
     """Records and distinct comment ids per video and hour of ingest time."""
     parsed = parse_records(records)
-    return (parsed.groupBy("video_id", F.date_trunc("hour", "timestamp").alias("hour_start"))
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / F.lit(3600)) * 3600)
+    return (parsed.groupBy("video_id", hour_start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("distinct_ids")))
 
 

@@ -36,13 +36,16 @@ def conform_to_mapping(df: DataFrame) -> DataFrame:
 def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
     """Score deduplicated comments once: sentiment, entities, tokens and emotions.
 
-    Returns the comment-table columns plus ``entities`` when asked for.
+    Returns the comment-table columns, ``entities`` when asked for, and the
+    sentiment evidence (sentiment_total, sentiment_absolute, sentiment_hits)
+    that the rating classifiers learn from.
     """
     annotated = scoring.annotate(first, lex)
     scored = scoring.add_sentiment(annotated)
     if entities:
         scored = scoring.add_entities(scored, lex)
     scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
+    scored = scoring.sentiment_sums(scored, "_sums")
     filtered = F.expr(scoring.filtered_tokens_sql("`text`", default_stop_words()))
     return scored.select(
         *[c for c in first.columns],
@@ -53,6 +56,7 @@ def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
         *[F.col(e) for e in EMOTIONS],
         *([F.col("entities")] if entities else []),
         F.when(~is_scoreable(F.col("text")), F.lit("Empty text")).alias("error"),
+        *[F.col(f"_sums.{k}").alias(f"sentiment_{k}") for k in ("total", "absolute", "hits")],
     )
 
 

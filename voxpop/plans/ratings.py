@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import classify, ratings
 from voxpop.plans.enrichment import lexicons
-from voxpop.plans.tables import stored_comment_table
+from voxpop.plans.tables import enriched, stored_comment_table
 from voxpop.schemas import EMOTIONS, SENTIMENT_LABELS
 from voxpop.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def emotion_scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classifier(spark: SparkSession, root: str, label: str, labels, output, model):
-    return classify.train_and_label(stored_comment_table(spark, root), rating_consensus(spark, root),
+    return classify.train_and_label(enriched(spark, root), rating_consensus(spark, root),
                                     lexicons(spark, root), label, list(labels), output, model)
 
 

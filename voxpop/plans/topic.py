@@ -41,8 +41,12 @@ def hourly_ingest_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_lag_by_video(spark: SparkSession, root: str) -> DataFrame:
-    """Exact min, median (rank ceil(n/2)), p90 (rank ceil(0.9n)) and max lag per video."""
-    lags = ops.ingest_lags(ops.dedup_by_id(records(spark, root)))
+    """Exact min, median (rank ceil(n/2)), p90 (rank ceil(0.9n)) and max lag per video.
+
+    The lags are materialised once (two narrow columns); the per-video order
+    statistics come from distributed histogram refinement, not a per-video sort.
+    """
+    lags = ops.ingest_lags(ops.dedup_by_id(records(spark, root))).checkpoint()
     stats = lags.groupBy("video_id").agg(F.count(F.lit(1)).alias("comments"),
                                          F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"))
     targets = stats.select("video_id", F.explode(F.array(
