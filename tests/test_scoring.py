@@ -19,12 +19,16 @@ NEGATORS = {"no", "not", "nor", "never", "t"}
 BLANK = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"
 
 
-@pytest.fixture(scope="module")
-def lex(spark):
+@pytest.fixture(scope="module", params=["inline", "joined"])
+def lex(spark, request):
     sentiment = spark.createDataFrame(list(WEIGHTS.items()) + [("good", 60)], "term string, weight int")
     entity = spark.createDataFrame([(t, n, k) for t, (n, k) in ENTITIES.items()], "term string, name string, type string")
     emotion = spark.createDataFrame(list(EMOTION_TERMS.items()), "term string, emotion string")
-    return load_lexicons(sentiment, entity, emotion)
+    # A limit below the lexicon sizes forces the join-based lookups.
+    limit = 1_000 if request.param == "inline" else 2
+    lexicons = load_lexicons(sentiment, entity, emotion, limit=limit)
+    assert lexicons.inline == (request.param == "inline")
+    return lexicons
 
 
 def tokens_of(text):
@@ -144,6 +148,8 @@ def test_emotion_columns_absent_labels(spark):
 
 
 def test_scoring_is_narrow(spark, lex):
+    if not lex.inline:
+        pytest.skip("join-based lookups shuffle by design")
     df = spark.createDataFrame([("a", "good zorb")], "id string, text string")
     plan = enrich(df, lex)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan

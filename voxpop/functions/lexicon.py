@@ -1,18 +1,19 @@
-"""Lexicons as plan constants, looked up per token without a shuffle.
+"""Lexicons for the scorers: plan constants when small, joined tables otherwise.
 
 The three lexicons (sentiment weights, entity gazetteer, emotion terms) are
-small dimension tables whose size does not grow with the comments.  Each is
-read once, checked against ``MAX_INLINE_TERMS`` (only that many rows plus one
-ever reach the driver) and turned into a literal map.  A token lookup is then
-a hash-set membership test followed by a map read, evaluated inside the scan's
-generated code, so scoring a comment never joins or shuffles.
+dimension tables.  Each is read once and checked against ``MAX_INLINE_TERMS``
+(only that many rows plus one ever reach the driver).  When all three fit,
+they become literal maps: a token lookup is a hash-set membership test
+followed by a map read inside the generated code, so scoring never joins or
+shuffles.  When one does not fit, the lexicons stay tables and the scorer
+annotates tokens with joins instead (see ``voxpop.operators.scoring``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxpop.schemas import EMOTIONS
@@ -41,10 +42,11 @@ def sql_string(value: str) -> str:
 
 @dataclass(frozen=True)
 class TermMap:
-    """A term -> integer lookup held as plan literals."""
+    """A term -> value lookup held as plan literals; values are SQL literal texts."""
 
     terms: tuple[str, ...]
-    values: tuple
+    values: tuple[str, ...]
+    null_sql: str = "CAST(NULL AS INT)"
 
     def lookup_sql(self, token: str) -> str:
         """SQL for the value of the expression ``token``, or NULL when it is not a term.
@@ -54,71 +56,86 @@ class TermMap:
         in one call.
         """
         if not self.terms:
-            return "CAST(NULL AS INT)"
+            return self.null_sql
         keys = ", ".join(sql_string(t) for t in self.terms)
-        values = ", ".join(str(int(v)) for v in self.values)
+        values = ", ".join(self.values)
         return (f"CASE WHEN {token} IN ({keys}) THEN "
                 f"try_element_at(map_from_arrays(array({keys}), array({values})), {token}) END")
 
-    def lookup(self, token: Column) -> Column:
-        """Column form of ``lookup_sql`` for a column (not a lambda variable)."""
-        if not self.terms:
-            return F.lit(None).cast("int")
-        mapping = F.map_from_arrays(F.lit(list(self.terms)), F.lit(list(self.values)))
-        return F.when(token.isin(list(self.terms)), F.try_element_at(mapping, token))
+
+ENTITY_SQL_TYPE = "STRUCT<name: STRING, type: STRING>"
+
+
+def _entity_sql(name: str, kind: str) -> str:
+    return f"named_struct('name', {sql_string(name)}, 'type', {sql_string(kind)})"
 
 
 @dataclass(frozen=True)
 class Lexicons:
-    """Sentiment weights, entity ids and emotion ids, keyed by lower-case term.
+    """Sentiment weights, entities and emotion ids, keyed by lower-case term.
 
-    Entity ids number the distinct (name, type) pairs in sorted order, so
-    ordering by id is ordering by name, then type.
+    An entity is the struct (name, type); an emotion is its index in
+    ``EMOTIONS``.  ``inline`` lexicons are plan constants (``weight``,
+    ``entity``, ``emotion``); otherwise ``tables`` holds three DataFrames
+    keyed by ``token``: (token, weight), (token, entity), (token, emotion).
     """
 
-    weight: TermMap
-    entity: TermMap
-    entity_names: tuple[str, ...]
-    entity_types: tuple[str, ...]
-    emotion: TermMap
-
-    def entity_name_sql(self, entity_id: str) -> str:
-        names = ", ".join(sql_string(n) for n in self.entity_names) or "CAST(NULL AS STRING)"
-        return f"element_at(array({names}), {entity_id} + 1)"
-
-    def entity_type_sql(self, entity_id: str) -> str:
-        types = ", ".join(sql_string(t) for t in self.entity_types) or "CAST(NULL AS STRING)"
-        return f"element_at(array({types}), {entity_id} + 1)"
+    inline: bool
+    weight: TermMap | None = None
+    entity: TermMap | None = None
+    emotion: TermMap | None = None
+    tables: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
 
 def sentiment_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
     rows = _bounded_rows(terms, "term", ["weight"], limit, "sentiment lexicon")
-    return TermMap(tuple(r["term"] for r in rows), tuple(int(r["weight"]) for r in rows))
+    return TermMap(tuple(r["term"] for r in rows), tuple(str(int(r["weight"])) for r in rows))
 
 
-def entity_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS):
+def entity_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
     rows = _bounded_rows(terms, "term", ["name", "type"], limit, "entity gazetteer")
-    entities = sorted({(r["name"], r["type"]) for r in rows})
-    index = {e: i for i, e in enumerate(entities)}
-    mapping = TermMap(tuple(r["term"] for r in rows), tuple(index[(r["name"], r["type"])] for r in rows))
-    return mapping, tuple(e[0] for e in entities), tuple(e[1] for e in entities)
+    return TermMap(tuple(r["term"] for r in rows), tuple(_entity_sql(r["name"], r["type"]) for r in rows),
+                   f"CAST(NULL AS {ENTITY_SQL_TYPE})")
 
 
 def emotion_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
     rows = _bounded_rows(terms, "term", ["emotion"], limit, "emotion lexicon")
     position = {e: i for i, e in enumerate(EMOTIONS)}
     kept = [r for r in rows if r["emotion"] in position]
-    return TermMap(tuple(r["term"] for r in kept), tuple(position[r["emotion"]] for r in kept))
+    return TermMap(tuple(r["term"] for r in kept), tuple(str(position[r["emotion"]]) for r in kept))
+
+
+def _tables(sentiment_terms, entity_terms, emotion_terms, spark):
+    def distinct(df, cols, schema):
+        if df is None:
+            return spark.createDataFrame([], schema)
+        return df.where(F.col("term").isNotNull()).dropDuplicates(["term"]).select(
+            F.col("term").alias("token"), *cols)
+
+    emotion_index = F.array_position(F.array(*[F.lit(e) for e in EMOTIONS]), F.col("emotion")) - 1
+    return (
+        distinct(sentiment_terms, [F.col("weight").cast("int").alias("weight")], "token string, weight int"),
+        distinct(entity_terms, [F.struct("name", "type").alias("entity")],
+                 "token string, entity struct<name: string, type: string>"),
+        distinct(emotion_terms, [F.when(emotion_index >= 0, emotion_index).cast("int").alias("emotion")],
+                 "token string, emotion int"),
+    )
 
 
 def load_lexicons(sentiment_terms: DataFrame | None, entity_terms: DataFrame | None,
                   emotion_terms: DataFrame | None, limit: int = MAX_INLINE_TERMS) -> Lexicons:
-    """Read the lexicon tables that are given; a missing one matches nothing."""
-    empty = TermMap((), ())
-    weight = sentiment_map(sentiment_terms, limit) if sentiment_terms is not None else empty
-    if entity_terms is not None:
-        entity, names, types = entity_map(entity_terms, limit)
-    else:
-        entity, names, types = empty, (), ()
-    emotion = emotion_map(emotion_terms, limit) if emotion_terms is not None else empty
-    return Lexicons(weight, entity, names, types, emotion)
+    """Read the lexicon tables that are given (a missing one matches nothing).
+
+    All three are inlined when each has at most ``limit`` distinct terms;
+    otherwise all three are kept as tables for join-based lookups.
+    """
+    empty_int = TermMap((), ())
+    try:
+        weight = sentiment_map(sentiment_terms, limit) if sentiment_terms is not None else empty_int
+        entity = (entity_map(entity_terms, limit) if entity_terms is not None
+                  else TermMap((), (), f"CAST(NULL AS {ENTITY_SQL_TYPE})"))
+        emotion = emotion_map(emotion_terms, limit) if emotion_terms is not None else empty_int
+        return Lexicons(True, weight, entity, emotion)
+    except LexiconTooLarge:
+        given = next(d for d in (sentiment_terms, entity_terms, emotion_terms) if d is not None)
+        return Lexicons(False, tables=_tables(sentiment_terms, entity_terms, emotion_terms, given.sparkSession))

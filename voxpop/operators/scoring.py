@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxpop.functions.lexicon import Lexicons, sql_string
-from voxpop.functions.text import NEGATORS, TOKEN_PATTERN, is_scoreable
+from voxpop.functions.text import NEGATORS, SENTENCE_PATTERN, TOKEN_PATTERN, is_scoreable, tokenize
 from voxpop.schemas import EMOTIONS
 
 EMOTION_TOKEN_CAP = 512
@@ -124,16 +124,16 @@ def mentions_sql(sentences: str) -> str:
 
 
 def ranked_entities_sql(summaries: str, mentions: str) -> str:
-    """SQL: entities by salience descending, then id (= name, then type), with their sentiment."""
+    """SQL: entities by salience descending, then name, then type, with their sentiment."""
     salience = f"size(filter({mentions}, x -> x = ent)) / size({mentions})"
     fold = sentiment_sql(f"filter({summaries}, s -> array_contains(s.entities, ent))")
     return (f"sort_array(transform(array_distinct({mentions}), ent -> named_struct("
             f"'order_salience', -({salience}), 'entity', ent, 'salience', {salience}, 'sentiment', {fold})))")
 
 
-def named_entities_sql(ranked: str, lex: Lexicons) -> str:
-    return (f"transform({ranked}, e -> named_struct('name', {lex.entity_name_sql('e.entity')}, "
-            f"'type', {lex.entity_type_sql('e.entity')}, 'salience', e.salience, "
+def named_entities_sql(ranked: str) -> str:
+    return (f"transform({ranked}, e -> named_struct('name', e.entity.name, "
+            f"'type', e.entity.type, 'salience', e.salience, "
             f"'sentiment_label', {label_sql('e.sentiment.score')}, 'sentiment_score', e.sentiment.score, "
             "'sentiment_magnitude', e.sentiment.magnitude))")
 
@@ -168,10 +168,40 @@ def top_emotion_sql(counts: str) -> str:
 
 # DataFrame-level operators -------------------------------------------------
 
-def annotate(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
-    """Add the internal per-sentence annotations every scorer reads (NULL when unscoreable)."""
+def _joined_sentences(df: DataFrame, lex: Lexicons, text: str, key: str) -> DataFrame:
+    """Annotate tokens by joining the lexicon tables, for lexicons too large to inline.
+
+    Tokens are exploded with their sentence and position, left-joined to each
+    lexicon on the token (adaptive execution broadcasts a small lexicon and
+    splits skewed token partitions otherwise), and regrouped per ``key``,
+    which must be unique and non-NULL.  Sentences without tokens are dropped;
+    they do not affect any score.
+    """
+    weights, entities, emotions = lex.tables
     ok = is_scoreable(F.col(text))
-    with_sentences = df.withColumn(SENTS, F.when(ok, F.expr(annotated_sentences_sql(f"`{text}`", lex))))
+    sentences = df.where(ok).select(key, F.posexplode(F.split(F.col(text), SENTENCE_PATTERN)).alias("_s", "_sentence"))
+    tokens = sentences.select(key, "_s", F.posexplode(tokenize(F.col("_sentence"))).alias("_t", "token"))
+    annotated = (tokens.join(weights, "token", "left").join(entities, "token", "left")
+                 .join(emotions, "token", "left"))
+    grouped = annotated.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("_s", "_t", "token", "weight", "entity", "emotion"))).alias("_toks"))
+    nested = grouped.selectExpr(
+        f"`{key}` AS _k",
+        "transform(array_distinct(transform(_toks, a -> a._s)), si -> transform(filter(_toks, a -> a._s = si), "
+        "a -> named_struct('token', a.token, 'weight', a.weight, 'entity', a.entity, 'emotion', a.emotion))) "
+        "AS _nested")
+    joined = df.join(nested, F.col(key) == F.col("_k"), "left")
+    empty = F.array().cast(nested.schema["_nested"].dataType)
+    return joined.withColumn(SENTS, F.when(ok, F.coalesce(F.col("_nested"), empty))).drop("_k", "_nested")
+
+
+def annotate(df: DataFrame, lex: Lexicons, text: str = "text", key: str = "id") -> DataFrame:
+    """Add the internal per-sentence annotations every scorer reads (NULL when unscoreable)."""
+    if lex.inline:
+        ok = is_scoreable(F.col(text))
+        with_sentences = df.withColumn(SENTS, F.when(ok, F.expr(annotated_sentences_sql(f"`{text}`", lex))))
+    else:
+        with_sentences = _joined_sentences(df, lex, text, key)
     return with_sentences.selectExpr("*", f"{sentence_summaries_sql(SENTS)} AS {SUMMARIES}",
                                      f"{mentions_sql(SENTS)} AS {MENTIONS}")
 
@@ -194,7 +224,7 @@ def sentiment_sums(df: DataFrame, out: str) -> DataFrame:
 
 def add_entities(df: DataFrame, lex: Lexicons) -> DataFrame:
     return (df.selectExpr("*", f"{ranked_entities_sql(SUMMARIES, MENTIONS)} AS _ranked_entities")
-              .selectExpr("*", f"{named_entities_sql('_ranked_entities', lex)} AS entities")
+              .selectExpr("*", f"{named_entities_sql('_ranked_entities')} AS entities")
               .drop("_ranked_entities"))
 
 
