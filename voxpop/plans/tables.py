@@ -5,13 +5,15 @@ The enrichment job scores each first delivery once and stores the result
 read that stored table instead of re-scoring: the comment table is a
 projection of it, the entity table an explode of its ``entities`` column.
 The stored copy is keyed by the input files (path, size and modification
-time), so a changed input is scored afresh.
+time) and by a digest of this package's source, so a changed input or a
+changed scorer is scored afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +31,24 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+_CODE_DIGEST: str | None = None
+
+
+def code_digest() -> str:
+    """Digest of the package's Python sources: stored results from other code are not reused."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        package = Path(__file__).resolve().parent.parent
+        digest = hashlib.sha256()
+        for source in sorted(package.rglob("*.py")):
+            digest.update(source.relative_to(package).as_posix().encode())
+            digest.update(source.read_bytes())
+        _CODE_DIGEST = digest.hexdigest()
+    return _CODE_DIGEST
+
+
 def _fingerprint(spark: SparkSession, root: str) -> str:
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(code_digest().encode())
     for name in INPUTS:
         fs, path = _fs(spark, table_path(root, name))
         qualified = fs.makeQualified(path)
