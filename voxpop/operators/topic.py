@@ -123,7 +123,7 @@ STRICT_PUBLISHED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 
 def ingest_lags(first: DataFrame) -> DataFrame:
     """video_id and lag (seconds from publication to the topic) for strictly dated comments."""
-    published = F.try_to_timestamp(F.col("published_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    published = F.try_to_timestamp(F.col("published_at"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     lag = (F.unix_micros("timestamp") - F.unix_micros(published)) / F.lit(1_000_000.0)
     return (first.where(F.col("published_at").rlike(STRICT_PUBLISHED_AT))
             .select("video_id", lag.alias("lag"))
