@@ -181,3 +181,32 @@ def approx_top_terms(comments: DataFrame, support: float = 0.0045) -> DataFrame:
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("estimated_count"))
     total = counts.agg(F.sum("estimated_count")).first()[0] or 0
     return counts.where(F.col("estimated_count") >= F.lit(support * total))
+
+
+def utc_week_start(ts: Column) -> Column:
+    """Monday of the UTC calendar week holding an instant."""
+    day = utc_day(ts)
+    # dayofweek: Sunday = 1 ... Saturday = 7; days since Monday = (dayofweek + 5) % 7.
+    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+
+
+def entity_sentiment_shift(entities: DataFrame) -> DataFrame:
+    """Per entity and UTC week: comments, mean entity sentiment, and the change since its previous week.
+
+    The per-week aggregation is partial before the shuffle; the week-over-week
+    change runs on the aggregated rows (a few per entity), not on comments.
+    """
+    timed = entities.where(F.col("published_at").isNotNull())
+    weekly = (timed.groupBy("entity_name", "entity_type", utc_week_start(F.col("published_at")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("comments"), F.avg("entity_sentiment_score").alias("mean_sentiment")))
+    previous = F.lag("mean_sentiment").over(Window.partitionBy("entity_name", "entity_type").orderBy("week_start"))
+    return weekly.withColumn("change", F.col("mean_sentiment") - previous)
+
+
+def author_activity_by_hour(comments: DataFrame) -> DataFrame:
+    """Per video and UTC hour of day of publication: comments, distinct authors and mean sentiment."""
+    timed = comments.where(F.col("published_at").isNotNull())
+    hour = (F.floor(F.unix_seconds("published_at") / F.lit(3600)) % 24).cast("int")
+    return (timed.groupBy("video_id", hour.alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("comments"), F.count_distinct("author").alias("authors"),
+                 F.avg("sentiment_score").alias("mean_score")))

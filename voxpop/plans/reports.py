@@ -77,3 +77,11 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_top_terms(stored_comment_table(spark, root))
+
+
+def entity_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    return ops.entity_sentiment_shift(stored_entity_table(spark, root))
+
+
+def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return ops.author_activity_by_hour(stored_comment_table(spark, root))
