@@ -31,7 +31,8 @@ def read_comment_pages(videos: DataFrame, fetcher_factory: Callable[[], PageFetc
     """Pages of every video in ``videos.video_id``, newest first, following page tokens.
 
     ``max_pages`` bounds one crawl per video (None follows the chain to its end).
-    Output rows have the stored thread-page schema; page_id is unique per run.
+    Output rows have the stored thread-page schema; page_id combines a 42-bit
+    hash of the video id with the page's depth in the crawl.
     """
     names = [f.name for f in THREAD_PAGE.fields]
 
@@ -61,8 +62,10 @@ def read_comment_pages(videos: DataFrame, fetcher_factory: Callable[[], PageFetc
                     token = nxt
             yield pd.DataFrame(rows, columns=names)
 
+    # Page ids derive from the video id, so a task recomputed after an executor loss
+    # gives its pages the same ids.
     targets = (videos.select("video_id").where(F.col("video_id").isNotNull()).distinct()
-               .withColumn("_row", F.monotonically_increasing_id()))
+               .withColumn("_row", F.xxhash64("video_id").bitwiseAND(F.lit((1 << 42) - 1))))
     return targets.repartition("video_id").mapInPandas(crawl, THREAD_PAGE)
 
 
