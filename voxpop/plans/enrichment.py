@@ -13,16 +13,35 @@ from pyspark.sql import functions as F
 from voxpop.functions.lexicon import Lexicons, load_lexicons
 from voxpop.operators import scoring, topic, views
 from voxpop.schemas import COMMENT_BASE_COLUMNS, COMMENT_TABLE_COLUMNS, ENTITY_TABLE_COLUMNS
-from voxpop.sources.tables import read_table
+from voxpop.sources.tables import read_table, table_path
+
+
+_LEXICONS: dict[tuple, Lexicons] = {}
+
+
+def _lexicon_files_key(spark: SparkSession, root: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = []
+    for name in ("sentiment_terms", "entity_terms", "emotion_terms"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        for status in fs.listStatus(path):
+            key.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(key)
 
 
 def lexicons(spark: SparkSession, root: str, sentiment: bool = True, entities: bool = True,
              emotions: bool = True) -> Lexicons:
-    return load_lexicons(
-        read_table(spark, root, "sentiment_terms") if sentiment else None,
-        read_table(spark, root, "entity_terms") if entities else None,
-        read_table(spark, root, "emotion_terms") if emotions else None,
-    )
+    """The lexicons under ``root``, read once per session and unchanged files."""
+    key = (id(spark), root, sentiment, entities, emotions, _lexicon_files_key(spark, root))
+    if key not in _LEXICONS:
+        _LEXICONS[key] = load_lexicons(
+            read_table(spark, root, "sentiment_terms") if sentiment else None,
+            read_table(spark, root, "entity_terms") if entities else None,
+            read_table(spark, root, "emotion_terms") if emotions else None,
+        )
+    return _LEXICONS[key]
 
 
 def enriched_first_deliveries(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
