@@ -85,3 +85,92 @@ def entity_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
 
 def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(stored_comment_table(spark, root))
+
+
+# Reference SQL (DuckDB) over the stored tables, registered as views named
+# ``comments`` (comment table) and ``entities`` (entity table); used by the tests.
+_LABELS = ("very negative", "negative", "neutral", "positive", "very positive")
+_LABEL_COUNTS_SQL = ", ".join(f"count(*) FILTER (WHERE sentiment_label = '{l}') AS {l.replace(' ', '_')}"
+                              for l in _LABELS)
+
+SENTIMENT_SUMMARY_SQL = """
+SELECT video_id, sentiment_label, count(*) AS comments,
+       count(*) / sum(count(*)) OVER (PARTITION BY video_id) AS share,
+       avg(sentiment_score) AS mean_score, avg(sentiment_magnitude) AS mean_magnitude,
+       coalesce(sum(like_count), 0) AS total_likes
+FROM comments GROUP BY video_id, sentiment_label
+"""
+
+DAILY_SENTIMENT_TREND_SQL = f"""
+SELECT video_id, CAST(timezone('UTC', published_at) AS DATE) AS day, count(*) AS comments,
+       count(sentiment_score) AS scored, avg(sentiment_score) AS mean_score,
+       avg(sentiment_magnitude) AS mean_magnitude, {_LABEL_COUNTS_SQL}
+FROM comments WHERE published_at IS NOT NULL GROUP BY ALL
+"""
+
+SENTIMENT_OVER_TIME_SQL = f"""
+SELECT video_id, time_bucket(INTERVAL 1 HOUR, published_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, published_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS comments, count(sentiment_score) AS scored, avg(sentiment_score) AS mean_score,
+       {_LABEL_COUNTS_SQL}
+FROM comments WHERE published_at IS NOT NULL GROUP BY ALL
+"""
+
+ENTITY_ROLLUP_SQL = """
+SELECT video_id, CAST(rnk AS INTEGER) AS rank, entity_name, entity_type, comments, mean_salience, mean_sentiment
+FROM (SELECT video_id, entity_name, entity_type, count(DISTINCT id) AS comments,
+             avg(entity_salience) AS mean_salience, avg(entity_sentiment_score) AS mean_sentiment,
+             row_number() OVER (PARTITION BY video_id ORDER BY count(DISTINCT id) DESC,
+                                entity_name, entity_type) AS rnk
+      FROM entities GROUP BY video_id, entity_name, entity_type)
+WHERE rnk <= 10
+"""
+
+TOP_TERMS_SQL = """
+SELECT video_id, CAST(rnk AS INTEGER) AS rank, term, occurrences
+FROM (SELECT video_id, term, count(*) AS occurrences,
+             row_number() OVER (PARTITION BY video_id ORDER BY count(*) DESC, term) AS rnk
+      FROM (SELECT video_id, unnest(filtered_tokens) AS term FROM comments) GROUP BY video_id, term)
+WHERE rnk <= 20
+"""
+
+MOST_LIKED_COMMENTS_SQL = """
+SELECT video_id, CAST(rnk AS INTEGER) AS rank, id, author, like_count, sentiment_label
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC, id) AS rnk
+      FROM comments WHERE like_count IS NOT NULL)
+WHERE rnk <= 10
+"""
+
+AUTHOR_LEADERBOARD_SQL = """
+SELECT video_id, CAST(rnk AS INTEGER) AS rank, author, comments, total_likes, mean_score
+FROM (SELECT video_id, author, count(*) AS comments, coalesce(sum(like_count), 0) AS total_likes,
+             avg(sentiment_score) AS mean_score,
+             row_number() OVER (PARTITION BY video_id ORDER BY count(*) DESC,
+                                coalesce(sum(like_count), 0) DESC, author) AS rnk
+      FROM comments WHERE author IS NOT NULL GROUP BY video_id, author)
+WHERE rnk <= 10
+"""
+
+EMOTION_OVER_TIME_SQL = """
+SELECT video_id, day, emotion, comments, comments / sum(comments) OVER (PARTITION BY video_id, day) AS share
+FROM (SELECT video_id, CAST(timezone('UTC', published_at) AS DATE) AS day, most_relevant_emotion AS emotion,
+             count(*) AS comments
+      FROM comments WHERE published_at IS NOT NULL AND most_relevant_emotion IS NOT NULL
+      GROUP BY video_id, day, emotion)
+"""
+
+ENTITY_TREND_SQL = """
+SELECT entity_name, entity_type, CAST(timezone('UTC', published_at) AS DATE) AS day,
+       count(DISTINCT id) AS comments, avg(entity_sentiment_score) AS mean_sentiment,
+       avg(entity_salience) AS mean_salience
+FROM entities WHERE published_at IS NOT NULL GROUP BY ALL
+"""
+
+ENTITY_COOCCURRENCE_SQL = """
+WITH e AS (SELECT DISTINCT id, entity_name, entity_type FROM entities)
+SELECT a.entity_name AS name_a, a.entity_type AS type_a, b.entity_name AS name_b, b.entity_type AS type_b,
+       count(*) AS comments
+FROM e a JOIN e b ON a.id = b.id AND (a.entity_name < b.entity_name
+     OR (a.entity_name = b.entity_name AND a.entity_type < b.entity_type))
+GROUP BY ALL
+"""
