@@ -23,10 +23,14 @@ def relay_forwarding(events: DataFrame) -> DataFrame:
     return drop_transport_fields(post_only_filter(events))
 
 
+def comment_json(columns=COMMENT_FIELDS):
+    """Column: the comment as one JSON object with all seven keys; NULL becomes JSON null."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
 def comment_json_encode(comments: DataFrame) -> DataFrame:
     """Each comment as one JSON object with all seven keys; NULL becomes JSON null."""
-    record = F.struct(*[F.col(c) for c in COMMENT_FIELDS])
-    return comments.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
+    return comments.select(comment_json().alias("value"))
 
 
 def topic_records(encoded: DataFrame, topic: str) -> DataFrame:
