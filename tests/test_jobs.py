@@ -35,3 +35,25 @@ def test_relay_round_trip(spark, small, scratch):
 def test_registry_written(spark, small, scratch):
     videos = write_registry(spark, small, scratch)
     assert videos.count() == videos.select("video_id").distinct().count() > 0
+
+
+def test_seen_set_versions_keep_ids(spark, small, scratch):
+    from voxpop.plans.jobs import update_seen_set
+    first = update_seen_set(spark, small, scratch)
+    second = update_seen_set(spark, small, scratch)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    seen = spark.read.parquet(f"{small}/seen_comments.parquet").select("comment_id").distinct()
+    assert seen.join(first, "comment_id", "left_anti").count() == 0
+
+
+def test_merge_first_deliveries_equals_dedup(spark, small, scratch):
+    from voxpop.plans.jobs import merge_first_deliveries
+    records = spark.read.parquet(f"{small}/comment_records.parquet")
+    cut = F.to_timestamp(F.lit("2026-04-01T00:00:00Z"))
+    table = f"{scratch}/table"
+    merge_first_deliveries(spark, table, records.where(F.col("timestamp") < cut), "a")
+    merge_first_deliveries(spark, table, records.where(F.col("timestamp") >= cut), "b")
+    merged = merge_first_deliveries(spark, table, records.where(F.col("timestamp") >= cut), "c")
+    whole = topic_ops.dedup_by_id(records)
+    assert merged.select(*whole.columns).exceptAll(whole).count() == 0
+    assert whole.exceptAll(merged.select(*whole.columns)).count() == 0

@@ -90,3 +90,44 @@ def run_relay(spark: SparkSession, root: str, records_folder: str, echo_rows: in
     encoded = relay.comment_json_encode(forwarded)
     topic_source.publish(relay.topic_records(encoded, topic_source.DEFAULT_TOPIC), record_folder=records_folder)
     return topic_source.read_record_folder(spark, records_folder)
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int | None:
+    if not _exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hp)
+                if s.getPath().getName().startswith("version=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(versions) if versions else None
+
+
+def update_seen_set(spark: SparkSession, root: str, seen_folder: str) -> DataFrame:
+    """Merge ids accepted from the stored pages into the stored seen set, as a new version.
+
+    The first version starts from ``seen_comments``.  Earlier ids are never
+    lost, and re-running with the same pages writes an identical version.
+    """
+    latest = _latest_version(spark, seen_folder)
+    current = (read_table(spark, root, "seen_comments") if latest is None
+               else spark.read.parquet(f"{seen_folder}/version={latest}"))
+    merged = ops.seen_set_update(current, read_pages(spark, root))
+    target = f"{seen_folder}/version={0 if latest is None else latest + 1}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def merge_first_deliveries(spark: SparkSession, table_folder: str, batch_records: DataFrame,
+                           batch_name: str) -> DataFrame:
+    """Insert the ids of a batch of topic records that the stored table lacks; existing rows stay.
+
+    New rows land in ``part=<batch_name>``; re-applying a batch inserts nothing.
+    """
+    fresh = topic_ops.first_deliveries(topic_ops.parse_records(batch_records))
+    if _exists(spark, table_folder):
+        existing = spark.read.parquet(table_folder)
+        fresh = fresh.join(existing.select("id"), "id", "left_anti")
+    fresh.select(*fresh.columns).write.mode("overwrite").parquet(f"{table_folder}/part={batch_name}")
+    return spark.read.parquet(table_folder).drop("part")
