@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from voxpop.operators import collector
 from voxpop.operators.chains import page_chain_walk

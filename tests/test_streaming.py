@@ -2,9 +2,7 @@
 
 import datetime as dt
 import json
-import os
 
-from pyspark.sql import functions as F
 
 from voxpop.functions.lexicon import load_lexicons
 from voxpop.operators import views

@@ -6,7 +6,6 @@ import json
 from pyspark.sql import functions as F
 
 from voxpop.operators import topic
-from voxpop.operators.quantiles import values_at_ranks
 from voxpop.operators.running import running_sum
 from voxpop.schemas import TOPIC_RECORD
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voxpop.operators import collector as ops
 from voxpop.operators.poller import missed_by_poller as replay_missed

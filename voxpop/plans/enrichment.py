@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voxpop.functions.lexicon import Lexicons, load_lexicons
 from voxpop.operators import scoring, topic, views
-from voxpop.schemas import COMMENT_BASE_COLUMNS, COMMENT_TABLE_COLUMNS, ENTITY_TABLE_COLUMNS
+from voxpop.schemas import COMMENT_BASE_COLUMNS, COMMENT_TABLE_COLUMNS
 from voxpop.sources.tables import read_table, table_path
 
 

@@ -3,15 +3,13 @@
 Given a folder of stored tables, a job lands ``comment_records`` into a
 record folder (in delivery order, bounded files) and replays it as a stream
 with the production code path: the same source options, state, checkpoints
-and sinks as against Kafka.  Replays run in two phases (records before and
-after a cutoff), stopping and restarting the query from its checkpoint in
-between, so every run also exercises recovery.
+and sinks as against Kafka.  With ``phases=2`` the records before and after
+a cutoff are landed and processed separately, stopping and restarting the
+query from its checkpoint in between.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +27,17 @@ RESTART_CUTOFF = "2026-04-01T00:00:00Z"
 COMMENT_COLUMNS = ("type", "id", "published_at", "author", "text", "like_count", "video_id", "timestamp")
 
 
-def _phases(records: DataFrame, cutoff: str = RESTART_CUTOFF):
+def _phases(records: DataFrame, phases: int, cutoff: str = RESTART_CUTOFF):
+    if phases == 1:
+        return [records]
     t = F.to_timestamp(F.lit(cutoff))
     return [records.where(F.col("timestamp") < t), records.where(F.col("timestamp") >= t)]
 
 
-def replay(spark: SparkSession, root: str, work: str, run_phase) -> None:
-    """Land the stored topic in two phases, calling ``run_phase(record_folder)`` after each."""
+def replay(spark: SparkSession, root: str, work: str, run_phase, phases: int = 1) -> None:
+    """Land the stored topic (in one or two phases), calling ``run_phase(record_folder)`` after each."""
     folder = f"{work}/records"
-    for i, part in enumerate(_phases(read_table(spark, root, "comment_records"))):
+    for i, part in enumerate(_phases(read_table(spark, root, "comment_records"), phases)):
         topic_source.land_records(part, f"{folder}/phase={i}")
         run_phase(folder)
 
@@ -47,7 +47,7 @@ def _records_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_enrichment(spark: SparkSession, root: str, work: str, console_rows: int = 0,
-                   table_format: str = "parquet") -> EnrichmentOutputs:
+                   table_format: str = "parquet", phases: int = 1) -> EnrichmentOutputs:
     """Replay the stored topic through the enrichment stream into ``work``."""
     outputs = EnrichmentOutputs(f"{work}/tables", table_format)
     lex = lexicons(spark, root)
@@ -57,7 +57,7 @@ def run_enrichment(spark: SparkSession, root: str, work: str, console_rows: int
                                              console_rows=console_rows):
             query.awaitTermination()
 
-    replay(spark, root, work, phase)
+    replay(spark, root, work, phase, phases)
     return outputs
 
 
