@@ -45,7 +45,10 @@ def _norm(value):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under the test data folder")
+    return path
 
 
 @pytest.fixture(scope="module")
