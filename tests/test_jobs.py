@@ -57,3 +57,15 @@ def test_merge_first_deliveries_equals_dedup(spark, small, scratch):
     whole = topic_ops.dedup_by_id(records)
     assert merged.select(*whole.columns).exceptAll(whole).count() == 0
     assert whole.exceptAll(merged.select(*whole.columns)).count() == 0
+
+
+def test_backfill_writes_both_tables(spark, small, scratch):
+    from voxpop.plans import enrichment
+    from voxpop.plans.jobs import run_backfill
+    paths = run_backfill(spark, small, scratch)
+    comments = spark.read.parquet(paths["comments"])
+    expected = enrichment.enrichment_backfill(spark, small)
+    assert comments.exceptAll(expected).count() == 0 and expected.exceptAll(comments).count() == 0
+    entities = spark.read.parquet(paths["entities"])
+    assert entities.count() == enrichment.entity_backfill(spark, small).count()
+    assert spark.read.parquet(paths["quarantine"]).where(F.col("reason").isNull()).count() == 0

@@ -131,3 +131,24 @@ def merge_first_deliveries(spark: SparkSession, table_folder: str, batch_records
         fresh = fresh.join(existing.select("id"), "id", "left_anti")
     fresh.select(*fresh.columns).write.mode("overwrite").parquet(f"{table_folder}/part={batch_name}")
     return spark.read.parquet(table_folder).drop("part")
+
+
+def run_backfill(spark: SparkSession, root: str, out_folder: str, table_format: str = "parquet") -> dict:
+    """Rebuild the comment table, the entity table and the quarantine from the whole stored topic.
+
+    Each comment is scored once: the enriched first deliveries are written
+    first, and both tables are read from that write.  Returns the three
+    output folders.
+    """
+    from voxpop.plans.enrichment import comment_table, enriched_first_deliveries, entity_table, lexicons
+
+    records = read_table(spark, root, "comment_records")
+    scored_folder = f"{out_folder}/_scored"
+    first = topic_ops.dedup_by_id(records)
+    enriched_first_deliveries(first, lexicons(spark, root)).write.mode("overwrite").parquet(scored_folder)
+    scored = spark.read.parquet(scored_folder)
+    paths = {name: f"{out_folder}/{name}" for name in ("comments", "entities", "quarantine")}
+    comment_table(scored).write.mode("overwrite").format(table_format).save(paths["comments"])
+    entity_table(scored).write.mode("overwrite").format(table_format).save(paths["entities"])
+    topic_ops.quarantined_records(records).write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
