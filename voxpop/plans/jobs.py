@@ -4,7 +4,8 @@ Both publish to the comment topic (Kafka, or a record folder offline).  The
 collector treats what it already published as part of its seen set, so a
 run that is repeated, or resumed after a failure, never publishes an id
 twice: a failed Spark write leaves no committed files behind, and the next
-run recomputes the same anti join.
+run recomputes the same anti join.  Jobs never overwrite: each run writes
+folders named by its run id, and a folder that exists already stops the job.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ def run_collection(spark: SparkSession, root: str, outputs: CollectorOutputs, ru
                                F.encode(relay.comment_json(), "UTF-8").alias("value"))
         topic_source.publish(encoded, record_folder=records_folder)
         (fresh.select(F.col("id").alias("comment_id"), "video_id", F.current_timestamp().alias("seen_at"))
-         .write.mode("overwrite").parquet(f"{outputs.folder('seen')}/run={run_id}"))
+         .write.parquet(f"{outputs.folder('seen')}/run={run_id}"))
         rejected = ops.required_field_split(pages).where(~F.col("accepted"))
-        rejected.write.mode("overwrite").parquet(f"{outputs.folder('quarantine')}/run={run_id}")
+        rejected.write.parquet(f"{outputs.folder('quarantine')}/run={run_id}")
         counts = ops.ingest_running_count(pages, seen.select("comment_id"))
-        counts.write.mode("overwrite").parquet(f"{outputs.folder('counts')}/run={run_id}")
+        counts.write.parquet(f"{outputs.folder('counts')}/run={run_id}")
     finally:
         fresh.unpersist()
     return spark.read.parquet(f"{outputs.folder('counts')}/run={run_id}")
@@ -77,8 +78,8 @@ def run_collection(spark: SparkSession, root: str, outputs: CollectorOutputs, ru
 def write_registry(spark: SparkSession, root: str, registry_folder: str) -> DataFrame:
     """Write the watch list the collector reads, and the requests that name no video."""
     requests = read_table(spark, root, "watch_urls")
-    video_registry(requests).write.mode("overwrite").parquet(f"{registry_folder}/videos")
-    rejected_requests(requests).write.mode("overwrite").parquet(f"{registry_folder}/rejected")
+    video_registry(requests).write.parquet(f"{registry_folder}/videos")
+    rejected_requests(requests).write.parquet(f"{registry_folder}/rejected")
     return spark.read.parquet(f"{registry_folder}/videos")
 
 
@@ -129,7 +130,7 @@ def merge_first_deliveries(spark: SparkSession, table_folder: str, batch_records
     if _exists(spark, table_folder):
         existing = spark.read.parquet(table_folder)
         fresh = fresh.join(existing.select("id"), "id", "left_anti")
-    fresh.select(*fresh.columns).write.mode("overwrite").parquet(f"{table_folder}/part={batch_name}")
+    fresh.select(*fresh.columns).write.parquet(f"{table_folder}/part={batch_name}")
     return spark.read.parquet(table_folder).drop("part")
 
 
@@ -145,10 +146,10 @@ def run_backfill(spark: SparkSession, root: str, out_folder: str, table_format:
     records = read_table(spark, root, "comment_records")
     scored_folder = f"{out_folder}/_scored"
     first = topic_ops.dedup_by_id(records)
-    enriched_first_deliveries(first, lexicons(spark, root)).write.mode("overwrite").parquet(scored_folder)
+    enriched_first_deliveries(first, lexicons(spark, root)).write.parquet(scored_folder)
     scored = spark.read.parquet(scored_folder)
     paths = {name: f"{out_folder}/{name}" for name in ("comments", "entities", "quarantine")}
-    comment_table(scored).write.mode("overwrite").format(table_format).save(paths["comments"])
-    entity_table(scored).write.mode("overwrite").format(table_format).save(paths["entities"])
-    topic_ops.quarantined_records(records).write.mode("overwrite").parquet(paths["quarantine"])
+    comment_table(scored).write.format(table_format).save(paths["comments"])
+    entity_table(scored).write.format(table_format).save(paths["entities"])
+    topic_ops.quarantined_records(records).write.parquet(paths["quarantine"])
     return paths
