@@ -1,12 +1,14 @@
 """Lexicon scorers: document sentiment, entity sentiment and 28 emotions.
 
-All three run as narrow projections with higher-order array functions over
-each comment's tokens; the lexicons are plan constants (see
-``voxpop.functions.lexicon``).  Scoring adds no shuffle and keeps rows where
-they are, so the streaming job can score a micro-batch in place.
+All three run as projections with higher-order array functions over each
+comment's tokens, written as SQL text so that each expression reaches the
+JVM in one call.  With inlined lexicons (see ``voxpop.functions.lexicon``)
+scoring adds no shuffle and keeps rows where they are, so the streaming job
+scores a micro-batch in place; with lexicon tables the token annotation is a
+join and one regrouping shuffle by comment id.
 
 Each comment is split into sentences and every token is annotated once with
-its sentiment weight, entity id and emotion id.  Per sentence we keep a small
+its sentiment weight, entity (name, type) and emotion id.  Per sentence we keep a small
 summary (first-token weight, whether the last token negates, sums over the
 other tokens, entities named), and sentiment over any run of sentences is a
 fold of those summaries.  That gives document and entity sentiment with one
@@ -37,7 +39,6 @@ from voxpop.schemas import EMOTIONS
 EMOTION_TOKEN_CAP = 512
 # The sentence-boundary pattern as a SQL string literal body.
 SENTENCE_SQL = "[.!?\\\\n]+"
-_NEG = list(NEGATORS)
 
 SENTS = "_sentences"
 SUMMARIES = "_sentence_summaries"
