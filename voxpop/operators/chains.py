@@ -15,11 +15,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxpop.session import checkpoint_root
+
 UNRESOLVED, ROOTED, BROKEN = 0, 1, 2
 
 
 def page_chain_walk(pages: DataFrame) -> DataFrame:
     """page_id, video_id, root_page_id and depth; NULL where a chain has no stored root."""
+    checkpoint_root(pages.sparkSession)  # lineage is cut in the shared folder every round
     p = pages.select("page_id", "video_id", "page_token", "next_page_token")
     successors = p.where(F.col("next_page_token").isNotNull()).select(
         F.col("video_id").alias("_v"), F.col("next_page_token").alias("_tok"), F.col("page_id").alias("_pred"))

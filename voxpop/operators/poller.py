@@ -46,6 +46,8 @@ def _replay(items: pd.DataFrame) -> pd.DataFrame:
 
 def missed_by_poller(pages: DataFrame) -> DataFrame:
     scan = thread_page_scan(pages)
-    narrow = scan.select("video_id", "page_id", "fetched_at", "position",
-                         F.col("thread_id").alias("id"), _accepted(scan).alias("accepted"))
+    # Items without an id are passed over by the walk and never reported: drop them first.
+    narrow = scan.where(F.col("thread_id").isNotNull()).select(
+        "video_id", "page_id", "fetched_at", "position", F.col("thread_id").alias("id"),
+        _accepted(scan).alias("accepted"))
     return narrow.groupBy("video_id").applyInPandas(_replay, MISSED_SCHEMA)

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxpop.session import checkpoint_root
+
 BINS = 1024
 FINAL_ROWS = 50_000
 MAX_ROUNDS = 16
@@ -38,6 +40,7 @@ def values_at_ranks(values: DataFrame, groups: list[str], value: str, targets: D
     result has the groups, ``target`` and ``value``.
     """
     # Every pass reads the values: materialise them once in the shared folder.
+    checkpoint_root(values.sparkSession)
     vals = values.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     vals = vals.checkpoint()
     bounds = vals.groupBy(*groups).agg(F.min("v").alias("lo"), F.max("v").alias("hi"),

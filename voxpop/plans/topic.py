@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxpop.operators import topic as ops
 from voxpop.operators.quantiles import values_at_ranks
+from voxpop.session import checkpoint_root
 from voxpop.sources.tables import read_table
 
 DEFAULT_MERGE_CUTOFF = "2026-04-01T00:00:00Z"
@@ -46,6 +47,7 @@ def ingest_lag_by_video(spark: SparkSession, root: str) -> DataFrame:
     The lags are materialised once (two narrow columns); the per-video order
     statistics come from distributed histogram refinement, not a per-video sort.
     """
+    checkpoint_root(spark)
     lags = ops.ingest_lags(ops.dedup_by_id(records(spark, root))).checkpoint()
     stats = lags.groupBy("video_id").agg(F.count(F.lit(1)).alias("comments"),
                                          F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"))
