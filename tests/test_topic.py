@@ -84,3 +84,50 @@ def test_running_sum_matches_window(spark):
             acc += x
             expected[o] = acc
     assert got == expected
+
+
+def _python_parse(value: bytes | None):
+    """Brute-force reading of one payload: fields of a JSON object, strictly typed."""
+    fields = ("type", "id", "published_at", "author", "text", "like_count", "video_id")
+    if value is None:
+        return dict.fromkeys(fields)
+    try:
+        obj = json.loads(value.decode("utf-8", errors="replace"))
+    except ValueError:
+        return dict.fromkeys(fields)
+    if not isinstance(obj, dict):
+        return dict.fromkeys(fields)
+    out = {}
+    for f in fields:
+        v = obj.get(f)
+        if f == "like_count":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -2 ** 31 <= v < 2 ** 31
+            out[f] = v if ok else None
+        else:
+            out[f] = v if isinstance(v, str) else (None if v is None else "<other>")
+    return out
+
+
+def test_dedup_matches_brute_force(spark, data_dir):
+    import os
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        if not os.path.isdir(folder):
+            continue
+        recs = spark.read.parquet(f"{folder}/comment_records.parquet")
+        best = {}
+        for r in recs.collect():
+            parsed = _python_parse(r.value)
+            if parsed["id"] is None or parsed["id"] == "<other>":
+                continue
+            key = (r.timestamp, r.partition, r.offset)
+            if parsed["id"] not in best or key < best[parsed["id"]][0]:
+                best[parsed["id"]] = (key, parsed)
+        got = {r.id: r for r in topic.dedup_by_id(recs).collect()}
+        assert set(got) >= set(best)
+        for cid, (key, parsed) in best.items():
+            row = got[cid]
+            assert row.timestamp == key[0]
+            for f, v in parsed.items():
+                if v != "<other>":
+                    assert row[f] == v, (cid, f)
