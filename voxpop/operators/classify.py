@@ -67,7 +67,7 @@ def _pipeline(features, kind: str) -> Pipeline:
     if kind == "linear":
         model = LogisticRegression(maxIter=100, regParam=0.05, family="multinomial")
     else:
-        model = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=2, seed=11)
+        model = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=11)
     return Pipeline(stages=[assemble, model])
 
 
