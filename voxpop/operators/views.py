@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
     scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
     scored = scoring.sentiment_sums(scored, "_sums")
     filtered = F.expr(scoring.filtered_tokens_sql("`text`", default_stop_words()))
-    return scored.select(
+    out = scored.select(
         *[c for c in first.columns],
         F.col("sentiment_score"), F.col("sentiment_magnitude"),
         sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
@@ -58,6 +60,10 @@ def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
         F.when(~is_scoreable(F.col("text")), F.lit("Empty text")).alias("error"),
         *[F.col(f"_sums.{k}").alias(f"sentiment_{k}") for k in ("total", "absolute", "hits")],
     )
+    # Count the scored comments as an observed metric.  The metrics node also keeps
+    # filters on score columns above the scorer: without it the optimizer would
+    # substitute the whole scoring expression into every such filter.
+    return out.observe(f"voxpop_scored_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("comments"))
 
 
 def comment_view(enriched: DataFrame) -> DataFrame:
