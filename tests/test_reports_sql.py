@@ -1,4 +1,4 @@
-"""Reports compared with reference SQL over the stored tables, and approximate reports checked
+"""Reports compared with expected-result SQL over the stored tables, and approximate reports checked
 against their stated error bounds."""
 
 import datetime as dt
@@ -50,7 +50,7 @@ def stored(spark, medium):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, medium, stored, name):
+def test_report_matches_sql_oracle(spark, medium, stored, name):
     job, sql = CASES[name]
     got = Counter(tuple(_norm(v) for v in row) for row in job(spark, medium).collect())
     expected = Counter(tuple(_norm(v) for v in row) for row in stored.execute(sql).fetchall())

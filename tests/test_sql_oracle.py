@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with expected-result SQL run by DuckDB over the same tables."""
 
 import datetime as dt
 import os
@@ -61,7 +61,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, folder, name):
+def test_job_matches_sql_oracle(spark, duck, folder, name):
     job, sql = CASES[name]
     got = Counter(tuple(_norm(v) for v in row) for row in job(spark, folder).collect())
     expected = Counter(tuple(_norm(v) for v in row) for row in duck.execute(sql).fetchall())

@@ -73,7 +73,7 @@ def comment_collection(spark: SparkSession, root: str) -> DataFrame:
     return ops.collect_new_comments(read_pages(spark, root), _seen(spark, root))
 
 
-# Reference SQL (DuckDB) for the same results, used by the tests.
+# Expected-result SQL (DuckDB) for the same results, used by the tests.
 _ITEMS_SQL = """
     SELECT page_id, video_id, fetched_at, page_token, next_page_token,
            UNNEST(items) AS item, UNNEST(range(len(items))) AS pos

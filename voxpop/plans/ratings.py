@@ -49,7 +49,7 @@ def emotion_classifier_with_metrics(spark: SparkSession, root: str):
     return _classifier(spark, root, "emotion", EMOTIONS, "predicted_emotion", classify.EMOTION_MODEL)
 
 
-# Reference SQL (DuckDB) for the same result, used by the tests.
+# Expected-result SQL (DuckDB) for the same result, used by the tests.
 RATING_CONSENSUS_SQL = """
 WITH kept AS (
   SELECT * FROM comment_ratings

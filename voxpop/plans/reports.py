@@ -86,7 +86,7 @@ def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(stored_comment_table(spark, root))
 
 
-# Reference SQL (DuckDB) over the stored tables, registered as views named
+# Expected-result SQL (DuckDB) over the stored tables, registered as views named
 # ``comments`` (comment table) and ``entities`` (entity table); used by the tests.
 _LABELS = ("very negative", "negative", "neutral", "positive", "very positive")
 _LABEL_COUNTS_SQL = ", ".join(f"count(*) FILTER (WHERE sentiment_label = '{l}') AS {l.replace(' ', '_')}"

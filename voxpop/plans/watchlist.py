@@ -32,7 +32,7 @@ def comment_json_encode(spark: SparkSession, root: str) -> DataFrame:
     return relay.comment_json_encode(relay.relay_forwarding(read_table(spark, root, "relay_events")))
 
 
-# Reference SQL (DuckDB) for the same results, used by the tests.
+# Expected-result SQL (DuckDB) for the same results, used by the tests.
 _TRANSPORT = "EXCLUDE (user_agent, event, url, http, received_at, host, log_version)"
 POST_ONLY_FILTER_SQL = "SELECT * FROM relay_events WHERE http.method = 'POST'"
 DROP_TRANSPORT_FIELDS_SQL = f"SELECT * {_TRANSPORT} FROM relay_events"
