@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def item(cid, author="@a", text="hi", published="2026-01-01T00:00:00Z", likes=0, video="v1"):
+    """A made-up comment thread for the tests."""
     snippet = Row(authorDisplayName=author, textDisplay=text, publishedAt=published, updatedAt=published,
                   likeCount=likes)
     return Row(id=cid, snippet=Row(videoId=video, totalReplyCount=0, topLevelComment=Row(snippet=snippet)))

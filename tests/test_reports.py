@@ -9,6 +9,7 @@ T0 = dt.datetime(2026, 3, 2, 10, 30)  # a Monday
 
 
 def entity_rows(spark):
+    # Made-up entity-table rows for the test.
     rows = [
         ("a", "X", "PERSON", T0, 0.5), ("b", "X", "PERSON", T0 + dt.timedelta(days=6), -0.5),
         ("c", "X", "PERSON", T0 + dt.timedelta(days=7), 0.9), ("d", "Y", "OTHER", T0, 0.1),
@@ -27,6 +28,7 @@ def test_entity_sentiment_shift(spark):
 
 
 def test_author_activity_by_hour(spark):
+    # Made-up comment-table rows for the test.
     rows = [("v", "@a", T0, 0.2), ("v", "@a", T0 + dt.timedelta(days=1), 0.4), ("v", "@b", T0, None),
             (None, "@c", T0 + dt.timedelta(hours=3), 1.0), ("v", "@d", None, 0.0)]
     df = spark.createDataFrame(rows, "video_id string, author string, published_at timestamp, sentiment_score double")

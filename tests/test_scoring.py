@@ -104,6 +104,7 @@ def check(spark, lex, texts):
 
 
 def test_edge_cases(spark, lex):
+    # Made-up comment texts for the test.
     check(spark, lex, [
         "Good. Not good! zorb is great, quix is awful.\nzorb never bad",
         "not. good zorb", "zorb zorbs quix", "yay aww", "aww yay", "hmm", "", "   ", None, " ",

@@ -21,6 +21,7 @@ def records(spark, payloads):
 
 
 def test_parse_is_permissive(spark):
+    # Made-up payloads for the test, several deliberately malformed.
     payloads = ['{"id":"a","like_count":3,"Text":"x","extra":1}', '{"id":"b","like_count":"3"}',
                 '{"id":"c","like_count":1.5}', '{"id":"d","like_count":3000000000}', "not json", "", "null",
                 '[{"id":"e"}]', '{"id":"f"', None, '{"id":null,"text":"t"}']
@@ -37,11 +38,13 @@ def test_parse_is_permissive(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # A made-up payload with a deliberately invalid UTF-8 byte.
     rows = topic.envelope_decode(records(spark, [(b'{"id":"\xff"}', 0, 0)])).collect()
     assert rows[0].value == b'{"id":"\xff"}'.decode("utf-8", errors="replace")
 
 
 def test_first_delivery_wins(spark):
+    # Made-up comment records for the test.
     c = lambda likes, text: json.dumps({"type": "comment", "id": "x", "like_count": likes, "text": text})
     recs = records(spark, [(c(9, "edit"), 60, 0), (c(1, "orig"), 0, 1), (c(5, "mid"), 0, 2)])
     got = topic.dedup_by_id(recs).collect()
