@@ -86,9 +86,11 @@ def test_stop_words_match_spark_ml(spark, medium):
 def test_video_id_cases(spark):
     values = ["https://x.example/watch?v=abc&t=1", "?t=1&v=a&v=b", "?v=&v=b", "?v=a%2Db+c", "?v=a%zz",
               "https://x.example/watch", "?v=", "?xv=1", "#x?v=1", "https://short.example/abc", None,
-              "https://x.example/watch?v=abc#comments", "?v=%E2%82%AC"]
+              "https://x.example/watch?v=abc#comments", "?v=%E2%82%AC", "?v=%FF", "?v=a%C3+b",
+              "?v=%EF%BF%BD", "?v=\ufffd%FF"]
     assert _apply(spark, values, video_id_from_url) == [
-        "abc", "a", "b", "a-b c", "a%zz", None, None, None, None, None, None, "abc", "€"]
+        "abc", "a", "b", "a-b c", "a%zz", None, None, None, None, None, None, "abc", "€", "%FF", "a%C3+b",
+        "\ufffd", "\ufffd%FF"]
 
 
 def _python_video_id(url):
@@ -107,18 +109,10 @@ def _python_video_id(url):
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet="v=&?#ab%2D+x", max_size=14), min_size=1, max_size=8))
+@given(st.lists(st.text(alphabet="v=&?#ab%2DFC3+x", max_size=14), min_size=1, max_size=8))
 def test_video_id_matches_python(spark, urls):
     got = _apply(spark, urls, video_id_from_url)
-    expected = []
-    for u in urls:
-        value = _python_video_id(u)
-        if value is not None and re.search(r"%(?![0-9A-Fa-f]{2})", value.replace("%%", "%")):
-            value = None
-        expected.append(value)
-    for g, e, u in zip(got, expected, urls):
-        if e is not None:
-            assert g == e, u
+    assert got == [_python_video_id(u) for u in urls]
 
 
 def test_sentiment_label_boundaries(spark):

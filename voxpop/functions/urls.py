@@ -19,5 +19,13 @@ def video_id_from_url(url: Column) -> Column:
     """
     query = F.regexp_extract(url, QUERY_PATTERN, 1)
     raw = F.nullif(F.regexp_extract(query, VIDEO_PARAM_PATTERN, 1), F.lit(""))
-    decoded = F.coalesce(F.try_url_decode(raw), raw)
-    return F.when(url.rlike(QUERY_PATTERN), decoded)
+    decoded = F.try_url_decode(raw)
+    # Escapes that are not valid UTF-8 decode to U+FFFD instead of failing; any
+    # replacement character the raw value did not spell out means decoding failed.
+    asked = _occurrences(raw, "\ufffd") + _occurrences(F.upper(raw), "%EF%BF%BD")
+    failed = decoded.isNull() | (_occurrences(decoded, "\ufffd") > asked)
+    return F.when(url.rlike(QUERY_PATTERN), F.when(failed, raw).otherwise(decoded))
+
+
+def _occurrences(text: Column, needle: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / F.lit(len(needle))
