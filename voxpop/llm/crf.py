@@ -104,7 +104,7 @@ def best_labels(scores: list[float], transitions) -> list[int]:
     return labels[::-1]
 
 
-def fit(value_of, gradient_of, labels, starts, size: int, *, rounds: int = 80, rate: float = 0.3, ridge: float = 1e-4):
+def fit(value_of, gradient_of, labels, starts, size: int, *, rounds: int = 80, rate: float = 0.3, ridge: float = 0.1):
     """Feature weights and transitions that maximise the likelihood of labelled sequences.
 
     ``value_of(weights)`` gives the items' scores and ``gradient_of(residual)``
@@ -122,7 +122,7 @@ def fit(value_of, gradient_of, labels, starts, size: int, *, rounds: int = 80, r
     for step in range(1, rounds + 1):
         transitions = parameters[size:].reshape(2, 2)
         share, expected = marginals(value_of(parameters[:size]), starts, transitions)
-        slope = np.concatenate([gradient_of(labels - share), (seen - expected).ravel()]) / max(len(labels), 1) - ridge * parameters
+        slope = np.concatenate([gradient_of(labels - share), (seen - expected).ravel()]) - ridge * parameters
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         parameters += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return parameters[:size], parameters[size:].reshape(2, 2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     """(text, label) of at most ``per_class`` documents of each label that are not held out.
 
     Which ones is decided by a hash of the id, so the same rows in another
-    order give the same sample.  Rows without a label or text are left out.
+    order give the same sample.  Rows without a label or text are left out, and
+    of texts that are copies of each other, or nearly, the sample keeps one.
     """
     usable = (labels.where(F.col(label_col).isin(0, 1) & ~is_held_out(id_col))
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
@@ -29,7 +32,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     texts = docs.where(F.octet_length(text_col).between(1, SAMPLE_TEXT_BYTES)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("rank", "id", "text", "label").collect()
-    return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.rank, str(r.id), r.text))]
+    rows = sorted(rows, key=lambda r: (r.rank, str(r.id), r.text))
+    return [(r.text, r.label) for r in {sketch(r.text): r for r in reversed(rows)}.values()][::-1]
+
+
+def sketch(text: str) -> int:
+    """A number that near copies of a text mostly share: the least checksum of its five-word windows."""
+    words = text.encode().split()
+    return min(zlib.crc32(b" ".join(words[i:i + 5])) for i in range(max(1, len(words) - 4)))
 
 
 def fit_logistic(features, labels, ridge: float = 1e-3, rounds: int = 50):

@@ -22,6 +22,8 @@ from voxpop.llm.rows import annotate
 SAMPLE_PER_CLASS = 2_000
 #: Bytes of example text in each dictionary.
 DICTIONARY_BYTES = 112_000
+#: Documents that a dictionary takes an excerpt from.
+EXCERPTS = 600
 #: Score from which a document is kept.
 KEEP_FROM = 0.3
 
@@ -45,10 +47,11 @@ class CompressionModel:
 
         good, bad = sizes(self.good), sizes(self.bad)
 
-        def measure(text: bytes) -> tuple[float, float, float]:
+        def measure(text: bytes) -> tuple[float, float, float, float]:
             size = len(text) + 20
             with_good, with_bad = len(good.compress(text)), len(bad.compress(text))
-            return 10 * (with_bad - with_good) / size, min(with_good, with_bad) / size, math.log(size) / 10
+            least = min(with_good, with_bad)
+            return 10 * (with_bad - with_good) / size, least / size, math.log(size / least), math.log(size) / 10
 
         return measure
 
@@ -67,12 +70,13 @@ def fit_compression_model(sample: list[tuple[str, int]]) -> CompressionModel:
             examples[label].append(text.encode())
 
     def content(texts: list[bytes]) -> bytes:
-        share = DICTIONARY_BYTES // max(1, min(len(texts), 150))
-        return b"\n".join(t[:share] for t in texts)[:DICTIONARY_BYTES]
+        share = DICTIONARY_BYTES // max(1, min(len(texts), EXCERPTS))
+        middles = [max(0, (len(t) - share) // 2) for t in texts]
+        return b"\n".join(t[at:at + share] for t, at in zip(texts, middles))[:DICTIONARY_BYTES]
 
     model = CompressionModel(content(examples[1]), content(examples[0]))
     measure = model.features()
-    model.weights = fit_logistic([measure(t) for t, _ in rest] or [(0.0, 0.0, 0.0)], [y for _, y in rest] or [1])
+    model.weights = fit_logistic([measure(t) for t, _ in rest] or [(0.0, 0.0, 0.0, 0.0)], [y for _, y in rest] or [1], ridge=1e-5)
     return model
 
 

@@ -2,8 +2,9 @@
 
 Labels say which documents are toxic, not where.  A word that is much more
 common in toxic documents than in others labels its occurrences there as toxic;
-the field learns from these labelled tokens, so that a token is judged by its
-word and its neighbours.  Forward-backward gives every token's marginal; a
+so does a common beginning, which catches a stem under any ending.  The field
+learns from these labelled tokens, so that a token is judged by its word, its
+beginnings and its neighbours.  Forward-backward gives every token's marginal; a
 document's score is calibrated from how many toxic tokens it is expected to
 hold and how sure the surest one is.
 """
@@ -20,13 +21,17 @@ from voxpop.llm.rows import annotate
 #: Labelled documents of each class that the model learns from at most.
 SAMPLE_PER_CLASS = 1_500
 #: Documents that must hold a word before it can label tokens or have a weight of its own.
-LEAST_DOCUMENTS = 3
+LEAST_DOCUMENTS = 4
+#: Share of the toxic documents that a labelling word must be found in.
+LEAST_SHARE = 0.02
 #: How many times as common in toxic documents a labelling word must be.
-TIMES_AS_COMMON = 8
+TIMES_AS_COMMON = 20
 #: Marginal from which a token belongs to a reported span, and score from which a document is toxic.
 TOXIC_FROM = 0.5
 
 WORD_BYTES = rb"[0-9A-Za-z\x80-\xff]"
+#: Lengths, in bytes, of the beginnings by which a word is known besides the word itself.
+BEGINNINGS = (4, 5, 6)
 
 
 class ToxicityModel:
@@ -42,9 +47,9 @@ class ToxicityModel:
 
         data, offsets = tokens.text_bytes(texts)
         starts, ends, before = tokens.word_bounds(data, offsets, tokens.byte_table(WORD_BYTES))
-        known = word_numbers(hashed_words(data, starts, ends), self.words)
+        known = feature_numbers(token_features(data, starts, ends), self.words)
         first = np.unique(before[:-1][before[:-1] < len(starts)])
-        shares, _ = crf.marginals(self.weights[known], first, self.transitions)
+        shares, _ = crf.marginals(self.weights[known].sum(0), first, self.transitions)
         return shares, starts, ends, before, data, offsets
 
     def features(self, shares, before):
@@ -60,22 +65,28 @@ class ToxicityModel:
         return np.column_stack([np.log1p(np.maximum(expected, 0)), largest])
 
 
-def hashed_words(data, starts, ends):
-    """Hashes of words with A-Z lower-cased."""
+def token_features(data, starts, ends):
+    """A row of hashes for the words, with A-Z lower-cased, and one for each length of beginning; 0 where a word is shorter."""
     import numpy as np
 
     upper = (data >= 65) & (data <= 90)
-    return tokens.word_hashes(data + 32 * upper.astype(np.uint8), starts, ends)
+    data = data + 32 * upper.astype(np.uint8)
+    first, sizes = tokens.lanes(data)[starts], ends - starts
+    rows = [tokens.word_hashes(data, starts, ends)]
+    for length in BEGINNINGS:
+        begins = tokens.mixed(first & np.uint64((1 << 8 * length) - 1), np.array([length], np.uint64))
+        rows.append(np.where(sizes >= length, begins, np.uint64(0)))
+    return np.stack(rows)
 
 
-def word_numbers(hashes, words):
+def feature_numbers(hashes, known):
     """Position of each hash in the sorted vocabulary, counted from 1; 0 if it isn't there."""
     import numpy as np
 
-    if not len(words):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at + 1, 0)
+    if not len(known):
+        return np.zeros(hashes.shape, np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at + 1, 0)
 
 
 def fit_toxicity_model(sample: list[tuple[str, int]]) -> ToxicityModel:
@@ -89,25 +100,27 @@ def fit_toxicity_model(sample: list[tuple[str, int]]) -> ToxicityModel:
     taught, rest = sample[::2], sample[1::2]
     data, offsets = tokens.text_bytes(pa.array([t for t, _ in taught], pa.string()))
     starts, ends, before = tokens.word_bounds(data, offsets, tokens.byte_table(WORD_BYTES))
-    hashes = hashed_words(data, starts, ends)
+    hashes = token_features(data, starts, ends)
     document = np.repeat(np.arange(len(taught)), np.diff(before))
     toxic = np.array([y for _, y in taught], bool)
 
     words, numbers = np.unique(hashes, return_inverse=True)
+    numbers = numbers.reshape(hashes.shape)
     once = np.unique(numbers * max(len(taught), 1) + document)
     word_of, toxic_of = once // max(len(taught), 1), toxic[once % max(len(taught), 1)]
     with_word = [np.bincount(word_of[toxic_of == t], minlength=len(words)) for t in (False, True)]
     shares = [(n + 0.5) / (np.sum(toxic == t) + 1) for n, t in zip(with_word, (False, True))]
-    telling = (with_word[1] >= LEAST_DOCUMENTS) & (shares[1] > TIMES_AS_COMMON * shares[0])
-    labels = telling[numbers] & toxic[document]
+    telling = (with_word[1] >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic.sum())) & (shares[1] > TIMES_AS_COMMON * shares[0]) & (words > 0)
+    labels = telling[numbers].any(0) & toxic[document]
 
-    words = words[(with_word[0] + with_word[1]) >= LEAST_DOCUMENTS]
-    known = word_numbers(hashes, words)
+    words = words[(with_word[0] + with_word[1] >= LEAST_DOCUMENTS) & (words > 0)]
+    known = feature_numbers(hashes, words)
     first = np.unique(before[:-1][before[:-1] < len(starts)])
     weights, transitions = np.zeros(len(words) + 1), np.zeros((2, 2))
-    if len(hashes):
+    if len(document):
         weights, transitions = crf.fit(
-            lambda w: w[known], lambda r: np.bincount(known, r, minlength=len(words) + 1), labels, first, len(words) + 1)
+            lambda w: w[known].sum(0), lambda r: np.bincount(known.ravel(), np.tile(r, len(known)), minlength=len(words) + 1),
+            labels, first, len(words) + 1)
     model = ToxicityModel(words, weights, transitions)
     shares, _, _, before, _, _ = model.marginals(pa.array([t for t, _ in rest] or [""], pa.string()))
     model.calibration = fit_logistic(model.features(shares, before), [y for _, y in rest] or [0], ridge=1e-5)
