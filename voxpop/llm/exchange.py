@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +28,29 @@ PACKET = "bucket int, origin int, places binary, keys binary"
 ANSWER = "bucket int, places binary"
 
 
-def grouped_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """Documents dealt into groups: (bucket, id, text, row), and the number of groups.
+def grouped_documents(docs: DataFrame, id_col: str, text_col: str, *, group_bytes: int | None = None,
+                      by_id: bool = False) -> tuple[DataFrame, int]:
+    """Documents dealt into groups: (bucket, id, text, row), and the number of groups planned.
 
     ``row`` is a struct of all the document's columns but the text; a null text
-    is empty.
+    is empty.  ``by_id`` gives each group a range of ids, in the groups' order,
+    with the documents that lack one in a last group of their own.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
+    groups = max(1, math.ceil(size / (group_bytes or GROUP_BYTES)))
     others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(
-        F.pmod(F.xxhash64(F.col(id_col), text), F.lit(groups)).cast("int").alias("bucket"),
-        F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.struct(*others).alias("row")), groups
+    dealt = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.struct(*others).alias("row"))
+    if by_id:
+        dealt = dealt.withColumn("order", F.col("id").cast("double"))
+        shares = [i / groups for i in range(1, groups)] or [0.5]
+        bounds = dealt.agg(F.percentile_approx("order", shares, max(10_000, 20 * groups))).first()[0] or [0.0]
+        splits = [-math.inf, *sorted(set(bounds)), math.inf]
+        dealt = Bucketizer(splits=splits, inputCol="order", outputCol="range", handleInvalid="keep").transform(dealt)
+        bucket = F.coalesce("range", F.lit(len(splits))).cast("int")
+        return dealt.select(bucket.alias("bucket"), "id", "text", "row"), groups
+    bucket = F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("int")
+    return dealt.select(bucket.alias("bucket"), "id", "text", "row"), groups
 
 
 def in_order(table):
@@ -82,12 +93,19 @@ def unpacked_places(data: bytes):
     return np.cumsum(from_planes(data, "<u4"), dtype=np.int64)
 
 
-def packets(origin: int, buckets: int, places, hashes, keys):
-    """Packets for each bucket that ``hashes`` choose, with the keys' places in ascending order."""
+def bucket_of(hashes, buckets: int):
+    """The bucket of the hash space that each hash falls into, chosen by its upper half."""
+    import numpy as np
+
+    return (hashes >> np.uint64(32)) % np.uint64(buckets)
+
+
+def packets(origin: int, buckets: int, places, to, keys):
+    """One packet for each of the buckets ``to``, with the keys' places in ascending order."""
     import numpy as np
     import pyarrow as pa
 
-    to = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+    to = to.astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
     order = np.argsort(to, kind="stable")
     edges = np.searchsorted(to[order], np.arange(buckets + 1))
     places, keys = places[order], keys[order]

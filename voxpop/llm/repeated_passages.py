@@ -90,7 +90,8 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = WINDOW_WORD
         sending = np.argsort(first)
         first, anchored = first[sending], anchored[sending]
         keys = (hashes[first] & np.uint64(0x7FFFFFFF)).astype("<u4") << np.uint32(1) | anchored
-        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], hashes[first], keys.astype("<u4"))
+        to = exchange.bucket_of(hashes[first], groups)
+        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, keys.astype("<u4"))
 
     def hits(table):
         keys, origins, places = exchange.opened(table, "<u4")
@@ -111,7 +112,8 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = WINDOW_WORD
         chosen = near[places]
         places, hashes = places[chosen], hashes[chosen]
         first = np.sort(exchange.distinct_keys(hashes)[0])
-        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], hashes[first], hashes[first])
+        to = exchange.bucket_of(hashes[first], groups)
+        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, hashes[first])
 
     def confirmed(table):
         keys, origins, places = exchange.opened(table, "<u8")
