@@ -21,9 +21,9 @@ def test_enriched_table_invariants(spark, medium):
 
 
 def test_entity_rows_equal_array_lengths(spark, medium):
-    from voxpop.plans.tables import enriched
+    from voxpop.plans.tables import scored_comments
 
-    table = enriched(spark, medium)
+    table = scored_comments(spark, medium, entities=True)
     expected = table.select(F.sum(F.coalesce(F.size("entities"), F.lit(0)))).first()[0]
     expected = max(expected or 0, 0)
     entities = entity_backfill(spark, medium)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from voxpop.plans import reports
-from voxpop.plans.tables import stored_comment_table, stored_entity_table
+from voxpop.plans.enrichment import enrichment_backfill, entity_backfill
 
 CASES = {
     "sentiment_summary": (reports.sentiment_summary, reports.SENTIMENT_SUMMARY_SQL),
@@ -40,8 +40,8 @@ def _norm(value):
 def stored(spark, medium):
     scratch = tempfile.mkdtemp(prefix="voxpop-test-")
     comments, entities = f"{scratch}/comments", f"{scratch}/entities"
-    stored_comment_table(spark, medium).write.parquet(comments)
-    stored_entity_table(spark, medium).write.parquet(entities)
+    enrichment_backfill(spark, medium).write.parquet(comments)
+    entity_backfill(spark, medium).write.parquet(entities)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW comments AS SELECT * FROM read_parquet('{comments}/*.parquet')")
@@ -67,7 +67,7 @@ def _rank_ok(values, q, returned):
 
 def test_approx_quantiles_within_bounds(spark, medium):
     likes = defaultdict(list)
-    for r in stored_comment_table(spark, medium).select("video_id", "like_count").collect():
+    for r in enrichment_backfill(spark, medium).select("video_id", "like_count").collect():
         if r.like_count is not None:
             likes[r.video_id].append(r.like_count)
     for r in reports.approx_like_quantiles(spark, medium).collect():
@@ -80,7 +80,7 @@ def test_approx_quantiles_within_bounds(spark, medium):
 def test_approx_distinct_authors_within_five_percent(spark, medium):
     authors = defaultdict(set)
     counts = Counter()
-    for r in stored_comment_table(spark, medium).select("video_id", "author").collect():
+    for r in enrichment_backfill(spark, medium).select("video_id", "author").collect():
         counts[r.video_id] += 1
         if r.author is not None:
             authors[r.video_id].add(r.author)
@@ -92,7 +92,7 @@ def test_approx_distinct_authors_within_five_percent(spark, medium):
 
 def test_approx_top_terms_bounds(spark, medium):
     counts = Counter()
-    for r in stored_comment_table(spark, medium).select("filtered_tokens").collect():
+    for r in enrichment_backfill(spark, medium).select("filtered_tokens").collect():
         counts.update(r.filtered_tokens or [])
     total = sum(counts.values())
     got = {r.term: r.estimated_count for r in reports.approx_top_terms(spark, medium).collect()}

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from voxpop.operators import topic
+from voxpop.operators import topic, views
 from voxpop.operators.running import running_sum
 from voxpop.schemas import TOPIC_RECORD
 
@@ -37,6 +37,33 @@ def test_parse_is_permissive(spark):
     assert reasons[""] == "not an object" and len(quarantine) == 7
 
 
+def test_only_whole_json_objects_count(spark):
+    # Made-up payloads that are nearly JSON objects.
+    near = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'q'}", '{"id":"a"}]} x', "{id:1}",
+            '{"id":"a","like_count":NaN}']
+    rows = topic.comment_json_parse(records(spark, [(p, 0, 0) for p in near])).collect()
+    assert [(r.id, r.corrupt) for r in rows] == [(None, p) for p in near]
+    repeated = '{"id":"a","text":"t","like_count":1,"like_count":"3"}'
+    row = topic.comment_json_parse(records(spark, [(repeated, 0, 0)])).first()
+    assert (row.id, row.text) == ("a", "t")
+
+
+def test_payload_is_parsed_once(spark):
+    plan = topic.dedup_by_id(records(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_first_deliveries_keep_their_partitioning(spark):
+    again = topic.dedup_by_id(records(spark, [])).groupBy("id").count()
+    assert again._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_dates_end_where_the_text_ends(spark):
+    dates = spark.createDataFrame([("2026-03-04T12:00:00Z\n",), ("2026-03-04\n",), ("2026-03-04T12:00:00Z",)], "d string")
+    got = [r[0] is None for r in dates.select(views.published_instant(F.col("d"))).collect()]
+    assert got == [True, True, False]
+
+
 def test_invalid_utf8_is_replaced(spark):
     # A made-up payload with a deliberately invalid UTF-8 byte.
     rows = topic.envelope_decode(records(spark, [(b'{"id":"\xff"}', 0, 0)])).collect()

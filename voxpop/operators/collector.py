@@ -112,7 +112,7 @@ def latest_comments(pages: DataFrame, n: int = 30) -> DataFrame:
     the shuffle, so a hot video sends at most n rows per map task.
     """
     first = first_sightings(comment_flatten(pages))
-    published = F.to_timestamp("published_at")
+    published = F.try_to_timestamp("published_at")
     by_newest = Window.partitionBy("video_id").orderBy(published.desc(), F.col("id").asc())
     top = first.withColumn("_rank", F.row_number().over(by_newest)).where(F.col("_rank") <= n)
     kept = F.count(F.lit(1)).over(Window.partitionBy("video_id"))

@@ -92,7 +92,10 @@ def top_terms(comments: DataFrame, k: int = 20) -> DataFrame:
 def comment_search(comments: DataFrame, terms: list[str], author: str | None = None,
                    start: str | None = None, end: str | None = None, min_likes: int = 0,
                    n: int = 100) -> DataFrame:
-    """Comments naming any term, optionally by one author, in [start, end), with enough likes."""
+    """Comments naming any term, optionally by one author, in [start, end), with enough likes.
+
+    An unknown like count is enough only where no likes are asked for.
+    """
     wanted = F.array(*[F.lit(t.lower()) for t in terms])
     cond = F.coalesce(F.arrays_overlap(tokenize(F.col("text")), wanted), F.lit(False))
     if author is not None:
@@ -101,8 +104,8 @@ def comment_search(comments: DataFrame, terms: list[str], author: str | None = N
         cond = cond & (F.col("published_at") >= F.to_timestamp(F.lit(start)))
     if end is not None:
         cond = cond & (F.col("published_at") < F.to_timestamp(F.lit(end)))
-    if min_likes != 0:
-        cond = cond & (F.col("like_count") >= F.lit(min_likes))
+    enough = F.col("like_count") >= F.lit(min_likes)
+    cond = cond & F.coalesce(enough, F.lit(min_likes <= 0))
     order = [F.col("published_at").desc_nulls_last(), F.col("id").asc()]
     hits = comments.where(cond).orderBy(*order).limit(n)
     return hits.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -135,19 +138,16 @@ def emotion_over_time(comments: DataFrame) -> DataFrame:
 def entity_cooccurrence(enriched: DataFrame) -> DataFrame:
     """Comment counts for every pair of distinct entities named in one comment.
 
-    Pairs are formed inside each comment's own entity array (bounded by the
-    gazetteer and the comment's length), never by joining comments.
+    Each entity of a comment is paired with those after it, one entity at a
+    time, so no row ever holds all of a comment's pairs.
     """
     ents = F.array_sort(F.array_distinct(F.transform(
         "entities", lambda e: F.struct(e["name"].alias("name"), e["type"].alias("type")))))
     with_ents = enriched.select(ents.alias("ents")).where(F.size("ents") >= 2)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("ents") - 1),
-        lambda i: F.transform(F.slice("ents", i + 1, F.size("ents")),
-                              lambda b: F.struct(F.element_at("ents", i).alias("a"), b.alias("b")))))
-    return (with_ents.select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.a.name").alias("name_a"), F.col("p.a.type").alias("type_a"),
-                     F.col("p.b.name").alias("name_b"), F.col("p.b.type").alias("type_b"))
+    firsts = with_ents.select("ents", F.posexplode("ents").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("ents", F.col("at") + 2, F.size("ents"))).alias("b"))
+    return (pairs.groupBy(F.col("a.name").alias("name_a"), F.col("a.type").alias("type_a"),
+                          F.col("b.name").alias("name_b"), F.col("b.type").alias("type_b"))
             .agg(F.count(F.lit(1)).alias("comments")))
 
 

@@ -14,8 +14,13 @@ from pyspark.sql import types as T
 from voxpop.schemas import COMMENT, COMMENT_FIELDS
 
 ORDER_COLUMNS = ("timestamp", "partition", "offset")
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType([*COMMENT.fields, T.StructField(_CORRUPT, T.StringType())])
+# A payload is read as the only element of a list, between fixed marks: text after the
+# object, a second object or a missing bracket then breaks the list or loses the end mark.
+_BEFORE, _AFTER = '{"payload":[', '],"end":1}'
+_WRAPPED = T.StructType([
+    T.StructField("payload", T.ArrayType(COMMENT)), T.StructField("end", T.IntegerType()), T.StructField("flawed", T.StringType())])
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "flawed", "allowSingleQuotes": "false",
+           "allowNonNumericNumbers": "false"}
 
 
 def decode_value(value: Column) -> Column:
@@ -28,37 +33,25 @@ def envelope_decode(records: DataFrame) -> DataFrame:
     return records.select(decode_value(F.col("value")).alias("value"), F.col("timestamp"))
 
 
-def _is_json_object(text: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
-
-
-def parse_payload(payload: Column) -> list[Column]:
-    """Comment fields from a JSON payload, plus ``corrupt`` and ``is_object``.
-
-    Parsing is permissive: keys match case-sensitively, other keys are
-    ignored, a wrongly typed or out-of-range field nulls only itself, and a
-    payload that is not a JSON object nulls every field.  ``corrupt`` holds
-    the payload when it is not an object or a field had the wrong type.
-    """
-    parsed = F.from_json(payload, _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    flagged = parsed[_CORRUPT]
-    looks_like_object = payload.rlike(r"^\s*\{")
-    is_object = payload.isNotNull() & F.when(flagged.isNull(), looks_like_object).otherwise(
-        _is_json_object(payload))
-    fields = [F.when(is_object, parsed[name]).alias(name) for name in COMMENT_FIELDS]
-    corrupt = (F.when(payload.isNull(), F.lit(None).cast("string"))
-               .when(flagged.isNotNull(), flagged)
-               .when(~is_object, payload))
-    return [*fields, corrupt.alias("corrupt"), is_object.alias("is_object")]
-
-
 def parse_records(records: DataFrame) -> DataFrame:
-    """Topic records with the payload decoded and parsed; keeps topic, partition and offset."""
-    decoded = records.select("topic", "partition", "offset", "timestamp",
-                             decode_value(F.col("value")).alias("value"))
-    return decoded.select("topic", "partition", "offset", "timestamp", "value",
-                          *parse_payload(F.col("value")))
+    """Topic records with the payload decoded and parsed; keeps topic, partition and offset.
+
+    Parsing is permissive about fields and strict about JSON: keys match
+    case-sensitively, other keys are ignored, a wrongly typed or out-of-range
+    field nulls only itself, and a payload that is not exactly one JSON object
+    nulls every field.  ``corrupt`` holds the payload when it is not an object or
+    a field had the wrong type.  The generator keeps the optimizer from copying
+    the parser into every filter and column that reads a field.
+    """
+    decoded = records.select("topic", "partition", "offset", "timestamp", decode_value(F.col("value")).alias("value"))
+    wrapped = F.from_json(F.concat(F.lit(_BEFORE), "value", F.lit(_AFTER)), _WRAPPED, _STRICT)
+    parsed = decoded.select("*", F.explode(F.array(wrapped)).alias("_parsed"))
+    comment = F.get("_parsed.payload", F.lit(0))
+    is_object = F.coalesce((F.size("_parsed.payload") == 1) & comment.isNotNull() & (F.col("_parsed.end") == 1), F.lit(False))
+    return parsed.select("topic", "partition", "offset", "timestamp", "value",
+                         *[F.when(is_object, comment[name]).alias(name) for name in COMMENT_FIELDS],
+                         F.when(~is_object | F.col("_parsed.flawed").isNotNull(), F.col("value")).alias("corrupt"),
+                         is_object.alias("is_object"))
 
 
 def comment_json_parse(records: DataFrame) -> DataFrame:
@@ -74,14 +67,15 @@ def first_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """One row per non-NULL id: the fields of its first delivery.
 
     A single aggregation keyed by id; ``min_by`` is computed partially before
-    the shuffle, so each map task sends at most one row per id it holds.
+    the shuffle, so each map task sends at most one row per id it holds.  The
+    rows stay partitioned by id for later joins and groupings.
     """
     columns = (*COMMENT_FIELDS, "timestamp", *keep)
-    record = F.struct(*[F.col(c) for c in columns])
+    record = F.struct(*[F.col(c) for c in columns if c != "id"])
     return (parsed.where(F.col("id").isNotNull())
             .groupBy("id")
             .agg(F.min_by(record, delivery_order()).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in columns]))
+            .select(*[F.col("id") if c == "id" else F.col(f"r.{c}").alias(c) for c in columns]))
 
 
 def dedup_by_id(records: DataFrame) -> DataFrame:
@@ -118,7 +112,7 @@ def hourly_ingest_volume(records: DataFrame) -> DataFrame:
 
 
 # Publish times in exactly the form yyyy-MM-ddTHH:mm:ssZ.
-STRICT_PUBLISHED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+STRICT_PUBLISHED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 
 def ingest_lags(first: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from voxpop.operators import scoring
 from voxpop.schemas import COMMENT_TABLE_COLUMNS, EMOTIONS, ENTITY_TABLE_COLUMNS
 
 # ISO-8601 date-times with 'T', optional fraction and a zone, or a bare date.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def published_instant(published_at: Column) -> Column:
@@ -35,35 +33,32 @@ def conform_to_mapping(df: DataFrame) -> DataFrame:
     return df.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns])
 
 
-def enrich(first: DataFrame, lex: Lexicons, entities: bool = True) -> DataFrame:
+def enrich(first: DataFrame, lex: Lexicons, entities: bool = True, emotions: bool = True) -> DataFrame:
     """Score deduplicated comments once: sentiment, entities, tokens and emotions.
 
     Returns the comment-table columns, ``entities`` when asked for, and the
     sentiment evidence (sentiment_total, sentiment_absolute, sentiment_hits)
-    that the rating classifiers learn from.
+    that the rating classifiers learn from.  Without ``emotions`` their columns
+    are left out.
     """
-    annotated = scoring.annotate(first, lex)
-    scored = scoring.add_sentiment(annotated)
+    scored = scoring.add_sentiment(scoring.annotate(first, lex))
     if entities:
         scored = scoring.add_entities(scored, lex)
-    scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
+    if emotions:
+        scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
     scored = scoring.sentiment_sums(scored, "_sums")
     filtered = F.expr(scoring.filtered_tokens_sql("`text`", default_stop_words()))
-    out = scored.select(
-        *[c for c in first.columns],
+    scores = F.struct(
         F.col("sentiment_score"), F.col("sentiment_magnitude"),
         sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
         filtered.alias("filtered_tokens"),
-        F.col("most_relevant_emotion"),
-        *[F.col(e) for e in EMOTIONS],
+        *([F.col("most_relevant_emotion"), *[F.col(e) for e in EMOTIONS]] if emotions else []),
         *([F.col("entities")] if entities else []),
         F.when(~is_scoreable(F.col("text")), F.lit("Empty text")).alias("error"),
-        *[F.col(f"_sums.{k}").alias(f"sentiment_{k}") for k in ("total", "absolute", "hits")],
-    )
-    # Count the scored comments as an observed metric.  The metrics node also keeps
-    # filters on score columns above the scorer: without it the optimizer would
-    # substitute the whole scoring expression into every such filter.
-    return out.observe(f"voxpop_scored_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("comments"))
+        *[F.col(f"_sums.{k}").alias(f"sentiment_{k}") for k in ("total", "absolute", "hits")])
+    # The generator lets filters on the comment's own columns through, so they run before
+    # the scorer, and keeps filters on scores above it, so they don't score a second time.
+    return scored.select(*first.columns, F.explode(F.array(scores)).alias("_scores")).select(*first.columns, "_scores.*")
 
 
 def comment_view(enriched: DataFrame) -> DataFrame:

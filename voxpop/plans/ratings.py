@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import classify, ratings
 from voxpop.plans.enrichment import lexicons
-from voxpop.plans.tables import enriched, stored_comment_table
+from voxpop.plans.tables import scored_comments
 from voxpop.schemas import EMOTIONS, SENTIMENT_LABELS
 from voxpop.sources.tables import read_table
 
@@ -16,17 +16,17 @@ def rating_consensus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.agreement(rating_consensus(spark, root), stored_comment_table(spark, root),
+    return ratings.agreement(rating_consensus(spark, root), scored_comments(spark, root),
                              "sentiment", "sentiment_label", "rated_label", "scored_label")
 
 
 def emotion_scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.agreement(rating_consensus(spark, root), stored_comment_table(spark, root),
+    return ratings.agreement(rating_consensus(spark, root), scored_comments(spark, root, emotions=True),
                              "emotion", "most_relevant_emotion", "rated_emotion", "scored_emotion")
 
 
 def _classifier(spark: SparkSession, root: str, label: str, labels, output, model):
-    return classify.train_and_label(enriched(spark, root), rating_consensus(spark, root),
+    return classify.train_and_label(scored_comments(spark, root, emotions=True), rating_consensus(spark, root),
                                     lexicons(spark, root), label, list(labels), output, model)
 
 

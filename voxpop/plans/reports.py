@@ -1,4 +1,4 @@
-"""Report jobs: read the stored comment and entity tables and aggregate."""
+"""Report jobs: score the stored topic's comments and aggregate."""
 
 from __future__ import annotations
 
@@ -6,66 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import reports as ops
 from voxpop.operators import topic
-from voxpop.plans.tables import enriched, stored_comment_table, stored_entity_table
+from voxpop.plans.tables import first_deliveries, scored_comments, scored_entities
 from voxpop.sources.tables import read_table
 
 
 def sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return ops.sentiment_summary(stored_comment_table(spark, root))
+    return ops.sentiment_summary(scored_comments(spark, root))
 
 
 def sentiment_over_time(spark: SparkSession, root: str, window: str = "1 hour") -> DataFrame:
-    return ops.sentiment_over_time(stored_comment_table(spark, root), window)
+    return ops.sentiment_over_time(scored_comments(spark, root), window)
 
 
 def daily_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
-    return ops.daily_sentiment_trend(stored_comment_table(spark, root))
+    return ops.daily_sentiment_trend(scored_comments(spark, root))
 
 
 def entity_rollup(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return ops.entity_rollup(stored_entity_table(spark, root), k)
+    return ops.entity_rollup(scored_entities(spark, root), k)
 
 
 def emotion_profile(spark: SparkSession, root: str) -> DataFrame:
-    return ops.emotion_profile(stored_comment_table(spark, root))
+    return ops.emotion_profile(scored_comments(spark, root, emotions=True))
 
 
 def top_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return ops.top_terms(stored_comment_table(spark, root), k)
+    return ops.top_terms(scored_comments(spark, root), k)
 
 
 def comment_search(spark: SparkSession, root: str, terms: tuple[str, ...] = ("fiodir", "kinebru"),
                    author: str | None = None, start: str | None = None, end: str | None = None,
                    min_likes: int = 0, n: int = 100) -> DataFrame:
-    return ops.comment_search(stored_comment_table(spark, root), list(terms), author, start, end, min_likes, n)
+    return ops.comment_search(first_deliveries(spark, root), list(terms), author, start, end, min_likes, n)
 
 
 def most_liked_comments(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return ops.most_liked_comments(stored_comment_table(spark, root), k)
+    return ops.most_liked_comments(scored_comments(spark, root), k)
 
 
 def author_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return ops.author_leaderboard(stored_comment_table(spark, root), k)
+    return ops.author_leaderboard(scored_comments(spark, root), k)
 
 
 def emotion_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return ops.emotion_over_time(stored_comment_table(spark, root))
+    return ops.emotion_over_time(scored_comments(spark, root, emotions=True))
 
 
 def entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return ops.entity_cooccurrence(enriched(spark, root))
+    return ops.entity_cooccurrence(scored_comments(spark, root, entities=True))
 
 
 def entity_trend(spark: SparkSession, root: str) -> DataFrame:
-    return ops.entity_trend(stored_entity_table(spark, root))
+    return ops.entity_trend(scored_entities(spark, root))
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approx_distinct_authors(stored_comment_table(spark, root))
+    return ops.approx_distinct_authors(first_deliveries(spark, root))
 
 
 def approx_like_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approx_quantiles(stored_comment_table(spark, root), "like_count",
+    return ops.approx_quantiles(first_deliveries(spark, root), "like_count",
                                 ("p50_likes", "p90_likes", "p99_likes"), "int")
 
 
@@ -75,15 +75,15 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approx_top_terms(stored_comment_table(spark, root))
+    return ops.approx_top_terms(scored_comments(spark, root))
 
 
 def entity_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
-    return ops.entity_sentiment_shift(stored_entity_table(spark, root))
+    return ops.entity_sentiment_shift(scored_entities(spark, root))
 
 
 def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return ops.author_activity_by_hour(stored_comment_table(spark, root))
+    return ops.author_activity_by_hour(scored_comments(spark, root))
 
 
 # Expected-result SQL (DuckDB) over the stored tables, registered as views named

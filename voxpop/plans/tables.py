@@ -1,92 +1,32 @@
-"""The enriched comment table, materialised once per input and reused by reports.
+"""The comment and entity tables that reports read, scored from the stored topic.
 
-The enrichment job scores each first delivery once and stores the result
-(comment columns plus the ``entities`` array) in the shared folder.  Reports
-read that stored table instead of re-scoring: the comment table is a
-projection of it, the entity table an explode of its ``entities`` column.
-The stored copy is keyed by the input files (path, size and modification
-time) and by a digest of this package's source, so a changed input or a
-changed scorer is scored afresh.
+A report can be given any comment or entity table, such as the ones that the
+enrichment job keeps.  The jobs here score the topic's first deliveries as they
+read them, with only the scorers that the report asks for, so a report always
+shows the topic as it is.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-from voxpop.plans.enrichment import comment_table, enriched_first_deliveries, entity_table, lexicons
-from voxpop.operators import topic
-from voxpop.session import checkpoint_root
-from voxpop.sources.tables import read_table, table_path
-
-INPUTS = ("comment_records", "sentiment_terms", "entity_terms", "emotion_terms")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-_CODE_DIGEST: str | None = None
-
-
-def code_digest() -> str:
-    """Digest of the package's Python sources: stored results from other code are not reused."""
-    global _CODE_DIGEST
-    if _CODE_DIGEST is None:
-        package = Path(__file__).resolve().parent.parent
-        digest = hashlib.sha256()
-        for source in sorted(package.rglob("*.py")):
-            digest.update(source.relative_to(package).as_posix().encode())
-            digest.update(source.read_bytes())
-        _CODE_DIGEST = digest.hexdigest()
-    return _CODE_DIGEST
-
-
-def _fingerprint(spark: SparkSession, root: str) -> str:
-    digest = hashlib.sha256(code_digest().encode())
-    for name in INPUTS:
-        fs, path = _fs(spark, table_path(root, name))
-        qualified = fs.makeQualified(path)
-        digest.update(qualified.toString().encode())
-        for status in fs.listStatus(qualified):
-            digest.update(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}".encode())
-    return digest.hexdigest()[:20]
-
-
-def _complete_copy(spark: SparkSession, prefix: str) -> str | None:
-    fs, base = _fs(spark, prefix.rsplit("/", 1)[0])
-    if not fs.exists(base):
-        return None
-    name = prefix.rsplit("/", 1)[1]
-    for status in fs.listStatus(base):
-        candidate = status.getPath()
-        if candidate.getName().startswith(name) and fs.exists(candidate.suffix("/_SUCCESS")):
-            return candidate.toString()
-    return None
+from voxpop.operators import topic, views
+from voxpop.plans.enrichment import entity_table, lexicons
+from voxpop.sources.tables import read_table
 
 
-def enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The stored enriched first-delivery table for the inputs under ``root``."""
-    prefix = checkpoint_root(spark).rstrip("/") + f"/enriched-{_fingerprint(spark, root)}"
-    found = _complete_copy(spark, prefix)
-    if found is None:
-        first = topic.dedup_by_id(read_table(spark, root, "comment_records"))
-        scored = enriched_first_deliveries(first, lexicons(spark, root))
-        found = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        scored.write.parquet(found)
-    return spark.read.parquet(found)
+def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment's first delivery, typed as the output tables declare, not scored."""
+    return views.conform_to_mapping(topic.dedup_by_id(read_table(spark, root, "comment_records")))
 
 
-def stored_comment_table(spark: SparkSession, root: str) -> DataFrame:
-    """The comment table (one row per comment id), as the enrichment job stores it."""
-    return comment_table(enriched(spark, root))
+def scored_comments(spark: SparkSession, root: str, *, entities: bool = False, emotions: bool = False) -> DataFrame:
+    """The comment table's rows with sentiment, and with entities or emotions where asked for."""
+    lex = lexicons(spark, root, entities=entities, emotions=emotions)
+    return views.enrich(first_deliveries(spark, root), lex, entities=entities, emotions=emotions)
 
 
-def stored_entity_table(spark: SparkSession, root: str) -> DataFrame:
-    """The entity table (one row per comment and entity), as the enrichment job stores it."""
-    return entity_table(enriched(spark, root))
+def scored_entities(spark: SparkSession, root: str) -> DataFrame:
+    """The entity table."""
+    first = topic.dedup_by_id(read_table(spark, root, "comment_records"))
+    return entity_table(views.enrich(first, lexicons(spark, root)))
