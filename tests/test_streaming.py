@@ -5,12 +5,12 @@ import json
 
 
 from voxpop.functions.lexicon import load_lexicons
-from voxpop.operators import views
+from voxpop.operators import adapters, views
 from voxpop.operators.topic import dedup_by_id
 from voxpop.schemas import TOPIC_RECORD
 from voxpop.sources import topic as topic_source
 from voxpop.streaming import jobs
-from voxpop.streaming.enrichment import (EnrichmentOutputs, read_comment_table, read_entity_counts,
+from voxpop.streaming.enrichment import (EnrichmentOutputs, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
 
@@ -37,13 +37,12 @@ def lexicons(spark):
 
 
 def run(spark, folder, outputs, lex):
-    for query in start_enrichment_stream(topic_source.topic_stream(spark, folder + "/*"), lex, outputs):
-        query.awaitTermination()
+    start_enrichment_stream(topic_source.topic_stream(spark, folder + "/*"), lexicon_scorer(lex), outputs).awaitTermination()
 
 
 def test_late_earlier_delivery_replaces_row(spark, scratch):
     lex = lexicons(spark)
-    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables")
+    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
     # Phase 0: a redelivery of x (partition 1, later time) and y; phase 1: x's earlier delivery.
     topic_source.land_records(records(spark, [(1, 0, 30, comment("x", "bad zorb", 9)),
                                               (1, 1, 31, comment("y", "good yay")),
@@ -71,8 +70,7 @@ def test_late_earlier_delivery_replaces_row(spark, scratch):
 
 
 def test_stream_equals_batch(spark, small):
-    outputs = jobs.enrichment_outputs(spark, small)
-    streamed = read_comment_table(spark, outputs)
+    streamed = jobs.comment_sink(spark, small)  # with a stop and restart
     lex = jobs.lexicons(spark, small)
     batch = views.conform_to_mapping(views.enrich(
         dedup_by_id(spark.read.parquet(f"{small}/comment_records.parquet")), lex, entities=False)
@@ -96,6 +94,51 @@ def test_source_caps_records_per_trigger(spark, scratch):
     assert out.count() == 100 and out.select("partition", "offset").distinct().count() == 100
 
 
+def test_every_entity_row_is_printed(spark, scratch, capsys):
+    lex = lexicons(spark)
+    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
+    topic_source.land_records(records(spark, [(0, i, i, comment(f"c{i}", "good zorb " * 40)) for i in range(1200)]), f"{folder}/phase=0")
+    capsys.readouterr()
+    start_enrichment_stream(topic_source.topic_stream(spark, folder + "/*"), lexicon_scorer(lex), outputs, console=True).awaitTermination()
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert sorted(p["id"] for p in printed) == sorted(f"c{i}" for i in range(1200))
+    assert all(p["text"] == "good zorb " * 40 for p in printed)
+
+
+def test_outside_scorers_fill_both_tables(spark, scratch):
+    # Made-up answers of a language service and an emotion model.
+    def language():
+        def analyse(text):
+            if "fail" in text:
+                raise ValueError("refused")
+            return {"sentiment_score": 0.5, "sentiment_magnitude": 2.0, "entities": [
+                {"name": "Zorb", "type": "PERSON", "salience": 1.0, "sentiment_score": -0.7, "sentiment_magnitude": 0.7}]}
+        return analyse
+
+    def emotions():
+        return lambda text: {"emotions": [{"label": "love", "score": 0.4}, {"label": "joy", "score": 0.4}]}
+
+    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
+    topic_source.land_records(records(spark, [(0, 0, 1, comment("a", "a fine zorb")), (0, 1, 2, comment("b", "fail")),
+                                              (0, 2, 3, comment("c", " "))]), f"{folder}/phase=0")
+    start_enrichment_stream(topic_source.topic_stream(spark, folder + "/*"),
+                            lambda df: adapters.outside_enrichment(df, language, emotions), outputs).awaitTermination()
+    rows = {r.id: r for r in read_comment_table(spark, outputs).collect()}
+    assert (rows["a"].sentiment_label, rows["a"].most_relevant_emotion, rows["a"].love, rows["a"].anger) == ("positive", "joy", 0.4, None)
+    assert rows["a"].filtered_tokens == ["fine", "zorb"] and rows["a"].error is None
+    assert (rows["b"].sentiment_score, rows["b"].joy, rows["b"].error) == (None, 0.4, "ValueError: refused")
+    assert (rows["c"].joy, rows["c"].error) == (None, "Empty text")
+    assert [(e.id, e.entity_name, e.entity_sentiment_label) for e in read_entity_table(spark, outputs).collect()] == [("a", "Zorb", "very negative")]
+
+
+def test_replaced_rows_are_sought_in_their_buckets(spark, scratch, monkeypatch):
+    from voxpop.streaming import enrichment
+    asked, current = [], enrichment._current
+    monkeypatch.setattr(enrichment, "_current", lambda *a, **k: asked.append(k.get("buckets")) or current(*a, **k))
+    test_late_earlier_delivery_replaces_row(spark, scratch)
+    assert [len(b) for b in asked if b is not None] == [1, 1]
+
+
 def test_stream_dedup_keeps_one_row_per_id(spark, small):
     out = jobs.stream_dedup_by_id(spark, small)
     assert out.count() == out.select("id").distinct().count()

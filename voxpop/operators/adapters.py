@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxpop.functions.labels import sentiment_label
+from voxpop.functions.text import is_scoreable, remove_stop_words, tokenize
 from voxpop.schemas import ENTITIES, EMOTIONS
 
 EMPTY_TEXT = "Empty text"
@@ -92,64 +93,92 @@ def decode_analysis(df: DataFrame, analysis: str) -> DataFrame:
     ).drop(analysis)
 
 
-# Output of an outside emotion model: label-score pairs, best first.
-EMOTION_PAIRS = T.StructType([T.StructField("emotions", T.ArrayType(T.StructType([
-    T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())])))])
+# What the two outside models say about a text, or why they failed.
+ANSWERS = T.StructType([
+    *SENTIMENT_FIELDS.fields, T.StructField("entities", ENTITIES), T.StructField("language_error", T.StringType()),
+    T.StructField("emotions", T.ArrayType(T.StructType([
+        T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())]))),
+    T.StructField("emotion_error", T.StringType()),
+])
+
 
+def ask_models(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory, text: str = "text") -> DataFrame:
+    """Add ``answers``: what both models say about each text, in one pass with one call to each.
 
-def outside_scoring(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory,
-                    text: str = "text") -> DataFrame:
-    """Sentiment, entities and 28 emotions from outside models, one text per call.
+    The rows' own columns pass through untouched.  A set-up failure of either
+    model fails the job; a failing text leaves its message.
+    """
+    schema = T.StructType([*df.schema.fields, T.StructField("answers", ANSWERS)])
 
-    ``language`` returns document_sentiment_score/magnitude and entities for a
-    text; ``emotions`` returns ``{"emotions": [{"label", "score"}, ...]}`` for
-    a text it truncates to the model's 512-token window.
+    def ask(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_type
+
+        models = (("language_error", language()), ("emotion_error", emotions()))
+        kind = to_arrow_type(ANSWERS)
+        for batch in batches:
+            answers = []
+            for value in batch.column(names.index(text)).to_pylist():
+                answer: dict = {}
+                if _scoreable(value):
+                    for failure, model in models:
+                        try:
+                            answer.update(model(value))
+                        except Exception as exc:  # one bad text costs one row
+                            answer[failure] = f"{type(exc).__name__}: {exc}"
+                answers.append({name: answer.get(name) for name in ANSWERS.names})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(answers, kind)], [*names, "answers"])
+
+    names = df.columns
+    return df.mapInArrow(ask, schema)
+
+
+def outside_enrichment(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory) -> DataFrame:
+    """Comments with the comment table's score columns and ``entities``, from outside models.
+
+    ``language`` returns sentiment_score, sentiment_magnitude and entities for a
+    text; ``emotions`` returns ``{"emotions": [{"label", "score"}, ...]}``.  Tokens
+    come from the text itself.  Equal best emotions go to the one listed first.
     """
-    fields = T.StructType([*SENTIMENT_FIELDS.fields, T.StructField("entities", ENTITIES)])
-
-    def language_scorer():
-        call = language()
-
-        def score(value: str) -> dict:
-            result = call(value)
-            return {"sentiment_score": result.get("document_sentiment_score"),
-                    "sentiment_magnitude": result.get("document_sentiment_magnitude"),
-                    "entities": result.get("entities")}
-        return score
-
-    sentiment = score_with_adapter(df, language_scorer, fields, text)
-    emotion = score_with_adapter(df, emotions, EMOTION_PAIRS, text).withColumnRenamed("error", "emotion_error")
-    by_label = F.map_from_entries(F.col("emotions"))
-    best = F.get(F.col("emotions"), 0)["label"]
-    emotion_cols = emotion.select("id", best.alias("most_relevant_emotion"), "emotion_error",
-                                  *[F.try_element_at(by_label, F.lit(e)).alias(e) for e in EMOTIONS])
-    labelled_entities = F.transform("entities", lambda e: e.withField(
-        "sentiment_label", sentiment_label(e["sentiment_score"])))
-    return (sentiment.join(emotion_cols, "id")
-            .select("id", "sentiment_score", "sentiment_magnitude",
-                    sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
-                    labelled_entities.alias("entities"),
-                    "most_relevant_emotion", *EMOTIONS,
-                    F.coalesce("error", "emotion_error").alias("error")))
+    answers = F.col("answers")
+    by_label = F.map_from_entries(answers["emotions"])
+    best = F.array_max(F.array(*[F.when(F.try_element_at(by_label, F.lit(e)).isNotNull(), F.struct(
+        F.try_element_at(by_label, F.lit(e)).alias("score"), F.lit(-i).alias("order"), F.lit(e).alias("emotion")))
+        for i, e in enumerate(EMOTIONS)]))
+    entities = F.transform(answers["entities"], lambda e: e.withField("sentiment_label", sentiment_label(e["sentiment_score"])))
+    return ask_models(df, language, emotions).select(
+        *df.columns, answers["sentiment_score"].alias("sentiment_score"), answers["sentiment_magnitude"].alias("sentiment_magnitude"),
+        sentiment_label(answers["sentiment_score"]).alias("sentiment_label"),
+        remove_stop_words(tokenize(F.col("text"))).alias("filtered_tokens"),
+        best["emotion"].alias("most_relevant_emotion"),
+        *[F.try_element_at(by_label, F.lit(e)).alias(e) for e in EMOTIONS], entities.alias("entities"),
+        F.when(~is_scoreable(F.col("text")), F.lit(EMPTY_TEXT)).otherwise(
+            F.coalesce(answers["language_error"], answers["emotion_error"])).alias("error"))
+
+
+def outside_scoring(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory) -> DataFrame:
+    """Only the scores of ``outside_enrichment``, by comment id."""
+    return outside_enrichment(df, language, emotions).select(
+        "id", "sentiment_score", "sentiment_magnitude", "sentiment_label", "entities", "most_relevant_emotion", *EMOTIONS, "error")
 
 
 def language_service_factory() -> Callable[[str], dict]:
-    """A client for a cloud natural-language service (document and entity sentiment)."""
+    """A client for a cloud natural-language service: document and entity sentiment from one call."""
     from google.cloud import language_v1  # imported on the executor; absent offline
 
     client = language_v1.LanguageServiceClient()
+    wanted = {"extract_document_sentiment": True, "extract_entity_sentiment": True}
 
     def analyse(value: str) -> dict:
         document = language_v1.Document(content=value, type_=language_v1.Document.Type.PLAIN_TEXT)
-        doc = client.analyze_sentiment(request={"document": document}).document_sentiment
-        ents = client.analyze_entity_sentiment(request={"document": document}).entities
+        answer = client.annotate_text(request={"document": document, "features": wanted})
         return {
-            "document_sentiment_score": float(doc.score),
-            "document_sentiment_magnitude": float(doc.magnitude),
+            "sentiment_score": float(answer.document_sentiment.score),
+            "sentiment_magnitude": float(answer.document_sentiment.magnitude),
             "entities": [{"name": e.name, "type": language_v1.Entity.Type(e.type_).name,
                           "salience": float(e.salience), "sentiment_label": None,
                           "sentiment_score": float(e.sentiment.score),
-                          "sentiment_magnitude": float(e.sentiment.magnitude)} for e in ents],
+                          "sentiment_magnitude": float(e.sentiment.magnitude)} for e in answer.entities],
         }
     return analyse
 

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 # in the column order of the comment and entity tables.  Ties between equal
 # scores go to the label that comes first here.
 EMOTIONS = (
-    "neutral approval realization disapproval annoyance disappointment admiration anger optimism disgust "
-    "sadness surprise amusement excitement embarrassment confusion fear desire caring joy curiosity "
-    "nervousness pride relief remorse grief gratitude love"
-).split()
+    "neutral", "approval", "realization", "disapproval", "annoyance", "disappointment", "admiration", "anger", "optimism",
+    "disgust", "sadness", "surprise", "amusement", "excitement", "embarrassment", "confusion", "fear", "desire", "caring",
+    "joy", "curiosity", "nervousness", "pride", "relief", "remorse", "grief", "gratitude", "love",
+)
 
 # Five document and entity sentiment labels, from most negative to most positive.
 SENTIMENT_LABELS = ("very negative", "negative", "neutral", "positive", "very positive")
@@ -100,3 +100,15 @@ ENTITY_TABLE_COLUMNS = (
     *ENTITY_COLUMNS,
     "most_relevant_emotion", *EMOTIONS, "video_id", "error",
 )
+
+# Column types of the two output tables; every other column is a string.
+_TABLE_TYPES = {
+    "published_at": "timestamp", "timestamp": "timestamp", "like_count": "int", "filtered_tokens": "array<string>",
+    **dict.fromkeys(("sentiment_score", "sentiment_magnitude", "entity_salience", "entity_sentiment_score",
+                     "entity_sentiment_magnitude", *EMOTIONS), "double"),
+}
+
+
+def table_ddl(columns: tuple[str, ...]) -> str:
+    """Schema text of comment-table or entity-table columns."""
+    return ", ".join(f"`{c}` {_TABLE_TYPES.get(c, 'string')}" for c in columns)

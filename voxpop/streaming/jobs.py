@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from voxpop.operators import relay, topic as topic_ops
 from voxpop.plans.enrichment import lexicons
-from voxpop.plans.tables import _complete_copy, _fingerprint, _fs
-from voxpop.session import checkpoint_root, new_work_dir
+from voxpop.session import new_work_dir
 from voxpop.sources import topic as topic_source
 from voxpop.sources.tables import read_table
-from voxpop.streaming.enrichment import (EnrichmentOutputs, read_comment_table, read_entity_counts,
+from voxpop.streaming.enrichment import (EnrichmentOutputs, Scorer, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
 
@@ -46,66 +45,52 @@ def _records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return topic_source.topic_stream(spark, folder + "/*")
 
 
-def run_enrichment(spark: SparkSession, root: str, work: str, console_rows: int = 0,
-                   table_format: str = "parquet", phases: int = 1) -> EnrichmentOutputs:
-    """Replay the stored topic through the enrichment stream into ``work``."""
-    outputs = EnrichmentOutputs(f"{work}/tables", table_format)
-    lex = lexicons(spark, root)
+def run_enrichment(spark: SparkSession, root: str, score: Scorer, *, console: bool = False, phases: int = 1) -> EnrichmentOutputs:
+    """Replay the stored topic through the enrichment stream into a new folder.
 
-    def phase(folder: str) -> None:
-        for query in start_enrichment_stream(_records_stream(spark, folder), lex, outputs,
-                                             console_rows=console_rows):
-            query.awaitTermination()
-
-    replay(spark, root, work, phase, phases)
+    With two phases the query stops after the first and resumes from its
+    checkpoint.
+    """
+    work = new_work_dir(spark, "enrichment")
+    outputs = EnrichmentOutputs(f"{work}/tables", checkpoint=f"{work}/checkpoint")
+    replay(spark, root, work, lambda folder: start_enrichment_stream(
+        _records_stream(spark, folder), score, outputs, console=console).awaitTermination(), phases)
     return outputs
 
 
-def enrichment_outputs(spark: SparkSession, root: str) -> EnrichmentOutputs:
-    """Outputs of a completed enrichment replay for these inputs, running one if needed."""
-    prefix = checkpoint_root(spark).rstrip("/") + f"/stream-{_fingerprint(spark, root)}"
-    done = _complete_copy(spark, prefix)
-    if done is None:
-        work = new_work_dir(spark, prefix.rsplit("/", 1)[1])
-        run_enrichment(spark, root, work)
-        fs, marker = _fs(spark, f"{work}/_SUCCESS")
-        fs.create(marker).close()
-        done = work
-    return EnrichmentOutputs(f"{done}/tables")
-
-
 def enrichment_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The comment table kept by the streaming job."""
-    return read_comment_table(spark, enrichment_outputs(spark, root))
+    """The comment table kept by the streaming job, which prints each new entity row as it comes."""
+    return read_comment_table(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root)), console=True))
 
 
 def comment_sink(spark: SparkSession, root: str) -> DataFrame:
     """The stored comment table read back after a replay with a stop and restart."""
-    return read_comment_table(spark, enrichment_outputs(spark, root))
+    return read_comment_table(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root)), phases=2))
 
 
 def entity_sink(spark: SparkSession, root: str) -> DataFrame:
     """The stored entity table read back after a replay with a stop and restart."""
-    return read_entity_table(spark, enrichment_outputs(spark, root))
+    return read_entity_table(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root)), phases=2))
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_quarantine(spark, enrichment_outputs(spark, root))
+    """Records that the streaming job could not key."""
+    return read_quarantine(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root))))
 
 
 def stream_sentiment_windows(spark: SparkSession, root: str) -> DataFrame:
-    return read_window_counts(spark, enrichment_outputs(spark, root))
+    """Comments per ingest window and sentiment label, as the stream's last micro-batch left them."""
+    return read_window_counts(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root))))
 
 
 def stream_entity_mentions(spark: SparkSession, root: str) -> DataFrame:
-    return read_entity_counts(spark, enrichment_outputs(spark, root))
+    """Comments and mean sentiment per entity, as the stream's last micro-batch left them."""
+    return read_entity_counts(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root))))
 
 
-def console_sink(spark: SparkSession, root: str, rows: int = 1000) -> DataFrame:
-    """Replay with entity rows echoed to the console; returns the entity rows printed."""
-    work = new_work_dir(spark, "console")
-    outputs = run_enrichment(spark, root, work, console_rows=rows)
-    return read_entity_table(spark, outputs)
+def console_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Print every new entity row in full while the stored topic is replayed; returns the rows printed."""
+    return read_entity_table(spark, run_enrichment(spark, root, lexicon_scorer(lexicons(spark, root)), console=True))
 
 
 def _file_sink_replay(spark: SparkSession, root: str, purpose: str, transform) -> DataFrame:
