@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from voxpop.operators import relay, topic as topic_ops
@@ -11,28 +12,52 @@ from voxpop.schemas import COMMENT
 from voxpop.sources import topic as topic_source
 
 
+def published(spark, outputs):
+    return topic_ops.parse_records(topic_source.read_record_folder(spark, outputs.folder("records")))
+
+
 def test_collection_publishes_each_id_once(spark, small, scratch):
     outputs = CollectorOutputs(scratch)
     run_collection(spark, small, outputs, "1")
-    first = topic_source.read_record_folder(spark, outputs.folder("records")).count()
+    first = published(spark, outputs).count()
     assert first == collector.comment_collection(spark, small).count()
     run_collection(spark, small, outputs, "2")  # a rerun finds everything published already
-    parsed = topic_ops.parse_records(topic_source.read_record_folder(spark, outputs.folder("records")))
-    assert parsed.count() == first
-    assert parsed.select("id").distinct().count() == first
+    assert published(spark, outputs).count() == first == published(spark, outputs).select("id").distinct().count()
     assert spark.read.parquet(outputs.folder("seen") + "/run=2").count() == 0
 
 
-def test_relay_round_trip(spark, small, scratch):
-    back = run_relay(spark, small, os.path.join(scratch, "topic"))
+@pytest.mark.parametrize("stops_before", ["publish", "seen"])
+def test_a_stopped_collection_is_finished_by_the_next(spark, small, scratch, monkeypatch, stops_before):
+    outputs, publish = CollectorOutputs(scratch), topic_source.publish
+
+    def stop(*args, **kwargs):
+        if stops_before == "seen":
+            publish(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(topic_source, "publish", stop)
+        run_collection(spark, small, outputs, "1")
+    run_collection(spark, small, outputs, "2")
+    expected = collector.comment_collection(spark, small).select("id")
+    ids = published(spark, outputs).select("id")
+    assert ids.count() == expected.count() and ids.exceptAll(expected).count() == 0
+
+
+def test_relay_round_trip(spark, small, scratch, capsys):
+    folder = os.path.join(scratch, "topic")
+    run_relay(spark, small, folder)
+    back = topic_source.read_record_folder(spark, folder)
     decoded = back.select(F.from_json(F.col("value").cast("string"), COMMENT).alias("c")).select("c.*")
     forwarded = relay.relay_forwarding(spark.read.parquet(f"{small}/relay_events.parquet"))
     assert decoded.exceptAll(forwarded.select(*decoded.columns)).count() == 0
     assert forwarded.select(*decoded.columns).exceptAll(decoded).count() == 0
     assert back.where(F.col("key").isNotNull()).count() == 0
+    assert sum(line.startswith("{") for line in capsys.readouterr().out.splitlines()) == forwarded.count()
 
 
 def test_registry_written(spark, small, scratch):
+    write_registry(spark, small, scratch)
     videos = write_registry(spark, small, scratch)
     assert videos.count() == videos.select("video_id").distinct().count() > 0
 
@@ -53,7 +78,7 @@ def test_merge_first_deliveries_equals_dedup(spark, small, scratch):
     table = f"{scratch}/table"
     merge_first_deliveries(spark, table, records.where(F.col("timestamp") < cut), "a")
     merge_first_deliveries(spark, table, records.where(F.col("timestamp") >= cut), "b")
-    merged = merge_first_deliveries(spark, table, records.where(F.col("timestamp") >= cut), "c")
+    merged = merge_first_deliveries(spark, table, records.where(F.col("timestamp") >= cut), "b")
     whole = topic_ops.dedup_by_id(records)
     assert merged.select(*whole.columns).exceptAll(whole).count() == 0
     assert whole.exceptAll(merged.select(*whole.columns)).count() == 0

@@ -1,11 +1,11 @@
 """Jobs with side effects: the collector run and the relay run.
 
-Both publish to the comment topic (Kafka, or a record folder offline).  The
-collector treats what it already published as part of its seen set, so a
-run that is repeated, or resumed after a failure, never publishes an id
-twice: a failed Spark write leaves no committed files behind, and the next
-run recomputes the same anti join.  Jobs never overwrite: each run writes
-folders named by its run id, and a folder that exists already stops the job.
+Both publish to the comment topic: to a Kafka broker, or to a record folder
+offline.  The collector first stores what it is about to publish, then
+publishes it, then marks it as seen.  A run that stopped in between is
+finished by the next one, so no id is lost; offline, none is repeated either,
+and against a broker only a run that stopped while sending repeats ids, which
+readers drop as redeliveries.  Each run writes folders named by its run id.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from voxpop.operators import relay, topic as topic_ops
 from voxpop.operators.registry import rejected_requests, video_registry
 from voxpop.plans.collector import read_pages
 from voxpop.sources import topic as topic_source
+from voxpop.sources.console import print_rows
 from voxpop.sources.tables import read_table
 
 
@@ -37,60 +38,71 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
 
 
-def published_ids(spark: SparkSession, records_folder: str) -> DataFrame:
-    """Ids already published to the record folder."""
-    if not _exists(spark, records_folder):
-        return spark.createDataFrame([], "comment_id string")
-    parsed = topic_ops.parse_records(topic_source.read_record_folder(spark, records_folder))
-    return parsed.where(F.col("id").isNotNull()).select(F.col("id").alias("comment_id")).distinct()
+def _complete(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, f"{path}/_SUCCESS")
 
 
-def run_collection(spark: SparkSession, root: str, outputs: CollectorOutputs, run_id: str) -> DataFrame:
+def _finish_run(spark: SparkSession, outputs: CollectorOutputs, run: str, bootstrap_servers: str | None, topic: str) -> None:
+    """Publish a stored run and mark its ids as seen, leaving out what was done before."""
+    fresh = spark.read.parquet(f"{outputs.folder('outbox')}/{run}")
+    if bootstrap_servers or not _complete(spark, f"{outputs.folder('records')}/{run}"):
+        encoded = fresh.select(F.lit(None).cast("binary").alias("key"), F.encode(relay.comment_json(), "UTF-8").alias("value"))
+        topic_source.publish(encoded, record_folder=f"{outputs.folder('records')}/{run}", bootstrap_servers=bootstrap_servers, topic=topic)
+    seen = fresh.select(F.col("id").alias("comment_id"), "video_id", F.current_timestamp().alias("seen_at"))
+    seen.write.mode("append").parquet(f"{outputs.folder('seen')}/{run}")
+
+
+def _unfinished_runs(spark: SparkSession, outputs: CollectorOutputs) -> list[str]:
+    """Stored runs whose ids are not all marked as seen."""
+    if not _exists(spark, outputs.folder("outbox")):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(outputs.folder("outbox"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    return [r for r in runs if _complete(spark, f"{outputs.folder('outbox')}/{r}") and not _complete(spark, f"{outputs.folder('seen')}/{r}")]
+
+
+def run_collection(spark: SparkSession, root: str, outputs: CollectorOutputs, run_id: str, *,
+                   bootstrap_servers: str | None = None, topic: str = topic_source.DEFAULT_TOPIC) -> DataFrame:
     """Publish new, clean comments from the stored pages; returns the per-page counts of this run.
 
-    Writes ``records`` (the topic folder), ``seen/run=<id>`` (ids published by
-    this run, with video and time), ``quarantine/run=<id>`` (rejected items
-    with the names of missing fields) and ``counts/run=<id>``.
+    Writes, under ``run=<id>``: ``outbox`` (the comments to publish), ``records``
+    (the topic offline), ``seen`` (ids published, with video and time),
+    ``quarantine`` (rejected items with the names of missing fields) and ``counts``.
+    Records have no key, so a busy video spreads over the topic's partitions.
     """
+    for run in _unfinished_runs(spark, outputs):
+        _finish_run(spark, outputs, run, bootstrap_servers, topic)
     pages = read_pages(spark, root)
-    records_folder = outputs.folder("records")
-    seen = read_table(spark, root, "seen_comments").select("comment_id").unionByName(
-        published_ids(spark, records_folder))
-    fresh = ops.collect_new_comments(pages, seen.select("comment_id", F.lit(None).alias("video_id"),
-                                                        F.lit(None).cast("timestamp").alias("seen_at")))
-    fresh = fresh.persist()
-    try:
-        # Keyed by video id, so one video's comments stay in one topic partition, in order.
-        encoded = fresh.select(F.encode(F.col("video_id"), "UTF-8").alias("key"),
-                               F.encode(relay.comment_json(), "UTF-8").alias("value"))
-        topic_source.publish(encoded, record_folder=records_folder)
-        (fresh.select(F.col("id").alias("comment_id"), "video_id", F.current_timestamp().alias("seen_at"))
-         .write.parquet(f"{outputs.folder('seen')}/run={run_id}"))
-        rejected = ops.required_field_split(pages).where(~F.col("accepted"))
-        rejected.write.parquet(f"{outputs.folder('quarantine')}/run={run_id}")
-        counts = ops.ingest_running_count(pages, seen.select("comment_id"))
-        counts.write.parquet(f"{outputs.folder('counts')}/run={run_id}")
-    finally:
-        fresh.unpersist()
-    return spark.read.parquet(f"{outputs.folder('counts')}/run={run_id}")
+    seen = read_table(spark, root, "seen_comments").select("comment_id")
+    if _exists(spark, outputs.folder("seen")):
+        seen = seen.unionByName(spark.read.schema("comment_id string").parquet(outputs.folder("seen")).select("comment_id"))
+    run = f"run={run_id}"
+    ops.ingest_running_count(pages, seen).write.parquet(f"{outputs.folder('counts')}/{run}")
+    ops.required_field_split(pages).where(~F.col("accepted")).write.parquet(f"{outputs.folder('quarantine')}/{run}")
+    ops.collect_new_comments(pages, seen).write.parquet(f"{outputs.folder('outbox')}/{run}")
+    _finish_run(spark, outputs, run, bootstrap_servers, topic)
+    return spark.read.parquet(f"{outputs.folder('counts')}/{run}")
 
 
 def write_registry(spark: SparkSession, root: str, registry_folder: str) -> DataFrame:
-    """Write the watch list the collector reads, and the requests that name no video."""
+    """Write the watch list the collector reads, and the requests that name no video, as a new version."""
     requests = read_table(spark, root, "watch_urls")
-    video_registry(requests).write.parquet(f"{registry_folder}/videos")
-    rejected_requests(requests).write.parquet(f"{registry_folder}/rejected")
-    return spark.read.parquet(f"{registry_folder}/videos")
+    latest = _latest_version(spark, f"{registry_folder}/videos")
+    version = f"version={0 if latest is None else latest + 1}"
+    rejected_requests(requests).write.mode("append").parquet(f"{registry_folder}/rejected/{version}")
+    video_registry(requests).write.parquet(f"{registry_folder}/videos/{version}")
+    return spark.read.parquet(f"{registry_folder}/videos/{version}")
 
 
-def run_relay(spark: SparkSession, root: str, records_folder: str, echo_rows: int = 0) -> DataFrame:
-    """Forward posted comments to the topic as keyless JSON; optionally echo them to the console."""
+def run_relay(spark: SparkSession, root: str, record_folder: str | None = None, *, bootstrap_servers: str | None = None,
+              topic: str = topic_source.DEFAULT_TOPIC, echo: bool = True) -> None:
+    """Forward posted comments to the topic as keyless JSON, echoing every event to the console."""
     forwarded = relay.relay_forwarding(read_table(spark, root, "relay_events"))
-    if echo_rows:
-        forwarded.show(echo_rows, truncate=False)
-    encoded = relay.comment_json_encode(forwarded)
-    topic_source.publish(relay.topic_records(encoded, topic_source.DEFAULT_TOPIC), record_folder=records_folder)
-    return topic_source.read_record_folder(spark, records_folder)
+    if echo:
+        print_rows(forwarded)
+    topic_source.publish(relay.topic_records(relay.comment_json_encode(forwarded), topic), record_folder=record_folder,
+                         bootstrap_servers=bootstrap_servers, topic=topic)
 
 
 def _latest_version(spark: SparkSession, folder: str) -> int | None:
@@ -124,13 +136,15 @@ def merge_first_deliveries(spark: SparkSession, table_folder: str, batch_records
                            batch_name: str) -> DataFrame:
     """Insert the ids of a batch of topic records that the stored table lacks; existing rows stay.
 
-    New rows land in ``part=<batch_name>``; re-applying a batch inserts nothing.
+    New rows land in ``part=<batch_name>``; re-applying a batch changes nothing.
     """
+    if _complete(spark, f"{table_folder}/part={batch_name}"):
+        return spark.read.parquet(table_folder).drop("part")
     fresh = topic_ops.first_deliveries(topic_ops.parse_records(batch_records))
     if _exists(spark, table_folder):
         existing = spark.read.parquet(table_folder)
         fresh = fresh.join(existing.select("id"), "id", "left_anti")
-    fresh.select(*fresh.columns).write.parquet(f"{table_folder}/part={batch_name}")
+    fresh.write.mode("append").parquet(f"{table_folder}/part={batch_name}")
     return spark.read.parquet(table_folder).drop("part")
 
 

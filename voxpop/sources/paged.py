@@ -3,9 +3,10 @@
 Each task takes a share of the watch list and, per video, asks a page
 fetcher for the newest 30 comment threads, then follows next-page tokens
 until the last page.  The fetcher is built once per task from a factory, so
-the live API client (or any other page source) plugs in unchanged; a page
-that fails is retried with back-off and, if it keeps failing, recorded with
-NULL items, as a stored error page would be.
+the live API client (or any other page source) plugs in unchanged.  Pages go
+out as they arrive, so a long crawl needs no more memory than a short one.  A
+page that fails is asked for again after a growing pause; one that keeps
+failing fails the task, so no page is ever left out unnoticed.
 """
 
 from __future__ import annotations
@@ -15,58 +16,64 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voxpop.schemas import THREAD_PAGE
 
 PAGE_SIZE = 30
+#: Bits of a page id that count a task's videos and a video's pages; the task's number stands before them.
+VIDEO_BITS, DEPTH_BITS = 21, 20
 
 # fetch(video_id, page_token) -> {"items": [...], "nextPageToken": str | None}
 PageFetcher = Callable[[str, "str | None"], dict]
 
 
-def read_comment_pages(videos: DataFrame, fetcher_factory: Callable[[], PageFetcher],
-                       max_pages: int | None = None, retries: int = 2, backoff_seconds: float = 1.0) -> DataFrame:
-    """Pages of every video in ``videos.video_id``, newest first, following page tokens.
+def fetch_patiently(fetch: PageFetcher, video_id: str, token: str | None, attempts: int, pause_seconds: float) -> dict:
+    """One page, asked for up to ``attempts`` times; the last failure is raised."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return fetch(video_id, token)
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(pause_seconds * 2 ** (attempt - 1))
+    raise ValueError("attempts must be 1 or more")
 
-    ``max_pages`` bounds one crawl per video (None follows the chain to its end).
-    Output rows have the stored thread-page schema; page_id combines a 42-bit
-    hash of the video id with the page's depth in the crawl.
+
+def read_comment_pages(videos: DataFrame, fetcher_factory: Callable[[], PageFetcher], *, attempts: int = 8,
+                       pause_seconds: float = 5.0) -> DataFrame:
+    """Pages of every video in ``videos.video_id``, newest first, following page tokens to the end.
+
+    Output rows have the stored thread-page schema.  A page id is made of the
+    task's number, the video's place in the task and the page's depth, so no two
+    pages share one, and a task that runs again gives its pages the same ids.  A
+    crawl ends at a page without a next token, or whose token was sent before.
     """
     names = [f.name for f in THREAD_PAGE.fields]
 
     def crawl(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fetch = fetcher_factory()
+        fetch, number = fetcher_factory(), TaskContext.get().partitionId() << VIDEO_BITS
         for batch in batches:
-            rows = []
-            for task_row, video_id in zip(batch["_row"].tolist(), batch["video_id"].tolist()):
-                token, depth = None, 0
-                while True:
-                    page = None
-                    for attempt in range(retries + 1):
-                        try:
-                            page = fetch(video_id, token)
-                            break
-                        except Exception:
-                            time.sleep(backoff_seconds * (attempt + 1))
-                    fetched = datetime.now(timezone.utc)
-                    items = None if page is None else (page.get("items") or [])
-                    nxt = None if page is None else page.get("nextPageToken")
-                    rows.append({"page_id": (int(task_row) << 20) + depth, "video_id": video_id,
-                                 "fetched_at": fetched, "page_token": token, "next_page_token": nxt,
-                                 "items": items})
-                    depth += 1
-                    if not nxt or (max_pages is not None and depth >= max_pages):
+            for video_id in batch["video_id"].tolist():
+                token, sent = None, set()
+                while token not in sent:
+                    sent.add(token)
+                    if len(sent) > 1 << DEPTH_BITS:
+                        raise OverflowError(f"video {video_id} has more pages than page ids allow")
+                    page = fetch_patiently(fetch, video_id, token, attempts, pause_seconds)
+                    yield pd.DataFrame([{
+                        "page_id": (number << DEPTH_BITS) + len(sent) - 1, "video_id": video_id,
+                        "fetched_at": datetime.now(timezone.utc), "page_token": token,
+                        "next_page_token": page.get("nextPageToken"), "items": page.get("items") or []}], columns=names)
+                    token = page.get("nextPageToken")
+                    if not token:
                         break
-                    token = nxt
-            yield pd.DataFrame(rows, columns=names)
-
-    # Page ids derive from the video id, so a task recomputed after an executor loss
-    # gives its pages the same ids.
-    targets = (videos.select("video_id").where(F.col("video_id").isNotNull()).distinct()
-               .withColumn("_row", F.xxhash64("video_id").bitwiseAND(F.lit((1 << 42) - 1))))
-    return targets.repartition("video_id").mapInPandas(crawl, THREAD_PAGE)
+                number += 1
+
+    tasks = int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    targets = videos.select("video_id").where("video_id is not null").distinct()
+    return targets.repartition(tasks, "video_id").sortWithinPartitions("video_id").mapInPandas(crawl, THREAD_PAGE)
 
 
 def live_page_fetcher(api_key: str) -> PageFetcher:
