@@ -11,7 +11,7 @@ them, but would move each text fifty times.  Two steps come before:
   50-byte string around it reaches, all those strings are repeats at once.
 
 The suffixes that stay open, at the edges of repeated passages, are keyed by
-their leading tokens (the first eight bytes, then a hash of the other 42).
+their leading tokens (the first four bytes, then a hash of all fifty).
 Splitters sampled from the texts deal them into ranges, each range is sorted by
 multikey sort, and neighbours with the same tokens are compared.  The splitters
 are whole keys, so equal suffixes never lie on two sides of a boundary, and a
@@ -148,8 +148,8 @@ class GroupSuffixes:
         return np.flatnonzero(np.cumsum(np.bincount(from_, minlength=size) - np.bincount(to + 1, minlength=size)[:size]) > 0)
 
     def leading_tokens(self, places):
-        """First eight bytes as a number, and a hash of the others, of each string."""
-        return self.lanes[places].byteswap(), self.hashed(places, [*range(8, self.window - 8, 8), self.window - 8])
+        """First four bytes as a number, and a hash of all bytes, of each string."""
+        return two_tokens(self.lanes, places, self.window)
 
     def judged(self, replies):
         """Strings known to be repeats, and strings that stay open, given what came back on the anchors."""
@@ -169,6 +169,26 @@ class GroupSuffixes:
         return self.strings_around(places[copied]), self.strings_around(places[compared[leader] & ~copied])
 
 
+def two_tokens(lanes, places, window: int):
+    """Leading token and hash of the strings at these places."""
+    import numpy as np
+
+    whole = lanes[places]
+    leading = (whole & np.uint64(0xFFFFFFFF)).astype("<u4").byteswap()
+    for step in [*range(8, window - 8, 8), window - 8]:
+        whole = tokens.mixed(whole, lanes[places + step])
+    return leading, whole
+
+
+def joined_tokens(leading, rest):
+    """Both tokens as twelve bytes that sort like them."""
+    import numpy as np
+
+    keys = np.empty(len(leading), ">u4,>u8")
+    keys["f0"], keys["f1"] = leading, rest
+    return keys
+
+
 def anchor_keys(anchor, around):
     """28 bits of the anchor's hash, then 36 of its surroundings'."""
     import numpy as np
@@ -180,8 +200,7 @@ def range_of(splitters, leading, rest):
     """The range between splitters that each two-token key falls into."""
     import numpy as np
 
-    keys = np.stack([leading, rest], 1).astype(">u8").view("S16").ravel()
-    return np.searchsorted(splitters, keys, side="right")
+    return np.searchsorted(splitters, joined_tokens(leading, rest).view("S12"), side="right")
 
 
 def sampled_splitters(docs: DataFrame, text_col: str, ranges: int, window: int):
@@ -196,12 +215,8 @@ def sampled_splitters(docs: DataFrame, text_col: str, ranges: int, window: int):
     joined = np.frombuffer(b"".join(bytes(r.string) for r in rows), np.uint8)
     places = np.arange(0, len(joined), window)
     if not len(places):
-        return np.zeros(0, "S16")
-    lanes = tokens.lanes(joined)
-    rest = lanes[places + 8]
-    for step in [*range(16, window - 8, 8), window - 8]:
-        rest = tokens.mixed(rest, lanes[places + step])
-    keys = np.unique(np.stack([lanes[places].byteswap(), rest], 1).astype(">u8").view("S16").ravel())
+        return np.zeros(0, "S12")
+    keys = np.unique(joined_tokens(*two_tokens(tokens.lanes(joined), places, window)).view("S12"))
     return keys[np.unique(np.linspace(0, len(keys), ranges + 1).astype(int)[1:-1].clip(0, len(keys) - 1))]
 
 
@@ -240,17 +255,17 @@ def remove_earlier_text(docs: DataFrame, *, window_bytes: int = WINDOW_BYTES, id
 
     def opened(table, replies):
         if not table.num_rows:
-            return exchange.packets(0, groups, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.uint64))
+            return exchange.packets(0, groups, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, ">u4,>u8"))
         group = GroupSuffixes(table, window_bytes)
         _, places = group.judged(exchange.answered(replies))
         leading, rest = group.leading_tokens(places)
         order, number = multikey_order([leading, rest])
         first = np.sort(order[np.flatnonzero(np.diff(number, prepend=-1))])
         to = range_of(splitters, leading[first], rest[first])
-        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, np.stack([leading[first], rest[first]], 1))
+        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, joined_tokens(leading[first], rest[first]))
 
     def suffixes_compared(table):
-        keys, origins, places = exchange.opened(table.sort_by("origin"), "<u8,<u8")
+        keys, origins, places = exchange.opened(table.sort_by("origin"), ">u4,>u8")
         order, number = multikey_order([keys["f0"], keys["f1"]])
         later = order[np.diff(number, prepend=-1) == 0]  # the first of equal neighbours is in the earliest document
         return exchange.answers(origins[later], places[later] << 2 | REPEAT)
@@ -288,7 +303,7 @@ def remove_earlier_text(docs: DataFrame, *, window_bytes: int = WINDOW_BYTES, id
                          "n_removed": before[b] - before[a], "n_spans": spans[b] - spans[a]})
 
     by_group = grouped.groupBy("bucket")
-    told = by_group.applyInArrow(anchored, exchange.PACKET).groupBy("bucket").applyInArrow(anchors_compared, exchange.ANSWER).checkpoint()
+    told = by_group.applyInArrow(anchored, exchange.PACKET).groupBy("bucket").applyInArrow(anchors_compared, exchange.ANSWER)
     repeated = (by_group.cogroup(told.groupBy("bucket")).applyInArrow(opened, exchange.PACKET)
                 .groupBy("bucket").applyInArrow(suffixes_compared, exchange.ANSWER))
     schema = StructType([StructField("row", grouped.schema["row"].dataType),
