@@ -1,9 +1,11 @@
 """Training shards hold every document's tokens once, at the places that the permutation gives."""
 
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from voxpop.llm import training_order
 
@@ -23,13 +25,15 @@ def test_round_trip(spark, scratch, monkeypatch):
     docs = scratch + "/docs"
     spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, place string").repartition(3).write.parquet(docs)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    size = training_order.write_training_order(spark.read.parquet(docs), ranks, scratch + "/out", sequence_tokens=16, shard_sequences=50)
-    rows = training_order.read_training_order(spark, scratch + "/out", sequence_tokens=16, shard_sequences=50).collect()
-    assert sorted(r.place for r in rows) == list(range(size))
-    assert all(r.shard == r.place // 50 and len(r.tokens) == 32 for r in rows)
-
-    by_place = {r.place: r for r in rows}
-    ordered = [by_place[p] for p in training_order.permuted(np.arange(size), size, key=1)]
+    training_order.write_training_order(spark.read.parquet(docs), ranks, scratch + "/out", sequence_tokens=16, shard_slots=50)
+    rows = training_order.read_training_order(spark, scratch + "/out", sequence_tokens=16).collect()
+    assert all(r.shard == r.slot // 50 and len(r.tokens) == 32 for r in rows)
+    by_slot = {r.slot: r for r in rows}
+    assert len(by_slot) == len(rows)
+    parts = spark.read.parquet(docs).groupBy(F.spark_partition_id().alias("p")).agg(
+        F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")).orderBy("p").collect()
+    size = sum(-(-r.n // 16) for r in parts)
+    ordered = [by_slot[s] for s in training_order.permuted(np.arange(size), size, key=1) if s in by_slot]
     stream = np.frombuffer(b"".join(r.tokens for r in ordered), "<u2")
     with open(ranks, "rb") as source:
         encoder = training_order.PieceEncoder(source.read())
@@ -45,3 +49,14 @@ def test_round_trip(spark, scratch, monkeypatch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
     assert training_order.documents_in_training_order(spark, scratch).collect() == []
+
+
+def test_pieces_are_encoded_like_whole_texts():
+    rng = random.Random(3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as source:
+        encoder = training_order.PieceEncoder(source.read())
+    letters = [*"abcXYZ 012 \n\t\r'_-.!éßĀɏ½²ªº\x1c\x85\xa0", "'s", "'ll", "'re", "中", "😀", "Ⅷ", "  "]
+    for _ in range(4000):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 25)))
+        ids = np.frombuffer(encoder.encode(text), "<u2").tolist()
+        assert ids == [*encoder.encoding.encode_ordinary(text), encoder.separator], repr(text)

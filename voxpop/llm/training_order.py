@@ -2,21 +2,24 @@
 
 Documents are encoded, joined end to end with a separator token and cut into
 sequences of one length.  A keyed Feistel network permutes the sequence numbers
-0..N-1: it is a bijection on the next power of four, and a number that lands
-beyond N walks on through the network until it lands inside.  So each sequence
-finds its place in the training order by itself, without sorting random keys.
-Places are dealt into shards by range.
-
-A record is the id of the document that its first token belongs to (8 bytes),
-the token ids (2 bytes each) and a line feed, so record ``i`` of a shard starts
-at ``i`` times ``record_bytes()``: a reader can go through shards in order, stop
-anywhere and resume by place.
+below a bound: it is a bijection on the next power of four, and a number that
+lands beyond the bound walks on through the network until it lands inside.  So
+each sequence finds its slot in the training order by itself, in the one pass
+that encodes it.  The bound comes from the texts' sizes, as no text has more
+tokens than bytes; slots that no sequence takes are simply left out.
+
+Slots are dealt into shards by range.  A record is the slot, the id of the
+document that its first token belongs to (8 bytes each), the token ids (2 bytes
+each) and a line feed, so record ``i`` of a shard starts at ``i`` times
+``record_bytes()``: a reader can go through shards in order, stop anywhere and
+resume by slot.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +28,8 @@ from pyspark.sql import functions as F
 from voxpop.session import new_work_dir
 
 SEQUENCE_TOKENS = 1024
-#: Sequences in a shard: about 8 MB.
-SHARD_SEQUENCES = 4096
+#: Slots in a shard; at two to three bytes a token, about 4,000 are taken: 8 MB.
+SHARD_SLOTS = 10_000
 #: Distinct text pieces whose tokens a task remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
 #: Tokens handed on at once.
@@ -35,10 +38,14 @@ BATCH_TOKENS = 2_000_000
 #: How the vocabulary's texts are split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same pieces in the standard library's terms, for texts without the characters that these treat otherwise.
+USUAL_PIECES = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+UNUSUAL = re.compile("[^\x00-\x1b\x20-\u024f]|[\xb2\xb3\xb9\xbc-\xbe]")
+
 
 def record_bytes(sequence_tokens: int = SEQUENCE_TOKENS) -> int:
     """Size of a record in a shard."""
-    return 8 + 2 * sequence_tokens + 1
+    return 16 + 2 * sequence_tokens + 1
 
 
 def permuted(numbers, size: int, key: int):
@@ -64,73 +71,60 @@ def permuted(numbers, size: int, key: int):
     return places.astype(np.int64)
 
 
-class PieceEncoder:
-    """Byte-level encoder that remembers the tokens of frequent pieces."""
+class PieceEncoder(dict):
+    """Byte-level encoder that remembers the tokens of frequent pieces: its items map a piece to its ids."""
 
     def __init__(self, ranks_file: bytes):
-        import regex
         import tiktoken
 
+        super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
         self.separator = len(ranks)
         self.encoding = tiktoken.Encoding("stored", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, bytes] = {}
-
-    def piece(self, text: str) -> bytes:
-        if len(self.known) >= REMEMBERED_PIECES:
-            self.known.clear()
-        tokens = self.encoding.encode_ordinary(text)
-        self.known[text] = found = b"".join([t.to_bytes(2, "little") for t in tokens])
+
+    def ids(self, text: str) -> bytes:
+        return b"".join([t.to_bytes(2, "little") for t in self.encoding.encode_ordinary(text)])
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        found = self[piece] = self.ids(piece)
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text and the separator, two little-endian bytes each."""
-        known, piece = self.known, self.piece
-        parts = [known.get(p) or piece(p) for p in self.pieces.findall(text)]
-        parts.append(self.separator.to_bytes(2, "little"))
-        return b"".join(parts)
+        found = self.ids(text) if UNUSUAL.search(text) else b"".join(map(self.__getitem__, USUAL_PIECES.findall(text)))
+        return found + self.separator.to_bytes(2, "little")
 
 
 def write_training_order(docs: DataFrame, ranks_file: str, folder: str, *, key: int = 1, id_col: str = "doc_id",
                          text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
-                         shard_sequences: int = SHARD_SEQUENCES) -> int:
-    """Write all documents' tokens under ``folder`` and return the number of sequences.
-
-    Each ``shard=<n>`` folder gets one file with the records of places
-    ``n * shard_sequences`` on.  A null or empty text is a lone separator; the
-    last sequence of each input partition is filled up with separators; a null
-    id is written as -1.  Like ``RDD.zipWithIndex``, this reads the documents
-    twice, first to count, and needs them to come in the same order: pass a
+                         shard_slots: int = SHARD_SLOTS) -> None:
+    """Write all documents' tokens under ``folder``.
+
+    Each ``shard=<n>`` folder gets one file with the sequences of slots
+    ``n * shard_slots`` on, in order.  A null or empty text is a lone separator;
+    the last sequence of each input partition is filled up with separators; a
+    null id is written as -1.  Like ``RDD.zipWithIndex``, this reads the documents
+    twice, first for their sizes, and needs them in the same partitions: pass a
     table that is read from storage or has been checkpointed.
     """
     with open(ranks_file, "rb") as source:
         ranks = source.read()
     texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-1)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        encoder, total = None, 0
-        for batch in batches:
-            encoder = encoder or PieceEncoder(ranks)
-            total += sum(len(encoder.encode(text.as_py())) // 2 for text in batch.column("text"))
-        if total:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                                              "sequences": pa.array([-(-total // sequence_tokens)], pa.int64())})
-
-    counts = sorted(tuple(r) for r in texts.mapInArrow(count, "part int, sequences bigint").collect())
-    before, size = {}, 0
-    for part, sequences in counts:
-        before[part], size = size, size + sequences
+    sizes = texts.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.octet_length("text") + 1).alias("tokens")).collect()
+    ranges, size = {}, 0  # the sequence numbers that each partition may use
+    for part, tokens in sorted(tuple(r) for r in sizes):
+        ranges[part] = size, size - (-tokens // sequence_tokens)
+        size = ranges[part][1]
 
     def sequences(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, number = None, before.get(TaskContext.get().partitionId(), 0)
+        encoder, (number, bound) = None, ranges.get(TaskContext.get().partitionId(), (0, 0))
         width = 2 * sequence_tokens
         held, owners, held_bytes = [], [], 0  # encoded texts not yet written, with their documents
 
@@ -142,9 +136,12 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, *, key:
             full = len(data) // width
             ends = np.cumsum([len(h) for h in held])
             owner = np.searchsorted(ends, np.arange(full) * width, side="right")
-            places = permuted(np.arange(number, number + full), size, key)
+            if number + full > bound:
+                raise ValueError("the documents came in other partitions than before; checkpoint them first")
+            slots = permuted(np.arange(number, number + full), size, key)
             ids = np.array(owners, np.int64)
-            records = [int(ids[o]).to_bytes(8, "little", signed=True) + data[i * width:(i + 1) * width] for i, o in enumerate(owner)]
+            heads = np.stack([slots, ids[owner]], 1).astype("<i8").tobytes()
+            records = [heads[16 * i:16 * i + 16] + data[i * width:(i + 1) * width] for i in range(full)]
             number += full
             rest = data[full * width:]
             if rest:
@@ -154,7 +151,7 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, *, key:
             else:
                 held, owners = [], []
             held_bytes = len(rest)
-            return pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64()), "record": pa.array(records, pa.binary())})
+            return pa.RecordBatch.from_pydict({"slot": pa.array(slots, pa.int64()), "record": pa.array(records, pa.binary())})
 
         for batch in batches:
             encoder = encoder or PieceEncoder(ranks)
@@ -167,42 +164,38 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, *, key:
         if held:
             yield cut(True)
 
-    placed = texts.mapInArrow(sequences, "place bigint, record binary")
-    shard = F.floor(F.col("place") / shard_sequences).alias("shard")
+    placed = texts.mapInArrow(sequences, "slot bigint, record binary")
+    shard = F.floor(F.col("slot") / shard_slots).alias("shard")
     # the text writer puts out a string's bytes as they are, followed by its line feed
-    (placed.select(shard, "place", F.col("record").cast("string").alias("record"))
-     .repartition("shard").sortWithinPartitions("shard", "place").drop("place")
+    (placed.select(shard, "slot", F.col("record").cast("string").alias("record"))
+     .repartition("shard").sortWithinPartitions("shard", "slot").drop("slot")
      .write.partitionBy("shard").text(folder))
-    return size
 
 
-def read_training_order(spark: SparkSession, folder: str, *, sequence_tokens: int = SEQUENCE_TOKENS,
-                        shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """The written sequences: (place, shard, doc_id, tokens), tokens as little-endian 16-bit ids."""
-    files = spark.read.format("binaryFile").load(folder).select("shard", "content")
+def read_training_order(spark: SparkSession, folder: str, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The written sequences: (slot, shard, doc_id, tokens), tokens as little-endian 16-bit ids."""
+    files = spark.read.format("binaryFile").load(f"{folder}/shard=*").select("content", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("bigint").alias("shard"))
 
     def records(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        layout = np.dtype([("doc_id", "<i8"), ("tokens", f"V{2 * sequence_tokens}"), ("end", "u1")])
+        layout = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("tokens", f"V{2 * sequence_tokens}"), ("end", "u1")])
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
                 rows = np.frombuffer(content.as_buffer(), layout)
                 yield pa.RecordBatch.from_pydict({
-                    "place": pa.array(shard * shard_sequences + np.arange(len(rows)), pa.int64()),
-                    "shard": pa.array(np.full(len(rows), shard), pa.int64()),
-                    "doc_id": pa.array(rows["doc_id"], pa.int64()),
-                    "tokens": pa.array([t.tobytes() for t in rows["tokens"]], pa.binary())})
+                    "slot": pa.array(rows["slot"], pa.int64()), "shard": pa.array(np.full(len(rows), shard), pa.int64()),
+                    "doc_id": pa.array(rows["doc_id"], pa.int64()), "tokens": pa.array([t.tobytes() for t in rows["tokens"]], pa.binary())})
 
-    return files.mapInArrow(records, "place bigint, shard bigint, doc_id bigint, tokens binary")
+    return files.mapInArrow(records, "slot bigint, shard bigint, doc_id bigint, tokens binary")
 
 
 def documents_in_training_order(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every stored document's tokens in training order and list the sequences as read back."""
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    folder = new_work_dir(spark, "training-order")
-    size = write_training_order(spark.read.parquet(f"{root}/documents.parquet"), ranks_file, folder)
-    if not size:
-        return spark.createDataFrame([], "place bigint, shard bigint, doc_id bigint, tokens_sha256 string")
-    return read_training_order(spark, folder).select("place", "shard", "doc_id", F.sha2("tokens", 256).alias("tokens_sha256"))
+    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), new_work_dir(spark, "training-order")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "slot bigint, shard bigint, doc_id bigint, tokens_sha256 string")
+    write_training_order(docs, ranks_file, folder)
+    return read_training_order(spark, folder).select("slot", "shard", "doc_id", F.sha2("tokens", 256).alias("tokens_sha256"))
