@@ -1,96 +1,80 @@
 """Text classifiers learned from human ratings with Spark ML.
 
-Features come from the comment text only: the lexicon evidence the scorer
-already computes (signed and absolute sentiment-weight sums, hit counts, the
-document score and magnitude, the 28 emotion shares) and the token count.  A
-model is trained on the rated comments outside the holdout and then labels
-every scoreable comment.  Training and scoring are distributed Spark ML
-stages; nothing is gathered on the driver.
+Features come from the comment text only: the lexicon evidence that the scorer
+computes.  A multinomial logistic regression is trained on the rated comments
+outside the holdout and then labels every scoreable comment.  Where several
+penalties are given, cross-validation on the training comments alone chooses
+one; the strongest leaves only the labels' frequencies, so a model that text
+does not improve falls back to the most frequent label.
+
+Training rows are dealt and sorted by a hash of their id, so the same comments
+stored in another order give the same model.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxpop.functions.lexicon import Lexicons
-from voxpop.functions.text import is_scoreable, tokenize
-from voxpop.operators import scoring
+from voxpop.functions.text import is_scoreable
 from voxpop.operators.ratings import holdout
 from voxpop.schemas import EMOTIONS
+from voxpop.session import checkpoint_root
 
-TEXT_FEATURES = ("sentiment_total", "sentiment_absolute", "sentiment_hits", "token_count",
-                 "sentiment_score", "sentiment_magnitude", *EMOTIONS)
+SENTIMENT_FEATURES = ("sentiment_total", "sentiment_score")
+EMOTION_FEATURES = tuple(EMOTIONS)
+#: Ratings follow a comment's emotions well, its sentiment only loosely; the larger penalty leaves only the intercepts.
+EMOTION_PENALTIES, SENTIMENT_PENALTIES = (0.05,), (0.05, 1e6)
+FOLDS = 2
 
 
-def text_features(comments: DataFrame, lex: Lexicons) -> DataFrame:
-    """Comment-table rows with the numeric text features (0 where the text is unscoreable).
+def text_features(comments: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Scoreable comments with their features as one vector; missing evidence counts as 0."""
+    known = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+    rows = comments.where(is_scoreable(F.col("text"))).select("id", *known)
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows).select("id", "features")
+
+
+def rated(featured: DataFrame, consensus: DataFrame, label: str, labels: list[str]) -> DataFrame:
+    """Featured comments that have a consensus label, as its number; materialised in the shared folder."""
+    checkpoint_root(featured.sparkSession)
+    number = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label)) - 1
+    known = consensus.select(F.col("comment_id").alias("id"), number.cast("double").alias("label")).where("label >= 0")
+    return featured.join(known, "id").repartition("id").sortWithinPartitions("id").checkpoint()
+
+
+def _fit(rows: DataFrame, penalty: float):
+    return LogisticRegression(maxIter=20, regParam=penalty, family="multinomial").fit(rows)
 
-    Rows of the stored enriched table already carry the sentiment evidence;
-    other comment rows are scored for it here.
-    """
-    if {"sentiment_total", "sentiment_absolute", "sentiment_hits"} <= set(comments.columns):
-        with_sums = comments.select(
-            "*", F.coalesce(F.size(tokenize(F.col("text"))), F.lit(0)).cast("double").alias("token_count"))
-        for c in ("sentiment_total", "sentiment_absolute", "sentiment_hits"):
-            with_sums = with_sums.withColumn(c, F.col(c).cast("double"))
-        return with_sums.fillna(0.0, subset=list(TEXT_FEATURES))
-    annotated = scoring.annotate(comments, lex)
-    with_sums = scoring.sentiment_sums(annotated, "_sums").select(
-        *comments.columns,
-        F.col("_sums.total").cast("double").alias("sentiment_total"),
-        F.col("_sums.absolute").cast("double").alias("sentiment_absolute"),
-        F.col("_sums.hits").cast("double").alias("sentiment_hits"),
-        F.coalesce(F.size(tokenize(F.col("text"))), F.lit(0)).cast("double").alias("token_count"))
-    return with_sums.fillna(0.0, subset=list(TEXT_FEATURES))
-
-
-def _labelled(featured: DataFrame, consensus: DataFrame, label: str, labels: list[str]) -> DataFrame:
-    rated = consensus.where(F.col(label).isNotNull()).select(F.col("comment_id").alias("id"),
-                                                             F.col(label).alias("_label"))
-    index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("_label")) - 1
-    return featured.join(rated, "id").withColumn("label", index.cast("double")).where(F.col("label") >= 0)
-
-
-# Sentiment ratings follow the signed lexicon evidence only loosely, so a
-# strongly regularised linear model on two features generalises best; emotion
-# ratings follow the emotion shares and suit a small forest.
-SENTIMENT_MODEL = (("sentiment_total", "sentiment_score"), "linear")
-EMOTION_MODEL = (TEXT_FEATURES, "forest")
-
-
-def _pipeline(features, kind: str) -> Pipeline:
-    assemble = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    if kind == "linear":
-        model = LogisticRegression(maxIter=100, regParam=0.05, family="multinomial")
-    else:
-        model = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=11)
-    return Pipeline(stages=[assemble, model])
-
-
-def train_and_label(comments: DataFrame, consensus: DataFrame, lex: Lexicons, label: str,
-                    labels: list[str], output: str, model=EMOTION_MODEL):
-    """(predictions, metrics): a label for every scoreable comment, and holdout quality.
-
-    ``comments`` is the comment table; ``consensus`` the rating consensus.
-    Only rated comments outside the holdout are used for training.
-    """
-    featured = text_features(comments, lex)
-    data = _labelled(featured, consensus, label, labels)
-    model = _pipeline(*model).fit(data.where(~holdout(F.col("id"))))
 
+def accuracy(predicted: DataFrame) -> float:
+    """Share of rows whose prediction is their label."""
+    return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+
+
+def chosen_penalty(training: DataFrame, penalties: tuple[float, ...]) -> float:
+    """The penalty with the best cross-validated accuracy; of equals, the strongest."""
+    if len(penalties) == 1:
+        return penalties[0]
+    fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))
+    scores = {p: sum(accuracy(_fit(training.where(fold != k), p).transform(training.where(fold == k))) for k in range(FOLDS))
+              for p in penalties}
+    return max(penalties, key=lambda p: (round(scores[p], 9), p))
+
+
+def train_and_label(comments: DataFrame, consensus: DataFrame, label: str, labels: list[str], output: str,
+                    features: tuple[str, ...], penalties: tuple[float, ...]):
+    """(predictions, held): a label for every scoreable comment, and the rated holdout with its predictions.
+
+    ``comments`` are scored comments, ``consensus`` the rating consensus.  Needs
+    ratings of two labels or more outside the holdout.
+    """
+    featured = text_features(comments, features)
+    data = rated(featured, consensus, label, labels)
+    training = data.where(~holdout(F.col("id")))
+    model = _fit(training, chosen_penalty(training, penalties))
     names = F.array(*[F.lit(x) for x in labels])
-    scoreable = featured.where(is_scoreable(F.col("text")))
-    predicted = model.transform(scoreable).select(
-        "id", F.element_at(names, F.col("prediction").cast("int") + 1).alias(output))
-
-    held = model.transform(data.where(holdout(F.col("id"))))
-    per_label = held.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    metrics = held.agg(
-        F.count(F.lit(1)).alias("holdout_comments"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy"),
-    ).crossJoin(per_label.agg((F.max("n") / F.sum("n")).alias("majority_baseline")))
-    return predicted, metrics
+    predicted = model.transform(featured).select("id", F.element_at(names, F.col("prediction").cast("int") + 1).alias(output))
+    return predicted, model.transform(data.where(holdout(F.col("id"))))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import classify, ratings
-from voxpop.plans.enrichment import lexicons
 from voxpop.plans.tables import scored_comments
 from voxpop.schemas import EMOTIONS, SENTIMENT_LABELS
 from voxpop.sources.tables import read_table
@@ -25,28 +24,26 @@ def emotion_scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
                              "emotion", "most_relevant_emotion", "rated_emotion", "scored_emotion")
 
 
-def _classifier(spark: SparkSession, root: str, label: str, labels, output, model):
-    return classify.train_and_label(scored_comments(spark, root, emotions=True), rating_consensus(spark, root),
-                                    lexicons(spark, root), label, list(labels), output, model)
-
-
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
-    predicted, _ = sentiment_classifier_with_metrics(spark, root)
-    return predicted
+    """A sentiment label for every scoreable comment, learned from ratings."""
+    return sentiment_model(spark, root)[0]
 
 
-def sentiment_classifier_with_metrics(spark: SparkSession, root: str):
-    return _classifier(spark, root, "sentiment", SENTIMENT_LABELS, "predicted_label",
-                       classify.SENTIMENT_MODEL)
+def sentiment_model(spark: SparkSession, root: str):
+    """The sentiment predictions, and the rated holdout with its predictions."""
+    return classify.train_and_label(scored_comments(spark, root), rating_consensus(spark, root), "sentiment",
+                                    list(SENTIMENT_LABELS), "predicted_label", classify.SENTIMENT_FEATURES, classify.SENTIMENT_PENALTIES)
 
 
 def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
-    predicted, _ = emotion_classifier_with_metrics(spark, root)
-    return predicted
+    """One of 28 emotions for every scoreable comment, learned from ratings."""
+    return emotion_model(spark, root)[0]
 
 
-def emotion_classifier_with_metrics(spark: SparkSession, root: str):
-    return _classifier(spark, root, "emotion", EMOTIONS, "predicted_emotion", classify.EMOTION_MODEL)
+def emotion_model(spark: SparkSession, root: str):
+    """The emotion predictions, and the rated holdout with its predictions."""
+    return classify.train_and_label(scored_comments(spark, root, emotions=True), rating_consensus(spark, root), "emotion",
+                                    list(EMOTIONS), "predicted_emotion", classify.EMOTION_FEATURES, classify.EMOTION_PENALTIES)
 
 
 # Expected-result SQL (DuckDB) for the same result, used by the tests.
