@@ -204,14 +204,18 @@ def range_of(splitters, leading, rest):
 
 
 def sampled_splitters(docs: DataFrame, text_col: str, ranges: int, window: int):
-    """Keys that cut the texts' suffixes into ranges of about equal size, from a sample of bounded size."""
+    """Keys that cut the texts' suffixes into ranges of about equal size, from one suffix of some documents.
+
+    Documents are chosen by their hash, about ``SAMPLED_SUFFIXES`` of them however many there are.
+    """
     import numpy as np
 
     data = F.col(text_col).cast("binary")
     chance = F.xxhash64(data)
     at = F.pmod(chance, F.octet_length(data) - window + 1).cast("int") + 1
-    rows = (docs.where(F.octet_length(data) >= window).select(chance.alias("chance"), F.substring(data, at, F.lit(window)).alias("string"))
-            .orderBy("chance").limit(SAMPLED_SUFFIXES).collect())
+    one_in = max(1, docs.count() // SAMPLED_SUFFIXES)
+    rows = (docs.where((F.octet_length(data) >= window) & (F.pmod(F.xxhash64(data, F.lit("sample")), F.lit(one_in)) == 0))
+            .select(F.substring(data, at, F.lit(window)).alias("string")).collect())
     joined = np.frombuffer(b"".join(bytes(r.string) for r in rows), np.uint8)
     places = np.arange(0, len(joined), window)
     if not len(places):
