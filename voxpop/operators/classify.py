@@ -2,10 +2,11 @@
 
 Features come from the comment text only: the lexicon evidence that the scorer
 computes.  A multinomial logistic regression is trained on the rated comments
-outside the holdout and then labels every scoreable comment.  Where several
-penalties are given, cross-validation on the training comments alone chooses
-one; the strongest leaves only the labels' frequencies, so a model that text
-does not improve falls back to the most frequent label.
+outside the holdout and then labels every scoreable comment.  Training starts
+from the labels' frequencies.  Where several numbers of rounds are given,
+cross-validation on the training comments alone chooses one; no rounds leave
+the frequencies, so a model that text does not improve falls back to the most
+frequent label.
 
 Training rows are dealt and sorted by a hash of their id, so the same comments
 stored in another order give the same model.
@@ -25,8 +26,9 @@ from voxpop.session import checkpoint_root
 
 SENTIMENT_FEATURES = ("sentiment_total", "sentiment_score")
 EMOTION_FEATURES = tuple(EMOTIONS)
-#: Ratings follow a comment's emotions well, its sentiment only loosely; the larger penalty leaves only the intercepts.
-EMOTION_PENALTIES, SENTIMENT_PENALTIES = (0.05,), (0.05, 1e6)
+#: Training rounds to choose from: ratings follow a comment's emotions well, its sentiment only loosely.
+EMOTION_ROUNDS, SENTIMENT_ROUNDS = (20,), (0, 20)
+PENALTY = 0.05
 FOLDS = 2
 
 
@@ -45,8 +47,8 @@ def rated(featured: DataFrame, consensus: DataFrame, label: str, labels: list[st
     return featured.join(known, "id").repartition("id").sortWithinPartitions("id").checkpoint()
 
 
-def _fit(rows: DataFrame, penalty: float):
-    return LogisticRegression(maxIter=20, regParam=penalty, family="multinomial").fit(rows)
+def _fit(rows: DataFrame, rounds: int):
+    return LogisticRegression(maxIter=rounds, regParam=PENALTY, family="multinomial").fit(rows)
 
 
 def accuracy(predicted: DataFrame) -> float:
@@ -54,18 +56,18 @@ def accuracy(predicted: DataFrame) -> float:
     return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
 
 
-def chosen_penalty(training: DataFrame, penalties: tuple[float, ...]) -> float:
-    """The penalty with the best cross-validated accuracy; of equals, the strongest."""
-    if len(penalties) == 1:
-        return penalties[0]
+def chosen_rounds(training: DataFrame, choices: tuple[int, ...]) -> int:
+    """The number of rounds with the best cross-validated accuracy; of equals, the smallest."""
+    if len(choices) == 1:
+        return choices[0]
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))
-    scores = {p: sum(accuracy(_fit(training.where(fold != k), p).transform(training.where(fold == k))) for k in range(FOLDS))
-              for p in penalties}
-    return max(penalties, key=lambda p: (round(scores[p], 9), p))
+    scores = {n: sum(accuracy(_fit(training.where(fold != k), n).transform(training.where(fold == k))) for k in range(FOLDS))
+              for n in choices}
+    return max(choices, key=lambda n: (round(scores[n], 9), -n))
 
 
 def train_and_label(comments: DataFrame, consensus: DataFrame, label: str, labels: list[str], output: str,
-                    features: tuple[str, ...], penalties: tuple[float, ...]):
+                    features: tuple[str, ...], rounds: tuple[int, ...]):
     """(predictions, held): a label for every scoreable comment, and the rated holdout with its predictions.
 
     ``comments`` are scored comments, ``consensus`` the rating consensus.  Needs
@@ -74,7 +76,7 @@ def train_and_label(comments: DataFrame, consensus: DataFrame, label: str, label
     featured = text_features(comments, features)
     data = rated(featured, consensus, label, labels)
     training = data.where(~holdout(F.col("id")))
-    model = _fit(training, chosen_penalty(training, penalties))
+    model = _fit(training, chosen_rounds(training, rounds))
     names = F.array(*[F.lit(x) for x in labels])
     predicted = model.transform(featured).select("id", F.element_at(names, F.col("prediction").cast("int") + 1).alias(output))
     return predicted, model.transform(data.where(holdout(F.col("id"))))

@@ -32,7 +32,7 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_model(spark: SparkSession, root: str):
     """The sentiment predictions, and the rated holdout with its predictions."""
     return classify.train_and_label(scored_comments(spark, root), rating_consensus(spark, root), "sentiment",
-                                    list(SENTIMENT_LABELS), "predicted_label", classify.SENTIMENT_FEATURES, classify.SENTIMENT_PENALTIES)
+                                    list(SENTIMENT_LABELS), "predicted_label", classify.SENTIMENT_FEATURES, classify.SENTIMENT_ROUNDS)
 
 
 def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
 def emotion_model(spark: SparkSession, root: str):
     """The emotion predictions, and the rated holdout with its predictions."""
     return classify.train_and_label(scored_comments(spark, root, emotions=True), rating_consensus(spark, root), "emotion",
-                                    list(EMOTIONS), "predicted_emotion", classify.EMOTION_FEATURES, classify.EMOTION_PENALTIES)
+                                    list(EMOTIONS), "predicted_emotion", classify.EMOTION_FEATURES, classify.EMOTION_ROUNDS)
 
 
 # Expected-result SQL (DuckDB) for the same result, used by the tests.
