@@ -26,9 +26,11 @@ def _lexicon_files_key(spark: SparkSession, root: str) -> tuple:
     for name in ("sentiment_terms", "entity_terms", "emotion_terms"):
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
             key.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(key)
+    return tuple(sorted(key))
 
 
 def lexicons(spark: SparkSession, root: str, sentiment: bool = True, entities: bool = True,

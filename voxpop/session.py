@@ -41,14 +41,16 @@ def build_session(master: str | None = None, app_name: str = "voxpop", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a new
-    local folder is made and registered, which is only right for local mode.
+    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, local
+    mode gets a new local folder; a cluster must name one that all can reach.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         root = configured
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     else:
         root = tempfile.mkdtemp(prefix="voxpop-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
