@@ -26,12 +26,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each near-duplicate group, keep the document with the smallest id.
+    """Of each near-duplicate group, keep one row: one with the smallest id, or any if none has an id.
 
-    Rows without an id are kept; rows that share an id stay or go together.
+    Ids may be missing or repeated, so every row is first stored under a key of its own.
     """
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    path = new_work_dir(spark, "keyed-rows")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows.select("key", "row.text"), id_col="key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = groups.join(rows.select("key", "row.doc_id"), "key").groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    copies = groups.select("key").join(kept, "key", "left_anti")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The pipeline on a small corpus with planted junk, copies, shared passages and benchmark text."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -42,3 +43,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch):
     assert set(kept["encoding"]) == set(kept["benchmark"])
     assert all(r.n_tokens * 4 == len(r.token_ids) > 0 for r in kept["encoding"].values())
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(kept["encoding"])
+
+
+def test_one_row_of_each_text_stays_when_ids_are_repeated_or_missing(spark, scratch):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(4000)]
+    a, b, c, d, e, f = (" ".join(rng.choices(vocabulary, k=90)) for _ in range(6))  # made-up texts
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (5, c), (6, d), (6, e), (7, d), (None, f)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(scratch + "/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    stay = spark.createDataFrame([(1, a), (None, b), (5, c), (6, d), (6, e), (None, f)], "doc_id long, text string")
+    found, expected = ([(r.doc_id, r.ids_sha256) for r in encoded.collect()]
+                       for encoded in (corpus_pipeline.run(spark, scratch), corpus_pipeline.encode(spark, stay, scratch)))
+    assert Counter(found) == Counter(expected) and len(set(expected)) == 6
