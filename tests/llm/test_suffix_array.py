@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from voxpop.llm import suffix_array
@@ -60,6 +61,18 @@ def test_matches_a_table_of_all_strings(table, monkeypatch, seed, few, group):
     check(table, passages(random.Random(seed), few))
 
 
+def test_surroundings_whose_hashes_share_their_upper_bits_are_told_apart(table):
+    # Made-up letters, found by search: the 36 upper bits of both texts' hashes are equal, the texts are not.
+    start = "ervyuusyxxffjvaehpzlul  obsxrocofki yxliubbmaskruevrzj wnbs cufpux  cj t"
+    check(table, [(1, start + "JGdr"), (2, start + "DoMk")])
+    hashes = []
+    for end in ("JGdr", "DoMk"):
+        group = suffix_array.GroupSuffixes(pa.table({"id": [1], "text": [start + end]}), 50)
+        places, _, around = group.anchors()
+        hashes.append(int(around[places == 26][0]))
+    assert hashes[0] != hashes[1] and hashes[0] >> 28 == hashes[1] >> 28
+
+
 def test_multikey_order_sorts_by_all_keys():
     rng = np.random.default_rng(0)
     keys = [rng.integers(0, 5, 500) for _ in range(3)]

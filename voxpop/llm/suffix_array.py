@@ -40,6 +40,8 @@ SLICE_BYTES = 1_000_000
 SAMPLED_SUFFIXES = 20_000
 #: What an answer says about a place: compare the suffixes around its anchor, drop them, or drop this suffix.
 COMPARE, COPY, REPEAT = 0, 1, 2
+#: What a group sends of an anchor: 24 bits of its hash in two parts, and the whole hash of its surroundings.
+ANCHOR_KEY = "<u2,u1,<u8"
 
 
 def multikey_order(columns):
@@ -155,8 +157,8 @@ class GroupSuffixes:
         """Strings known to be repeats, and strings that stay open, given what came back on the anchors."""
         import numpy as np
 
-        places, anchor, around = self.anchors()
-        order, number = multikey_order([anchor_keys(anchor, around)])
+        places, _, around = self.anchors()
+        order, number = multikey_order([around])
         first = order[np.flatnonzero(np.diff(number, prepend=-1))]
         ids = self.ids[self.document(places)]
         leader = np.empty(len(places), np.int64)
@@ -190,10 +192,16 @@ def joined_tokens(leading, rest):
 
 
 def anchor_keys(anchor, around):
-    """28 bits of the anchor's hash, then 36 of its surroundings'."""
+    """Keys of the kind ``ANCHOR_KEY``.
+
+    Equal surroundings are removed without another look, so their hash is whole.
+    Anchors that merely look equal are compared once more.
+    """
     import numpy as np
 
-    return (anchor & np.uint64((1 << 28) - 1)) << np.uint64(36) | around >> np.uint64(28)
+    keys = np.empty(len(anchor), ANCHOR_KEY)
+    keys["f0"], keys["f1"], keys["f2"] = anchor & np.uint64(0xFFFF), anchor >> np.uint64(16) & np.uint64(0xFF), around
+    return keys
 
 
 def range_of(splitters, leading, rest):
@@ -241,17 +249,16 @@ def remove_earlier_text(docs: DataFrame, *, window_bytes: int = WINDOW_BYTES, id
     def anchored(table):
         group = GroupSuffixes(table, window_bytes)
         places, anchor, around = group.anchors()
-        keys = anchor_keys(anchor, around)
-        first = np.sort(exchange.distinct_keys(keys)[0])
+        first = np.sort(exchange.distinct_keys(around)[0])
         to = exchange.bucket_of(anchor[first], groups)
-        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, keys[first])
+        return exchange.packets(table.column("bucket")[0].as_py(), groups, places[first], to, anchor_keys(anchor[first], around[first]))
 
     def anchors_compared(table):
-        keys, origins, places = exchange.opened(table.sort_by("origin"), "<u8")
-        order, number = multikey_order([keys])
+        keys, origins, places = exchange.opened(table.sort_by("origin"), ANCHOR_KEY)
+        anchor = keys["f1"].astype(np.uint32) << np.uint32(16) | keys["f0"]
+        order, number = multikey_order([anchor, keys["f2"]])
         leads = np.diff(number, prepend=-1) != 0
-        anchor = keys[order] >> np.uint64(36)
-        _, run = np.unique(anchor, return_inverse=True)
+        _, run = np.unique(anchor[order], return_inverse=True)
         contested = np.bincount(run, leads)[run] > 1 if len(run) else leads
         told = ~leads | contested
         kind = np.where(leads, COMPARE, COPY)[told]
