@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ def test_held_out_accuracy(spark, data_dir, job, label, least):
     assert found[0] >= least[0] and found[1] >= least[1]
 
 
+def test_long_documents_are_judged_by_all_their_text(spark, table, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.quality_model(docs, labels)
+    measure = model.features()
+    held_out = docs.join(labels, "doc_id").where(labelled.is_held_out("doc_id") & (F.length("text") > 0))
+    texts = {y: [r.text for r in held_out.where(F.col("quality") == y).orderBy("doc_id").select("text").collect()] for y in (0, 1)}
+    long = {y: "\n".join(t) for y, t in texts.items()}
+    for y, sign in ((0, -1), (1, 1)):
+        assert len(long[y]) > 100_000
+        single = median(sign * measure(t.encode())[0] for t in texts[y])
+        assert sign * measure(long[y].encode())[0] > single / 2 > 0
+    rows = quality.score_quality(table([(y, long[y]) for y in long], "doc_id long, text string"), model).collect()
+    assert {r.row.doc_id: int(r.score >= quality.KEEP_FROM) for r in rows} == {0: 0, 1: 1}
+
+
 def test_odd_rows_get_a_score(table):
     sample = [("good plain words of prose number %d" % i, 1) for i in range(40)] + [("SHOUT!!! idiot %d" % i, 0) for i in range(40)]
     docs = table(ODD, SCHEMA)

@@ -6,11 +6,16 @@ text, compared with that of bad text, reads like good text.  The size
 difference per byte, together with how compressible the text is at all
 (repetition), is calibrated to a probability on labelled documents that no
 dictionary has seen.
+
+A dictionary helps only until a text's own words take its place.  So a text is
+compressed in short blocks, each with the dictionary afresh, and a long one is
+judged like its average block.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +27,8 @@ from voxpop.llm.rows import annotate
 SAMPLE_PER_CLASS = 2_000
 #: Bytes of example text in each dictionary.
 DICTIONARY_BYTES = 112_000
+#: Longest block of a text that is compressed at once, in bytes.
+BLOCK_BYTES = 4_000
 #: Documents that a dictionary takes an excerpt from.
 EXCERPTS = 600
 #: Score from which a document is kept.
@@ -35,7 +42,7 @@ class CompressionModel:
         self.good, self.bad, self.weights = good, bad, weights
 
     def features(self):
-        """A function from a text's bytes to its size difference, compressibility and length."""
+        """A function from a text's bytes to its size difference, compressibility and length, as an average over its blocks."""
         import zstandard
 
         def sizes(examples: bytes):
@@ -48,10 +55,12 @@ class CompressionModel:
         good, bad = sizes(self.good), sizes(self.bad)
 
         def measure(text: bytes) -> tuple[float, float, float, float]:
-            size = len(text) + 20
-            with_good, with_bad = len(good.compress(text)), len(bad.compress(text))
+            count = max(1, math.ceil(len(text) / BLOCK_BYTES))
+            blocks = [text[a:b] for a, b in pairwise(len(text) * i // count for i in range(count + 1))]
+            size = len(text) + 20 * count
+            with_good, with_bad = (sum(len(c.compress(b)) for b in blocks) for c in (good, bad))
             least = min(with_good, with_bad)
-            return 10 * (with_bad - with_good) / size, least / size, math.log(size / least), math.log(size) / 10
+            return 10 * (with_bad - with_good) / size, least / size, math.log(size / least), math.log(size / count) / 10
 
         return measure
 
