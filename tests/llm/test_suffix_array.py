@@ -1,12 +1,13 @@
 """Removal of earlier documents' text against a table of all 50-byte strings."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from voxpop.llm import suffix_array
+from voxpop.llm import exchange, suffix_array
 
 
 def expected(rows, width):
@@ -73,6 +74,21 @@ def test_surroundings_whose_hashes_share_their_upper_bits_are_told_apart(table):
     assert hashes[0] != hashes[1] and hashes[0] >> 28 == hashes[1] >> 28
 
 
+def test_documents_without_ids_fill_several_groups_and_do_not_take_from_each_other(table, monkeypatch):
+    monkeypatch.setattr(suffix_array, "GROUP_BYTES", 1500)
+    rows = passages(random.Random(6), False)
+    named, unnamed = rows[:40], [t for _, t in rows[40:]]
+    docs = table([*named, *((None, t) for t in unnamed)], "doc_id long, text string")
+    grouped, _ = exchange.grouped_documents(docs, "doc_id", "text", group_bytes=1500, by_id=True)
+    assert grouped.where("id is null").select("bucket").distinct().count() > 3
+    got = Counter((r.row.doc_id, bytes(r.kept), r.n_removed) for r in suffix_array.remove_earlier_text(docs).collect())
+    want = [(i, w[0], w[2]) for i, w in expected(named, 50).items()]
+    for text in unnamed:
+        kept, _, removed, _ = expected([*named, (10**6, text)], 50)[10**6]
+        want.append((None, kept, removed))
+    assert got == Counter(want)
+
+
 def test_multikey_order_sorts_by_all_keys():
     rng = np.random.default_rng(0)
     keys = [rng.integers(0, 5, 500) for _ in range(3)]

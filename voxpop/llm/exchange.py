@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Text of one group of documents, in bytes.
 GROUP_BYTES = 8_000_000
+#: With groups by id, the number of the first group of documents that lack one.
+WITHOUT_ID = 1 << 30
 
 PACKET = "bucket int, origin int, places binary, keys binary"
 ANSWER = "bucket int, places binary"
@@ -33,11 +35,13 @@ def grouped_documents(docs: DataFrame, id_col: str, text_col: str, *, group_byte
     """Documents dealt into groups: (bucket, id, text, row), and the number of groups planned.
 
     ``row`` is a struct of all the document's columns but the text; a null text
-    is empty.  ``by_id`` gives each group a range of ids, in the groups' order,
-    with the documents that lack one in a last group of their own.
+    is empty.  ``by_id`` gives each group a range of ids, in the groups' order;
+    the documents that lack one are dealt by their text into groups of their
+    own, numbered from ``WITHOUT_ID``.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    groups = max(1, math.ceil(size / (group_bytes or GROUP_BYTES)))
+    length = F.octet_length(text_col)
+    sizes = docs.agg(F.sum(length), F.sum(F.when(F.col(id_col).isNull(), length))).first()
+    groups, without_id = (max(1, math.ceil((size or 0) / (group_bytes or GROUP_BYTES))) for size in sizes)
     others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
     dealt = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.struct(*others).alias("row"))
@@ -47,7 +51,8 @@ def grouped_documents(docs: DataFrame, id_col: str, text_col: str, *, group_byte
         bounds = dealt.agg(F.percentile_approx("order", shares, max(10_000, 20 * groups))).first()[0] or [0.0]
         splits = [-math.inf, *sorted(set(bounds)), math.inf]
         dealt = Bucketizer(splits=splits, inputCol="order", outputCol="range", handleInvalid="keep").transform(dealt)
-        bucket = F.coalesce("range", F.lit(len(splits))).cast("int")
+        last = F.lit(WITHOUT_ID) + F.pmod(F.xxhash64("text"), F.lit(without_id))
+        bucket = F.when(F.col("id").isNull(), last).otherwise(F.col("range")).cast("int")
         return dealt.select(bucket.alias("bucket"), "id", "text", "row"), groups
     bucket = F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("int")
     return dealt.select(bucket.alias("bucket"), "id", "text", "row"), groups

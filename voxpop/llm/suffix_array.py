@@ -18,7 +18,8 @@ are whole keys, so equal suffixes never lie on two sides of a boundary, and a
 frequent leading token is spread over several ranges.
 
 Groups hold ranges of document ids in ascending order, so which document comes
-first is known from the suffix's place alone.
+first is known from the suffix's place alone.  Documents without an id fill
+several last groups, which count as one: none of them is earlier than another.
 """
 
 from __future__ import annotations
@@ -204,6 +205,14 @@ def anchor_keys(anchor, around):
     return keys
 
 
+def in_later_group(origins, number):
+    """Whether each entry, in key order, comes from a later group than the first entry with the same key number."""
+    import numpy as np
+
+    rank = np.minimum(origins, exchange.WITHOUT_ID)
+    return rank > rank[np.flatnonzero(np.diff(number, prepend=-1))][number]
+
+
 def range_of(splitters, leading, rest):
     """The range between splitters that each two-token key falls into."""
     import numpy as np
@@ -260,8 +269,9 @@ def remove_earlier_text(docs: DataFrame, *, window_bytes: int = WINDOW_BYTES, id
         leads = np.diff(number, prepend=-1) != 0
         _, run = np.unique(anchor[order], return_inverse=True)
         contested = np.bincount(run, leads)[run] > 1 if len(run) else leads
-        told = ~leads | contested
-        kind = np.where(leads, COMPARE, COPY)[told]
+        later = in_later_group(origins[order], number)
+        told = later | contested
+        kind = np.where(later, COPY, COMPARE)[told]
         return exchange.answers(origins[order[told]], places[order[told]] << 2 | kind)
 
     def opened(table, replies):
@@ -278,7 +288,7 @@ def remove_earlier_text(docs: DataFrame, *, window_bytes: int = WINDOW_BYTES, id
     def suffixes_compared(table):
         keys, origins, places = exchange.opened(table.sort_by("origin"), ">u4,>u8")
         order, number = multikey_order([keys["f0"], keys["f1"]])
-        later = order[np.diff(number, prepend=-1) == 0]  # the first of equal neighbours is in the earliest document
+        later = order[in_later_group(origins[order], number)]  # the first of equal neighbours is in the earliest document
         return exchange.answers(origins[later], places[later] << 2 | REPEAT)
 
     def cleaned(table, replies):
