@@ -141,14 +141,40 @@ class GroupSuffixes:
         padded = np.concatenate([np.zeros(self.reach, np.uint32), least, np.zeros(self.reach, np.uint32)])
         return np.flatnonzero(values == ~smallest(~padded, width)) + begin
 
-    def strings_around(self, anchors):
-        """Starts of the whole strings that hold one of the anchors, in order."""
+    def starts_between(self, first, last):
+        """Whether a string that starts at each place lies in one of the ranges, whose ends are included."""
         import numpy as np
 
-        doc = self.document(anchors)
-        from_, to = np.maximum(anchors - self.reach, self.offsets[doc]), np.minimum(anchors, self.offsets[doc + 1] - self.window)
-        size = len(self.data) + 1
-        return np.flatnonzero(np.cumsum(np.bincount(from_, minlength=size) - np.bincount(to + 1, minlength=size)[:size]) > 0)
+        size, some = len(self.data) + 1, first <= last
+        return np.cumsum(np.bincount(first[some], minlength=size) - np.bincount(last[some] + 1, minlength=size)[:size]) > 0
+
+    def starts_around(self, places):
+        """First and last start of the whole strings that hold each of the anchors."""
+        import numpy as np
+
+        doc = self.document(places)
+        return np.maximum(places - self.reach, self.offsets[doc]), np.minimum(places, self.offsets[doc + 1] - self.window)
+
+    def own_starts(self, places, anchor):
+        """First and last start of the strings whose smallest piece each anchor is, the first one of equals.
+
+        ``places`` are those of all anchors.  Equal strings have the same smallest
+        piece, so no others need a closer look on an anchor's account.
+        """
+        import numpy as np
+
+        first, last = self.starts_around(places)
+        value = (anchor >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        for step in range(1, self.reach + 1):
+            left = np.flatnonzero(places[step:] - places[:-step] <= self.reach)
+            if not len(left):
+                break
+            smaller = value[left] <= value[left + step]
+            loser, winner = left[smaller] + step, left[smaller]
+            first[loser] = np.maximum(first[loser], places[winner] + 1)
+            loser, winner = left[~smaller], left[~smaller] + step
+            last[loser] = np.minimum(last[loser], places[winner] - self.reach - 1)
+        return first, last
 
     def leading_tokens(self, places):
         """First four bytes as a number, and a hash of all bytes, of each string."""
@@ -158,7 +184,7 @@ class GroupSuffixes:
         """Strings known to be repeats, and strings that stay open, given what came back on the anchors."""
         import numpy as np
 
-        places, _, around = self.anchors()
+        places, anchor, around = self.anchors()
         order, number = multikey_order([around])
         first = order[np.flatnonzero(np.diff(number, prepend=-1))]
         ids = self.ids[self.document(places)]
@@ -169,7 +195,10 @@ class GroupSuffixes:
         copied[np.searchsorted(places, replies[kind == COPY] >> 2)] = True
         compared[np.searchsorted(places, replies[kind == COMPARE] >> 2)] = True
         copied = copied[leader] | (ids > ids[leader])
-        return self.strings_around(places[copied]), self.strings_around(places[compared[leader] & ~copied])
+        first, last = self.own_starts(places, anchor)
+        repeats = self.starts_between(*self.starts_around(places[copied]))
+        compared = compared[leader] & ~copied
+        return np.flatnonzero(repeats), np.flatnonzero(self.starts_between(first[compared], last[compared]) & ~repeats)
 
 
 def two_tokens(lanes, places, window: int):
