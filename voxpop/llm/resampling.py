@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from voxpop.llm import tokens
 from voxpop.llm.ranking import ranked
 from voxpop.llm.rows import annotate, slices
+from voxpop.session import new_work_dir
 
 #: The CRC-32 polynomial, lowest power last.
 POLYNOMIAL = 0xEDB88320
@@ -225,7 +226,9 @@ def draw(weighted: DataFrame, *, percent: int = 10, min_words: int = 20, seed: i
     The highest scores are drawn, of equals the smaller id first and a null id
     before any.  Rows that share an id share their noise.
     """
-    scored = weighted.withColumn("score", gumbel_score(F.col("weight"), F.col(f"row.`{id_col}`"), seed))
+    path = new_work_dir(weighted.sparkSession, "weighted")  # dealing rows into ranges reads them twice
+    weighted.withColumn("score", gumbel_score(F.col("weight"), F.col(f"row.`{id_col}`"), seed)).write.parquet(path)
+    scored = weighted.sparkSession.read.parquet(path)
     order = [F.col("score").desc(), F.col(f"row.`{id_col}`")]
     places = ranked(scored.withColumn("able", F.when(F.col("n_words") >= min_words, "yes").otherwise("no")), ["able"], order)
     drawn = (F.col("able") == "yes") & (F.col("rank") < F.floor(F.col("size") * percent / 100))
