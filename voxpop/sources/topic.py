@@ -54,21 +54,23 @@ def _set_file_order(spark: SparkSession, folder: str) -> None:
         fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), base + i * 1000, -1)
 
 
+def land_in_order(rows: DataFrame, folder: str, order: tuple[str, ...], rows_per_file: int = RECORDS_PER_FILE) -> str:
+    """Write rows into files that a stream then reads in the given order."""
+    files = max(1, math.ceil(rows.count() / rows_per_file))
+    (rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .write.option("maxRecordsPerFile", rows_per_file).parquet(folder))
+    _set_file_order(spark=rows.sparkSession, folder=folder)
+    return folder
+
+
 def land_records(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> str:
     """Write stored topic records into a record folder in delivery order, for a replay."""
-    total = records.count()
-    files = max(1, math.ceil(total / records_per_file))
-    (records.select(*[f.name for f in TOPIC_RECORD.fields])
-     .repartitionByRange(files, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.option("maxRecordsPerFile", records_per_file).parquet(folder))
-    _set_file_order(spark=records.sparkSession, folder=folder)
-    return folder
+    return land_in_order(records.select(*[f.name for f in TOPIC_RECORD.fields]), folder, ("timestamp", "partition", "offset"), records_per_file)
 
 
 def publish(records: DataFrame, *, record_folder: str | None = None, bootstrap_servers: str | None = None,
-            topic: str = DEFAULT_TOPIC, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Publish (key, value) records to the topic, or append them to a record folder offline."""
+            topic: str = DEFAULT_TOPIC, records_per_file: int = RECORDS_PER_FILE, mode: str = "append") -> None:
+    """Publish (key, value) records to the topic, or write them to a record folder offline."""
     if bootstrap_servers:
         (records.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
@@ -80,7 +82,7 @@ def publish(records: DataFrame, *, record_folder: str | None = None, bootstrap_s
         F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"), F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"))
-    offline.write.mode("append").option("maxRecordsPerFile", records_per_file).parquet(record_folder)
+    offline.write.mode(mode).option("maxRecordsPerFile", records_per_file).parquet(record_folder)
 
 
 def read_record_folder(spark: SparkSession, folder: str) -> DataFrame:

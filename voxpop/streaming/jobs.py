@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxpop.operators import relay, topic as topic_ops
+from voxpop.plans.collector import read_pages
 from voxpop.plans.enrichment import lexicons
+from voxpop.schemas import THREAD_PAGE
 from voxpop.session import new_work_dir
 from voxpop.sources import topic as topic_source
 from voxpop.sources.tables import read_table
+from voxpop.streaming import status
 from voxpop.streaming.enrichment import (EnrichmentOutputs, Scorer, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
@@ -165,6 +168,15 @@ def stream_video_counts(spark: SparkSession, root: str) -> DataFrame:
                          "last_timestamp")
 
 
+def collector_status(spark: SparkSession, root: str, pages_per_file: int = 1_000) -> DataFrame:
+    """The status of every video's collection after the stored pages were replayed as a stream."""
+    work = new_work_dir(spark, "collector-status")
+    topic_source.land_in_order(read_pages(spark, root), f"{work}/pages", ("fetched_at", "page_id"), pages_per_file)
+    pages = spark.readStream.schema(THREAD_PAGE).option("maxFilesPerTrigger", 10).parquet(f"{work}/pages")
+    status.start_collector_status(pages, read_table(spark, root, "seen_comments"), f"{work}/status", f"{work}/checkpoint").awaitTermination()
+    return status.read_status(spark, f"{work}/status")
+
+
 def kafka_comment_sink(spark: SparkSession, root: str, topic: str = topic_source.DEFAULT_TOPIC) -> DataFrame:
     """Forwarded relay comments published as keyless JSON records, read back from the topic folder."""
     work = new_work_dir(spark, "publish")
