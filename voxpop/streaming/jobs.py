@@ -20,7 +20,7 @@ from voxpop.schemas import THREAD_PAGE
 from voxpop.session import new_work_dir
 from voxpop.sources import topic as topic_source
 from voxpop.sources.tables import read_table
-from voxpop.streaming import status
+from voxpop.streaming import delivery, status
 from voxpop.streaming.enrichment import (EnrichmentOutputs, Scorer, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
@@ -177,6 +177,27 @@ def collector_status(spark: SparkSession, root: str, pages_per_file: int = 1_000
     return status.read_status(spark, f"{work}/status")
 
 
+def undelivered_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Relayed comments that did not reach the topic in time, after both stored streams were replayed."""
+    work = new_work_dir(spark, "delivery")
+    events = read_table(spark, root, "relay_events")
+    topic_source.land_in_order(events, f"{work}/events", ("received_at",), 5_000)
+    topic_source.land_records(read_table(spark, root, "comment_records"), f"{work}/records")
+    posts = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 10).parquet(f"{work}/events")
+    delivery.start_delivery_check(posts, topic_source.topic_stream(spark, f"{work}/records"), f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    return delivery.read_undelivered(spark, f"{work}/changes")
+
+
+# Expected-result SQL (DuckDB) for undelivered_comments, over the parsed topic as ``parsed``; used by the tests.
+UNDELIVERED_SQL = """
+WITH p AS (SELECT id, min(CAST(received_at AS TIMESTAMPTZ)) AS posted_at FROM relay_events
+           WHERE http.method = 'POST' AND id IS NOT NULL GROUP BY id)
+SELECT id, posted_at, posted_at + INTERVAL 10 MINUTE FROM p
+WHERE NOT EXISTS (SELECT 1 FROM parsed t WHERE t.id = p.id
+                  AND t.timestamp BETWEEN p.posted_at - INTERVAL 10 MINUTE AND p.posted_at + INTERVAL 10 MINUTE)
+"""
+
+
 def kafka_comment_sink(spark: SparkSession, root: str, topic: str = topic_source.DEFAULT_TOPIC) -> DataFrame:
     """Forwarded relay comments published as keyless JSON records, read back from the topic folder."""
     work = new_work_dir(spark, "publish")
