@@ -10,7 +10,7 @@ from voxpop.operators.topic import dedup_by_id
 from voxpop.schemas import TOPIC_RECORD
 from voxpop.sources import topic as topic_source
 from voxpop.streaming import jobs
-from voxpop.streaming.enrichment import (EnrichmentOutputs, lexicon_scorer, read_comment_table, read_entity_counts,
+from voxpop.streaming.enrichment import (EnrichmentOutputs, compact, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
 
@@ -143,3 +143,27 @@ def test_stream_dedup_keeps_one_row_per_id(spark, small):
     out = jobs.stream_dedup_by_id(spark, small)
     assert out.count() == out.select("id").distinct().count()
     assert out.count() == dedup_by_id(spark.read.parquet(f"{small}/comment_records.parquet")).count()
+
+
+def test_batches_write_only_their_own_changes_and_compaction_keeps_every_row(spark, scratch):
+    lex = lexicons(spark)
+    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
+    readers = (read_comment_table, read_entity_table, read_entity_counts, read_window_counts)
+
+    def contents():
+        return [sorted(map(str, read(spark, outputs).collect())) for read in readers]
+
+    for phase in range(4):  # one batch each; the third also brings an earlier delivery of an old comment
+        earlier = [(0, 90, 0, comment("x0", "good zorb"))] if phase == 2 else []
+        rows = [(1, 10 * phase + i, 60 * phase + i + 1, comment(f"x{5 * phase + i}", "bad zorb")) for i in range(5)]
+        topic_source.land_records(records(spark, rows + earlier), f"{folder}/phase={phase}")
+        run(spark, folder, outputs, lex)
+        written = spark.read.parquet(f"{outputs.folder('window_totals')}/batch_id={phase}")
+        assert written.count() <= 3  # one window a phase, and two labels where a comment was replaced
+        if phase == 2:
+            before = contents()
+            assert compact(spark, outputs) == 1 and contents() == before
+    before = contents()
+    assert compact(spark, outputs) == 2 and contents() == before
+    assert [r.comments for r in read_entity_counts(spark, outputs).collect()] == [20]
+    assert sum(r.comments for r in read_window_counts(spark, outputs).collect()) == 20
