@@ -68,7 +68,7 @@ def chosen_rounds(training: DataFrame, choices: tuple[int, ...]) -> int:
 
 def train_and_label(comments: DataFrame, consensus: DataFrame, label: str, labels: list[str], output: str,
                     features: tuple[str, ...], rounds: tuple[int, ...]):
-    """(predictions, held): a label for every scoreable comment, and the rated holdout with its predictions.
+    """(predictions, held, training): a label for every scoreable comment, the rated holdout with its predictions, and the training rows.
 
     ``comments`` are scored comments, ``consensus`` the rating consensus.  Needs
     ratings of two labels or more outside the holdout.
@@ -79,4 +79,22 @@ def train_and_label(comments: DataFrame, consensus: DataFrame, label: str, label
     model = _fit(training, chosen_rounds(training, rounds))
     names = F.array(*[F.lit(x) for x in labels])
     predicted = model.transform(featured).select("id", F.element_at(names, F.col("prediction").cast("int") + 1).alias(output))
-    return predicted, model.transform(data.where(holdout(F.col("id"))))
+    return predicted, model.transform(data.where(holdout(F.col("id")))), training
+
+
+def holdout_report(held: DataFrame, training: DataFrame, target: str, labels: list[str], *, ordered: bool) -> DataFrame:
+    """One row: how well a model does on its holdout, against always guessing the commonest label.
+
+    ``ordered`` labels are also numbered and correlated with the predictions;
+    without a holdout, or where either side does not vary, there is no correlation.
+    """
+    names = F.array(*[F.lit(x) for x in labels])
+    counts = held.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("hits"))
+    name = F.element_at(names, F.col("label").cast("int") + 1)
+    common = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("holdout"), F.sum("hits").alias("hits"),
+                        F.min(F.struct((-F.col("n")).alias("n"), name.alias("label"))).alias("most")).first()
+    spread = held.agg(F.stddev_pop("label"), F.stddev_pop("prediction")).first()
+    correlation = held.agg(F.corr("label", "prediction")).first()[0] if ordered and all(spread) else None
+    share = [x / common.holdout if common.holdout else None for x in (-common.most.n if common.most else 0, common.hits or 0)]
+    row = (target, training.count(), common.holdout, common.most.label if common.most else None, *share, correlation)
+    return held.sparkSession.createDataFrame([row], "target string, training bigint, holdout bigint, majority_label string, majority_share double, accuracy double, correlation double")

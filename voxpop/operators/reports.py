@@ -44,6 +44,26 @@ def sentiment_summary(comments: DataFrame) -> DataFrame:
                     "mean_score", "mean_magnitude", "total_likes")
 
 
+def sentiment_totals(comments: DataFrame) -> DataFrame:
+    """Sentiment by video, day and label, with totals at every level.
+
+    ``level`` adds 4 where all videos are summed up, 2 where all days and 1 where
+    all labels are; it tells such a total's NULL from a missing value.  Authors
+    are first brought together within each group, so a busy group is counted by
+    many tasks.
+    """
+    kept = ["video_id", "day", "sentiment_label"]
+    rows = comments.withColumn("day", utc_day(F.col("published_at")))
+    sums = {"comments": F.count(F.lit(1)), "scored": F.count("sentiment_score"), "score_sum": F.sum("sentiment_score"), "total_likes": F.sum(F.col("like_count").cast("bigint"))}
+    by_author = rows.groupBy(*kept, "author").agg(*[c.alias(n) for n, c in sums.items()])
+    levels = [[c for i, c in enumerate(kept) if not level >> (2 - i) & 1] for level in range(8)]
+    spread = by_author.groupingSets([[*level, "author"] for level in levels], *kept, "author").agg(
+        F.expr("cast(grouping_id() div 2 as int)").alias("level"), *[F.sum(n).alias(n) for n in sums])
+    return spread.groupBy("level", *kept).agg(
+        F.sum("comments").alias("comments"), F.count("author").alias("commenters"), F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_score"),
+        F.coalesce(F.sum("total_likes"), F.lit(0)).alias("total_likes"))
+
+
 def sentiment_over_time(comments: DataFrame, window: str = "1 hour") -> DataFrame:
     timed = comments.where(F.col("published_at").isNotNull())
     return (timed.groupBy("video_id", F.window("published_at", window).alias("w"))

@@ -30,7 +30,7 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_model(spark: SparkSession, root: str):
-    """The sentiment predictions, and the rated holdout with its predictions."""
+    """The sentiment predictions, the rated holdout with its predictions, and the training rows."""
     return classify.train_and_label(scored_comments(spark, root), rating_consensus(spark, root), "sentiment",
                                     list(SENTIMENT_LABELS), "predicted_label", classify.SENTIMENT_FEATURES, classify.SENTIMENT_ROUNDS)
 
@@ -41,11 +41,19 @@ def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def emotion_model(spark: SparkSession, root: str):
-    """The emotion predictions, and the rated holdout with its predictions."""
+    """The emotion predictions, the rated holdout with its predictions, and the training rows."""
     return classify.train_and_label(scored_comments(spark, root, emotions=True), rating_consensus(spark, root), "emotion",
                                     list(EMOTIONS), "predicted_emotion", classify.EMOTION_FEATURES, classify.EMOTION_ROUNDS)
 
 
+def classifier_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well both models do on the comments held out from training."""
+    _, held, training = sentiment_model(spark, root)
+    sentiment = classify.holdout_report(held, training, "sentiment", list(SENTIMENT_LABELS), ordered=True)
+    _, held, training = emotion_model(spark, root)
+    return sentiment.unionByName(classify.holdout_report(held, training, "emotion", list(EMOTIONS), ordered=False))
+
+
 # Expected-result SQL (DuckDB) for the same result, used by the tests.
 RATING_CONSENSUS_SQL = """
 WITH kept AS (

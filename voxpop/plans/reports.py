@@ -14,6 +14,10 @@ def sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.sentiment_summary(scored_comments(spark, root))
 
 
+def sentiment_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ops.sentiment_totals(scored_comments(spark, root))
+
+
 def sentiment_over_time(spark: SparkSession, root: str, window: str = "1 hour") -> DataFrame:
     return ops.sentiment_over_time(scored_comments(spark, root), window)
 
@@ -173,3 +177,10 @@ FROM e a JOIN e b ON a.id = b.id AND (a.entity_name < b.entity_name
      OR (a.entity_name = b.entity_name AND a.entity_type < b.entity_type))
 GROUP BY ALL
 """
+
+# Expected-result SQL (DuckDB) over the comment table as ``comments``, used by the tests.
+SENTIMENT_TOTALS_SQL = """
+SELECT grouping(video_id, day, sentiment_label), video_id, day, sentiment_label, count(*), count(DISTINCT author),
+       avg(sentiment_score), coalesce(sum(like_count), 0)
+FROM (SELECT *, CAST(timezone('UTC', published_at) AS DATE) AS day FROM comments) GROUP BY CUBE (video_id, day, sentiment_label)
+"""
