@@ -4,11 +4,14 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from voxpop.functions.lexicon import load_lexicons
 from voxpop.operators import adapters, views
-from voxpop.operators.topic import dedup_by_id
+from voxpop.operators.topic import dedup_by_id, parse_records
 from voxpop.schemas import TOPIC_RECORD
 from voxpop.sources import topic as topic_source
+from voxpop.sources.tables import read_table
 from voxpop.streaming import jobs
 from voxpop.streaming.enrichment import (EnrichmentOutputs, compact, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
@@ -167,3 +170,11 @@ def test_batches_write_only_their_own_changes_and_compaction_keeps_every_row(spa
     assert compact(spark, outputs) == 2 and contents() == before
     assert [r.comments for r in read_entity_counts(spark, outputs).collect()] == [20]
     assert sum(r.comments for r in read_window_counts(spark, outputs).collect()) == 20
+
+
+def test_running_totals_per_video(spark, small):
+    """After a stop and restart the totals are those of the whole topic, records without a video included."""
+    parsed = parse_records(read_table(spark, small, "comment_records"))
+    want = parsed.groupBy("video_id").agg(F.count(F.lit(1)), F.count_distinct("id"), F.max("timestamp")).collect()
+    got = jobs.stream_video_counts(spark, small).collect()
+    assert any(r.video_id is None for r in got) and sorted(map(str, map(tuple, got))) == sorted(map(str, map(tuple, want)))

@@ -20,7 +20,7 @@ from voxpop.schemas import THREAD_PAGE
 from voxpop.session import new_work_dir
 from voxpop.sources import topic as topic_source
 from voxpop.sources.tables import read_table
-from voxpop.streaming import delivery, status
+from voxpop.streaming import delivery, status, video_counts
 from voxpop.streaming.enrichment import (EnrichmentOutputs, Scorer, lexicon_scorer, read_comment_table, read_entity_counts,
                                          read_entity_table, read_quarantine, read_window_counts,
                                          start_enrichment_stream)
@@ -132,40 +132,11 @@ def stream_dedup_within_delay(spark: SparkSession, root: str, delay: str = "7 da
 
 
 def stream_video_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running totals per video of records and distinct ids, from per-batch deltas."""
+    """Running totals per video of records and distinct ids, after a replay with a stop and restart."""
     work = new_work_dir(spark, "video-counts")
-
-    def write_deltas(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{work}/{name}/batch_id={batch_id}")
-        return write
-
-    def phase(folder: str) -> None:
-        parsed = topic_ops.parse_records(_records_stream(spark, folder))
-        records = (parsed.writeStream
-                   .foreachBatch(lambda b, i: write_deltas("record_counts")(
-                       b.groupBy("video_id").agg(F.count(F.lit(1)).alias("records"),
-                                                 F.max("timestamp").alias("last_timestamp")), i))
-                   .option("checkpointLocation", f"{work}/_checkpoint_records")
-                   .trigger(availableNow=True).start())
-        firsts = parsed.where(F.col("id").isNotNull()).dropDuplicates(["video_id", "id"])
-        distinct = (firsts.writeStream
-                    .foreachBatch(lambda b, i: write_deltas("id_counts")(
-                        b.groupBy("video_id").agg(F.count(F.lit(1)).alias("distinct_ids")), i))
-                    .option("checkpointLocation", f"{work}/_checkpoint_ids")
-                    .trigger(availableNow=True).start())
-        records.awaitTermination()
-        distinct.awaitTermination()
-
-    replay(spark, root, work, phase)
-    totals = spark.read.parquet(f"{work}/record_counts").groupBy("video_id").agg(
-        F.sum("records").cast("long").alias("records"), F.max("last_timestamp").alias("last_timestamp"))
-    ids = spark.read.parquet(f"{work}/id_counts").groupBy("video_id").agg(
-        F.sum("distinct_ids").cast("long").alias("distinct_ids"))
-    joined = totals.join(ids.withColumnRenamed("video_id", "_v"),
-                         totals["video_id"].eqNullSafe(F.col("_v")), "left")
-    return joined.select("video_id", "records", F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
-                         "last_timestamp")
+    replay(spark, root, work, lambda folder: video_counts.start_video_counts(
+        _records_stream(spark, folder), f"{work}/totals", f"{work}/checkpoint").awaitTermination(), phases=2)
+    return video_counts.read_video_counts(spark, f"{work}/totals")
 
 
 def collector_status(spark: SparkSession, root: str, pages_per_file: int = 1_000) -> DataFrame:
