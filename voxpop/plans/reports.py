@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import reports as ops
-from voxpop.operators import topic
+from voxpop.operators import rolling, topic
 from voxpop.plans.tables import first_deliveries, scored_comments, scored_entities
+from voxpop.session import new_work_dir
 from voxpop.sources.tables import read_table
 
 
@@ -90,6 +91,13 @@ def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(scored_comments(spark, root))
 
 
+def rolling_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Commenters and likes of the last 28 days, per video and day, from newly stored summaries."""
+    folder = new_work_dir(spark, "daily-summaries")
+    rolling.store_summaries(first_deliveries(spark, root), folder, 0)
+    return rolling.rolling_audience(spark, folder)
+
+
 # Expected-result SQL (DuckDB) over the stored tables, registered as views named
 # ``comments`` (comment table) and ``entities`` (entity table); used by the tests.
 _LABELS = ("very negative", "negative", "neutral", "positive", "very positive")
