@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import reports as ops
-from voxpop.operators import rolling, topic
+from voxpop.operators import phrases, rolling, topic
 from voxpop.plans.tables import first_deliveries, scored_comments, scored_entities
 from voxpop.session import new_work_dir
 from voxpop.sources.tables import read_table
@@ -91,6 +91,10 @@ def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(scored_comments(spark, root))
 
 
+def recurring_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return phrases.recurring_phrases(scored_comments(spark, root))
+
+
 def rolling_audience(spark: SparkSession, root: str) -> DataFrame:
     """Commenters and likes of the last 28 days, per video and day, from newly stored summaries."""
     folder = new_work_dir(spark, "daily-summaries")
