@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import reports as ops
-from voxpop.operators import phrases, rolling, topic
+from voxpop.operators import phrases, rolling, topic, waves
 from voxpop.plans.tables import first_deliveries, scored_comments, scored_entities
 from voxpop.session import new_work_dir
 from voxpop.sources.tables import read_table
@@ -91,6 +91,10 @@ def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(scored_comments(spark, root))
 
 
+def comment_waves(spark: SparkSession, root: str) -> DataFrame:
+    return waves.comment_waves(scored_comments(spark, root))
+
+
 def recurring_phrases(spark: SparkSession, root: str) -> DataFrame:
     return phrases.recurring_phrases(scored_comments(spark, root))
 
@@ -196,3 +200,11 @@ SELECT grouping(video_id, day, sentiment_label), video_id, day, sentiment_label,
        avg(sentiment_score), coalesce(sum(like_count), 0)
 FROM (SELECT *, CAST(timezone('UTC', published_at) AS DATE) AS day FROM comments) GROUP BY CUBE (video_id, day, sentiment_label)
 """
+
+COMMENT_WAVES_SQL = """
+WITH c AS (SELECT *, coalesce(published_at - lag(published_at) OVER w >= INTERVAL 30 MINUTE, true) AS new
+           FROM comments WHERE published_at IS NOT NULL WINDOW w AS (PARTITION BY video_id ORDER BY published_at)),
+n AS (SELECT *, sum(new::INT) OVER (PARTITION BY video_id ORDER BY published_at) AS wave FROM c)
+SELECT video_id, min(published_at), max(published_at), count(*), count(DISTINCT author), avg(sentiment_score)
+FROM n GROUP BY video_id, wave
+"""
