@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxpop.operators import reports as ops
-from voxpop.operators import phrases, rolling, topic, waves
+from voxpop.operators import phrases, rolling, topic, topics, waves
 from voxpop.plans.tables import first_deliveries, scored_comments, scored_entities
 from voxpop.session import new_work_dir
 from voxpop.sources.tables import read_table
@@ -91,6 +91,10 @@ def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_activity_by_hour(scored_comments(spark, root))
 
 
+def entity_topics(spark: SparkSession, root: str) -> DataFrame:
+    return topics.entity_topics(scored_comments(spark, root, entities=True))
+
+
 def comment_waves(spark: SparkSession, root: str) -> DataFrame:
     return waves.comment_waves(scored_comments(spark, root))
 
