@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxpop.functions.labels import sentiment_label
-from voxpop.operators import audience, polling, relay, scoring, search, topic
+from voxpop.operators import audience, influence, polling, relay, scoring, search, topic
 from voxpop.operators.registry import video_registry
 from voxpop.plans.collector import read_pages
 from voxpop.plans.enrichment import enrichment_backfill, lexicons
@@ -16,10 +16,15 @@ from voxpop.sources import topic as topic_source
 from voxpop.sources.tables import read_table
 
 
+def first_replies_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each reply as it was first seen on the stored reply pages."""
+    return audience.first_replies(read_table(spark, root, "reply_pages"))
+
+
 def reply_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Every reply's sentiment against that of the comment it answers."""
     lex = lexicons(spark, root, entities=False, emotions=False)
-    replies = scoring.doc_sentiment(audience.first_replies(read_table(spark, root, "reply_pages")), lex)
+    replies = scoring.doc_sentiment(first_replies_of(spark, root), lex)
     labelled = replies.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
     return audience.reply_sentiment(labelled, scored_comments(spark, root))
 
@@ -39,6 +44,11 @@ def shared_audience(spark: SparkSession, root: str) -> DataFrame:
     return audience.shared_audience(first_deliveries(spark, root))
 
 
+def commenter_influence(spark: SparkSession, root: str) -> DataFrame:
+    """The commenters who shape the discussion, by who answers whom."""
+    return influence.commenter_influence(influence.given_answers(first_replies_of(spark, root), first_deliveries(spark, root)))
+
+
 def video_opinion_report(spark: SparkSession, root: str) -> DataFrame:
     """One row of opinion for every watched video."""
     return audience.video_opinion_report(video_registry(read_table(spark, root, "watch_urls")),
