@@ -1,6 +1,7 @@
 """Collector operators over small hand-built thread pages."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import Row
 
@@ -112,3 +113,31 @@ def test_poller_replay_misses_partly_new_page(spark):
     ])
     got = sorted((r.id, r.first_fetched_at) for r in missed_by_poller(pages).collect())
     assert got == [("d", T0 + dt.timedelta(minutes=1))]
+
+
+def plain_replay(pages):
+    """The poller page by page: ids it never sends, with the minute they were first fetched."""
+    seen, first = {}, {}
+    for _, video, minute, _, _, items in sorted(pages, key=lambda p: (p[2], p[0])):
+        walking, sent = True, seen.setdefault(video, set())
+        for it in reversed(items):
+            accepted = it.id is not None and it.snippet.topLevelComment.snippet.authorDisplayName is not None
+            if accepted:
+                first.setdefault((video, it.id), T0 + dt.timedelta(minutes=minute))
+            walking = walking and it.id not in sent
+            if walking and accepted:
+                sent.add(it.id)
+    return {(video, cid, at) for (video, cid), at in first.items() if cid not in seen[video]}
+
+
+def test_poller_replay_on_random_pages(spark):
+    # Made-up pages that overlap a lot, with repeats on one page, rejected items, missing ids and equal fetch times.
+    rng = random.Random(5)
+    pages = []
+    for pid in rng.sample(range(1000), 240):
+        start = rng.randrange(40)
+        items = [item(rng.choice([f"c{start + i}", f"c{start + i}", f"c{rng.randrange(60)}", None]), author=rng.choice(["@a", "@a", "@a", None]))
+                 for i in range(rng.randrange(9))]
+        pages.append((pid, rng.choice(["v1", "v1", "v2", "V2"]), rng.randrange(100), None, None, items))
+    want = plain_replay(pages)
+    assert want and {tuple(r) for r in missed_by_poller(pages_df(spark, pages)).collect()} == want
