@@ -94,3 +94,29 @@ def test_backfill_writes_both_tables(spark, small, scratch):
     entities = spark.read.parquet(paths["entities"])
     assert entities.count() == enrichment.entity_backfill(spark, small).count()
     assert spark.read.parquet(paths["quarantine"]).where(F.col("reason").isNull()).count() == 0
+
+
+def test_watched_videos_are_analysed_once(spark, small, scratch):
+    from voxpop.functions.text import clean_display_text
+    from voxpop.operators.registry import video_registry
+    from voxpop.plans import enrichment
+    from voxpop.plans.collector import comment_flatten
+    from voxpop.plans.jobs import analyse_watched_videos
+
+    comments, entities = analyse_watched_videos(spark, small, f"{scratch}/out")
+    watched = {r.video_id for r in video_registry(spark.read.parquet(f"{small}/watch_urls.parquet")).collect()}
+    want = {}
+    cleaned = comment_flatten(spark, small).withColumn("text", clean_display_text(F.col("text")))
+    for r in sorted(cleaned.collect(), key=lambda r: (r.fetched_at, r.page_id, r.position)):
+        if r.video_id in watched:
+            want.setdefault(r.id, (r.video_id, r.author, r.text, r.like_count, r.fetched_at))
+    got = {r.id: (r.video_id, r.author, r.text, r.like_count, r.timestamp) for r in comments.collect()}
+    assert want and got == want and comments.count() == len(want)
+
+    scores = ["sentiment_score", "sentiment_label", "filtered_tokens", "most_relevant_emotion", "error"]
+    elsewhere = enrichment.enrichment_backfill(spark, small).select("text", *scores).distinct()
+    shared = comments.join(elsewhere.select("text"), "text", "left_semi").select("text", *scores)
+    assert shared.count() > 0 and shared.subtract(elsewhere).count() == 0
+    again, entities_again = analyse_watched_videos(spark, small, f"{scratch}/out")
+    assert again.exceptAll(comments).count() == 0 and again.count() == len(want)
+    assert entities.count() > 0 and entities_again.exceptAll(entities).count() == 0

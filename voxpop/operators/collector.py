@@ -105,6 +105,13 @@ def collect_new_comments(pages: DataFrame, seen: DataFrame) -> DataFrame:
                         clean_display_text(F.col("text")).alias("text"), "like_count", "video_id")
 
 
+def watched_comments(registry: DataFrame, pages: DataFrame) -> DataFrame:
+    """Clean comments on the pages of the registry's videos, each as first seen there, at the time of that page."""
+    first = first_sightings(comment_flatten(pages.join(registry.select("video_id"), "video_id", "left_semi")))
+    return first.select("id", "type", "published_at", "author", clean_display_text(F.col("text")).alias("text"), "like_count",
+                        F.col("fetched_at").alias("timestamp"), "video_id")
+
+
 def latest_comments(pages: DataFrame, n: int = 30) -> DataFrame:
     """Per video, its n newest distinct comments, position 1 being the oldest kept.
 

@@ -10,6 +10,7 @@ readers drop as redeliveries.  Each run writes folders named by its run id.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from voxpop.operators import collector as ops
 from voxpop.operators import relay, topic as topic_ops
 from voxpop.operators.registry import rejected_requests, video_registry
 from voxpop.plans.collector import read_pages
+from voxpop.session import new_work_dir
 from voxpop.sources import topic as topic_source
 from voxpop.sources.console import print_rows
 from voxpop.sources.tables import read_table
@@ -52,14 +54,19 @@ def _finish_run(spark: SparkSession, outputs: CollectorOutputs, run: str, bootst
     seen.write.mode("append").parquet(f"{outputs.folder('seen')}/{run}")
 
 
-def _unfinished_runs(spark: SparkSession, outputs: CollectorOutputs) -> list[str]:
-    """Stored runs whose ids are not all marked as seen."""
-    if not _exists(spark, outputs.folder("outbox")):
+def _complete_runs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the runs that were written to ``folder`` as a whole."""
+    if not _exists(spark, folder):
         return []
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(outputs.folder("outbox"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = sorted(s.getPath().getName() for s in fs.listStatus(path))
-    return [r for r in runs if _complete(spark, f"{outputs.folder('outbox')}/{r}") and not _complete(spark, f"{outputs.folder('seen')}/{r}")]
+    return [r for r in runs if _complete(spark, f"{folder}/{r}")]
+
+
+def _unfinished_runs(spark: SparkSession, outputs: CollectorOutputs) -> list[str]:
+    """Stored runs whose ids are not all marked as seen."""
+    return [r for r in _complete_runs(spark, outputs.folder("outbox")) if not _complete(spark, f"{outputs.folder('seen')}/{r}")]
 
 
 def run_collection(spark: SparkSession, root: str, outputs: CollectorOutputs, run_id: str, *,
@@ -167,3 +174,29 @@ def run_backfill(spark: SparkSession, root: str, out_folder: str, table_format:
     entity_table(scored).write.format(table_format).save(paths["entities"])
     topic_ops.quarantined_records(records).write.parquet(paths["quarantine"])
     return paths
+
+
+def analyse_watched_videos(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The whole service in one job: score what was fetched for the watched videos; returns the comment and the entity table.
+
+    A run scores the comments that earlier runs into ``folder`` have not, and
+    stores them once, under a name of its own; both tables are read from all
+    stored runs.  So a comment keeps the text and likes it was first stored
+    with, and a run without new pages adds nothing.  A run that stopped halfway
+    is not read; the next one does its work again.
+    """
+    from voxpop.plans.enrichment import comment_table, enriched_first_deliveries, entity_table, lexicons
+
+    fetched = ops.watched_comments(video_registry(read_table(spark, root, "watch_urls")), read_pages(spark, root))
+    stored = [f"{folder}/{run}" for run in _complete_runs(spark, folder)]
+    if stored:
+        fetched = fetched.join(spark.read.parquet(*stored).select("id"), "id", "left_anti").select(*fetched.columns)
+    target = f"{folder}/run-{uuid.uuid4().hex}"
+    enriched_first_deliveries(fetched, lexicons(spark, root)).write.parquet(target)
+    scored = spark.read.parquet(*stored, target)
+    return comment_table(scored), entity_table(scored)
+
+
+def watched_video_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The comment table of the watched videos, from a first run over the stored requests and pages."""
+    return analyse_watched_videos(spark, root, new_work_dir(spark, "watched-videos"))[0]
