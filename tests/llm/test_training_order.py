@@ -46,9 +46,31 @@ def test_round_trip(spark, scratch, monkeypatch):
             assert found[text_number] == texts[row.doc_id]
 
 
+def test_the_nth_sequence_is_found_by_the_index(spark, scratch):
+    # Repeated rows and rows without an id are written like any others.
+    rows = [(None if i % 7 == 0 else i // 2, f"text {i // 2} " * (i % 40)) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(scratch + "/docs")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    training_order.write_training_order(spark.read.parquet(scratch + "/docs"), ranks, scratch + "/out", sequence_tokens=16, shard_slots=30)
+    written = training_order.read_training_order(spark, scratch + "/out", sequence_tokens=16).orderBy("slot").collect()
+    index = training_order.sequence_index(spark, scratch + "/out", sequence_tokens=16).collect()
+    assert len(index) > 3 and sum(r.records for r in index) == len(written) and -1 in {r.doc_id for r in written}
+    size = training_order.record_bytes(16)
+    for number, sequence in enumerate(written):
+        (shard,) = [r for r in index if r.first <= number < r.first + r.records]
+        with open(shard.path.removeprefix("file:"), "rb") as source:
+            source.seek((number - shard.first) * size)
+            record = source.read(size)
+        assert int.from_bytes(record[:8], "little") == sequence.slot and record[16:-1] == sequence.tokens
+
+
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
     assert training_order.documents_in_training_order(spark, scratch).collect() == []
+    training_order.write_training_order(spark.read.parquet(scratch + "/documents.parquet"),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), scratch + "/out")
+    assert training_order.read_training_order(spark, scratch + "/out").collect() == []
+    assert training_order.sequence_index(spark, scratch + "/out").collect() == []
 
 
 def test_pieces_are_encoded_like_whole_texts():

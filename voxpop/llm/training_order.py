@@ -12,7 +12,8 @@ Slots are dealt into shards by range.  A record is the slot, the id of the
 document that its first token belongs to (8 bytes each), the token ids (2 bytes
 each) and a line feed, so record ``i`` of a shard starts at ``i`` times
 ``record_bytes()``: a reader can go through shards in order, stop anywhere and
-resume by slot.
+resume by slot.  ``sequence_index`` tells which record of which shard is the n-th
+sequence of the whole order.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxpop.operators.running import running_sum
 from voxpop.session import new_work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -172,9 +174,26 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, *, key:
      .write.partitionBy("shard").text(folder))
 
 
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The written files with their shard; none for an empty table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(folder)
+    return files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("bigint"))
+
+
+def sequence_index(spark: SparkSession, folder: str, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """(shard, path, first, records) of every written shard, from the files' sizes.
+
+    Counted from 0, sequence ``n`` of the training order is record ``n - first``
+    of the shard that has ``first <= n < first + records``.
+    """
+    sized = _shards(spark, folder).select("shard", "path", F.expr(f"length div {record_bytes(sequence_tokens)}").alias("records"))
+    counted = running_sum(sized, [], ["shard"], "records", "through", F.expr("shard div 1000"))
+    return counted.select("shard", "path", (F.col("through") - F.col("records")).alias("first"), "records")
+
+
 def read_training_order(spark: SparkSession, folder: str, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The written sequences: (slot, shard, doc_id, tokens), tokens as little-endian 16-bit ids."""
-    files = spark.read.format("binaryFile").load(f"{folder}/shard=*").select("content", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("bigint").alias("shard"))
+    files = _shards(spark, folder).select("content", "shard")
 
     def records(batches: Iterator) -> Iterator:
         import numpy as np
@@ -194,8 +213,6 @@ def read_training_order(spark: SparkSession, folder: str, *, sequence_tokens: in
 def documents_in_training_order(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every stored document's tokens in training order and list the sequences as read back."""
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), new_work_dir(spark, "training-order")
-    if docs.isEmpty():
-        return spark.createDataFrame([], "slot bigint, shard bigint, doc_id bigint, tokens_sha256 string")
-    write_training_order(docs, ranks_file, folder)
+    folder = new_work_dir(spark, "training-order")
+    write_training_order(spark.read.parquet(f"{root}/documents.parquet"), ranks_file, folder)
     return read_training_order(spark, folder).select("slot", "shard", "doc_id", F.sha2("tokens", 256).alias("tokens_sha256"))
