@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voxpop.operators.topic import parse_records
+from voxpop.session import start_with_state
 
 TOTALS = "records bigint, distinct_ids bigint, last bigint"
 
@@ -49,7 +50,7 @@ def start_video_counts(records: DataFrame, folder: str, checkpoint: str, *, avai
         F.col("video_id").isNotNull().alias("named"), F.coalesce("video_id", F.lit("")).alias("video_id"), "id", F.unix_micros("timestamp").alias("micros"))
     totals = parsed.groupBy("named", "video_id").transformWithStateInPandas(VideoTotals(), f"video_id string, {TOTALS}", "update", "none")
     writer = totals.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(records.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def read_video_counts(spark: SparkSession, folder: str) -> DataFrame:
