@@ -20,3 +20,7 @@ def plain(spark):
 def test_video_counts(plain, small):
     assert jobs.stream_video_counts(plain, small).count() > 0
     assert plain.conf.get(PROVIDER) == DEFAULT
+
+
+def test_collector_status(plain, small):
+    assert jobs.collector_status(plain, small).count() > 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voxpop.operators.polling import POLL_SECONDS, RETRY_SECONDS
+from voxpop.session import start_with_state
 
 #: How long after it was due a page may come before the video counts as stalled.
 PATIENCE_SECONDS = 86_400
@@ -114,7 +115,7 @@ def start_collector_status(pages: DataFrame, seen: DataFrame, folder: str, check
     statuses = items.groupBy("video_id").transformWithStateInPandas(
         VideoStatus(patience_seconds), f"video_id string, {STATUS}, alarm boolean", "update", "eventTime")
     writer = statuses.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(pages.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def read_alarms(spark: SparkSession, folder: str) -> DataFrame:
