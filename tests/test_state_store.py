@@ -24,3 +24,7 @@ def test_video_counts(plain, small):
 
 def test_collector_status(plain, small):
     assert jobs.collector_status(plain, small).count() > 0
+
+
+def test_undelivered_comments(plain, small):
+    assert jobs.undelivered_comments(plain, small).columns == ["id", "posted_at", "due_at"]
