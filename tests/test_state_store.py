@@ -3,6 +3,7 @@
 import pytest
 
 from voxpop.streaming import jobs
+from voxpop.streaming.collection import CollectionOutputs, read_collected, start_live_collection
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -28,3 +29,14 @@ def test_collector_status(plain, small):
 
 def test_undelivered_comments(plain, small):
     assert jobs.undelivered_comments(plain, small).columns == ["id", "posted_at", "due_at"]
+
+
+def test_live_collection(plain, scratch):
+    def service():  # made-up: every video has one page with one comment
+        return lambda video_id, token: {"items": [{"id": f"{video_id}-1"}]}
+
+    plain.createDataFrame([("a",), ("b",)], "video_id string").write.parquet(f"{scratch}/requests")
+    outputs = CollectionOutputs(f"{scratch}/collected", f"{scratch}/checkpoint")
+    requests = plain.readStream.schema("video_id string").parquet(f"{scratch}/requests")
+    start_live_collection(requests, service, outputs, one_turn=True).awaitTermination()
+    assert sorted(r.id for r in read_collected(plain, outputs).collect()) == ["a-1", "b-1"]

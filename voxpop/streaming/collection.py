@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voxpop.functions.text import clean_display_text
 from voxpop.operators import relay
+from voxpop.session import start_with_state
 from voxpop.sources import topic as topic_source
 from voxpop.sources.paged import PageFetcher
 
@@ -129,7 +130,7 @@ def start_live_collection(requests: DataFrame, service: Callable[[], PageFetcher
     crawled = (named.unionByName(beats).groupBy("video_id")
                .transformWithStateInPandas(crawler, SERVED, "update", "processingTime"))
     writer = crawled.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", outputs.checkpoint)
-    return (writer.trigger(once=True) if one_turn else writer).start()
+    return start_with_state(requests.sparkSession, writer.trigger(once=True) if one_turn else writer)
 
 
 def read_collected(spark: SparkSession, outputs: CollectionOutputs) -> DataFrame:
