@@ -1,7 +1,10 @@
 """Streams with state run in any session, also in one that names no state store of its own."""
 
+import os
+
 import pytest
 
+from voxpop.session import MIN_STATE_PARTITIONS, start_with_state
 from voxpop.streaming import jobs
 from voxpop.streaming.collection import CollectionOutputs, read_collected, start_live_collection
 
@@ -40,3 +43,18 @@ def test_live_collection(plain, scratch):
     requests = plain.readStream.schema("video_id string").parquet(f"{scratch}/requests")
     start_live_collection(requests, service, outputs, one_turn=True).awaitTermination()
     assert sorted(r.id for r in read_collected(plain, outputs).collect()) == ["a-1", "b-1"]
+
+
+def test_state_has_no_more_partitions_than_cores(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        spark.range(3).write.parquet(f"{scratch}/in")
+        counts = spark.readStream.schema("id bigint").parquet(f"{scratch}/in").groupBy("id").count()
+        writer = counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{scratch}/checkpoint")
+        start_with_state(spark, writer.trigger(availableNow=True)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
+    assert len(states) == max(MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
