@@ -97,6 +97,13 @@ def test_source_caps_records_per_trigger(spark, scratch):
     assert out.count() == 100 and out.select("partition", "offset").distinct().count() == 100
 
 
+def test_landed_files_are_full(spark, scratch):
+    """Files that are half empty would be read in twice as many micro-batches."""
+    topic_source.land_records(records(spark, [(0, o, o, comment(f"c{o}", "good")) for o in range(4000)]), f"{scratch}/records", records_per_file=50)
+    files = spark.read.parquet(f"{scratch}/records").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) <= 50 and len(files) <= 90  # 80 full ones would hold them
+
+
 def test_every_entity_row_is_printed(spark, scratch, capsys):
     lex = lexicons(spark)
     folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
