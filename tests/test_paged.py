@@ -36,3 +36,10 @@ def test_a_page_that_keeps_failing_fails_the_job(spark):
     videos = spark.createDataFrame([("v",)], "video_id string")
     with pytest.raises(Exception, match="busy"):
         paged.read_comment_pages(videos, service({"v": 1}, fail_first=99), attempts=2, pause_seconds=0.01).collect()
+
+
+def test_videos_are_crawled_by_many_tasks(spark):
+    videos = spark.createDataFrame([(f"v{i}",) for i in range(40)], "video_id string")
+    # A made-up service: every video has one empty page.
+    pages = paged.read_comment_pages(videos, lambda: lambda video_id, token: {"items": []})
+    assert len({r.page_id >> (paged.VIDEO_BITS + paged.DEPTH_BITS) for r in pages.collect()}) > 4

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voxpop.schemas import THREAD_PAGE
 
@@ -73,7 +74,9 @@ def read_comment_pages(videos: DataFrame, fetcher_factory: Callable[[], PageFetc
 
     tasks = int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     targets = videos.select("video_id").where("video_id is not null").distinct()
-    return targets.repartition(tasks, "video_id").sortWithinPartitions("video_id").mapInPandas(crawl, THREAD_PAGE)
+    # Dealt by a hash of its own: Spark leaves out a repartition by the column that ``distinct`` has
+    # just shuffled by, and merges that shuffle's small partitions into one task.
+    return targets.repartition(tasks, F.xxhash64("video_id")).sortWithinPartitions("video_id").mapInPandas(crawl, THREAD_PAGE)
 
 
 def live_page_fetcher(api_key: str) -> PageFetcher:
