@@ -21,6 +21,21 @@ def plain(spark):
     spark.conf.set(PROVIDER, before)
 
 
+@pytest.fixture
+def bare(plain, scratch):
+    """Python workers that have PySpark, pandas and pyarrow, but no protobuf."""
+    os.makedirs(f"{scratch}/without/google")
+    with open(f"{scratch}/without/google/__init__.py", "w") as package:
+        package.write("raise ImportError('no protobuf here')")
+    plain.sparkContext.environment["PYTHONPATH"] = f"{scratch}/without"
+    yield plain
+    del plain.sparkContext.environment["PYTHONPATH"]
+
+
+def test_video_counts_need_no_protobuf(bare, small):
+    assert jobs.stream_video_counts(bare, small).count() > 0
+
+
 def test_video_counts(plain, small):
     assert jobs.stream_video_counts(plain, small).count() > 0
     assert plain.conf.get(PROVIDER) == DEFAULT

@@ -7,38 +7,20 @@ record.  A micro-batch works on its own records only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voxpop.operators.topic import parse_records
 from voxpop.session import start_with_state
 
-TOTALS = "records bigint, distinct_ids bigint, last bigint"
-
-
-class VideoTotals(StatefulProcessor):
-    """Add a micro-batch's records to their video's totals; times are microseconds."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", TOTALS)
-        self.counted = handle.getMapState("counted", "id string", "known boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        import pandas as pd
 
-        records, distinct, last = self.totals.get() if self.totals.exists() else (0, 0, 0)
-        for part in rows:
-            records, last = records + len(part), max(last, int(part["micros"].max()))
-            for comment_id in part["id"].dropna().unique():
-                if not self.counted.containsKey((comment_id,)):
-                    self.counted.updateValue((comment_id,), (True,))
-                    distinct += 1
-        self.totals.update((records, distinct, last))
-        named, video_id = key
-        yield pd.DataFrame([(video_id if named else None, records, distinct, last)], columns=["video_id", "records", "distinct_ids", "last"])
+def running_totals(parsed: DataFrame) -> DataFrame:
+    """Streaming aggregation per video: every record counts once, and every id where it first comes."""
+    counted = parsed.select("video_id", F.lit(1).alias("records"), F.lit(0).alias("ids"), F.unix_micros("timestamp").alias("micros"))
+    new_ids = parsed.where("id is not null").select("video_id", "id").dropDuplicates(["video_id", "id"]).select(
+        "video_id", F.lit(0).alias("records"), F.lit(1).alias("ids"), F.lit(None).cast("bigint").alias("micros"))
+    return counted.unionByName(new_ids).groupBy("video_id").agg(
+        F.sum("records").alias("records"), F.sum("ids").alias("distinct_ids"), F.max("micros").alias("last"))
 
 
 def start_video_counts(records: DataFrame, folder: str, checkpoint: str, *, available_now: bool = True):
@@ -46,10 +28,7 @@ def start_video_counts(records: DataFrame, folder: str, checkpoint: str, *, avai
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    parsed = parse_records(records).select(
-        F.col("video_id").isNotNull().alias("named"), F.coalesce("video_id", F.lit("")).alias("video_id"), "id", F.unix_micros("timestamp").alias("micros"))
-    totals = parsed.groupBy("named", "video_id").transformWithStateInPandas(VideoTotals(), f"video_id string, {TOTALS}", "update", "none")
-    writer = totals.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = running_totals(parse_records(records)).writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return start_with_state(records.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
