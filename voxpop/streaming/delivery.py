@@ -1,21 +1,18 @@
 """Delivery alarm: comments that the relay accepted and that did not reach the topic in time.
 
 Posts and topic records are read as two streams and meet by comment id in
-Spark's checkpointed state.  A post waits for a record of its id from shortly
-before to shortly after it; an event-time timer ends the wait and raises the
-alarm.  The stream's time is that of the slower stream, so a topic that lags
-behind the relay raises no false alarms.  Records that no post can ask for any
-more leave the state; an id that was settled stays settled, so a retried post is
-never reported again.
+Spark's checkpointed state, which holds an id's first post and the times of its
+records.  A post waits for a record of its id from shortly before to shortly
+after it.  Each micro-batch writes the posts that still wait and how far the two
+streams have come; the next one takes both over, and raises the alarm for every
+post whose wait has ended.  The time that counts is that of the slower stream, so
+a topic that lags behind the relay raises no false alarms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voxpop.operators.relay import post_only_filter
 from voxpop.operators.topic import parse_records
@@ -23,75 +20,67 @@ from voxpop.session import start_with_state
 
 DELAY_SECONDS = 600
 #: How far either stream may be out of order.
-LATENESS = "10 minutes"
-
-
-def posts_and_records(events: DataFrame, records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """(id, at, posted) of every post and every topic record that has an id."""
-    posted = post_only_filter(events).select("id", F.to_timestamp("received_at").alias("at"), F.lit(True).alias("posted"))
-    arrived = parse_records(records).select("id", F.col("timestamp").alias("at"), F.lit(False).alias("posted"))
-    both = [side.where("id is not null and at is not null").withWatermark("at", lateness) for side in (posted, arrived)]
-    return both[0].unionByName(both[1]).withColumn("micros", F.unix_micros("at"))
-
-
-class Delivery(StatefulProcessor):
-    """Match an id's first post with the topic's records; times are microseconds."""
-
-    def __init__(self, delay_seconds: int):
-        self.delay = delay_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("delivery", "posted_at bigint, records array<bigint>, settled boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        posted_at, records, settled = self.state.get() if self.state.exists() else (None, [], False)
-        before, records = posted_at, set(records)
-        for part in rows:
-            posts = part.loc[part["posted"], "micros"]
-            posted_at = min([*posts, *([] if posted_at is None else [posted_at])], default=None)
-            records.update(part.loc[~part["posted"], "micros"])
-        if settled:
-            return
-        records = sorted(int(r) for r in records)
-        posted_at = None if posted_at is None else int(posted_at)
-        delivered = posted_at is not None and any(abs(r - posted_at) <= self.delay for r in records)
-        self.state.update((posted_at, [] if delivered else records, delivered))
-        if not delivered:
-            last = posted_at if posted_at is not None else records[-1]
-            self.handle.registerTimer((last + self.delay) // 1000 + 1)
-        if delivered or posted_at != before:
-            yield self.row(key, posted_at, delivered, False)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator:
-        if not self.state.exists():
-            return
-        posted_at, records, settled = self.state.get()
-        now = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        if settled:
-            return
-        if posted_at is None:
-            if records[-1] + self.delay < now:
-                self.state.clear()
-        elif posted_at + self.delay < now:
-            self.state.update((posted_at, [], True))
-            yield self.row(key, posted_at, False, True)
-
-    def row(self, key, posted_at: int, delivered: bool, alarm: bool):
-        import pandas as pd
-
-        return pd.DataFrame([(key[0], posted_at, delivered, alarm)], columns=["id", "posted_at", "delivered", "alarm"])
+LATENESS_SECONDS = 600
+
+#: Posts that wait, and one row without an id that tells how far posts and records have come; times are microseconds.
+WAITING = "id string, posted_at bigint, posts_until bigint, records_until bigint"
+
+
+def posts_and_records(events: DataFrame, records: DataFrame) -> DataFrame:
+    """(id, posted, arrived) of every post and every topic record that has an id; one of the two times is null."""
+    nothing = F.lit(None).cast("bigint")
+    posted = post_only_filter(events).select("id", F.unix_micros(F.to_timestamp("received_at")).alias("posted"), nothing.alias("arrived"))
+    arrived = parse_records(records).select("id", nothing.alias("posted"), F.unix_micros("timestamp").alias("arrived"))
+    return posted.unionByName(arrived).where("id is not null and (posted is not null or arrived is not null)")
+
+
+def deliveries(both: DataFrame) -> DataFrame:
+    """Streaming aggregation: per touched id its first post, its records, and whether this batch brought its first post."""
+    read_at = F.current_timestamp()  # one for each micro-batch
+    return (both.withColumn("read_at", read_at).groupBy("id").agg(
+        F.min("posted").alias("posted_at"), F.max("posted").alias("posts_until"), F.max("arrived").alias("records_until"),
+        F.collect_set("arrived").alias("records"),
+        F.min(F.when(F.col("posted").isNotNull(), F.col("read_at"))).alias("known_since"), F.max("read_at").alias("touched_at"))
+        .withColumn("is_new", F.coalesce(F.col("known_since") == F.col("touched_at"), F.lit(False))))
+
+
+def raise_alarms(touched: DataFrame, batch_id: int, folder: str, delay_seconds: int, lateness_seconds: int) -> None:
+    """Write what one micro-batch of ``deliveries`` changed, with its alarms, and the posts that wait on."""
+    spark, delay = touched.sparkSession, delay_seconds * 1_000_000
+    touched = touched.withColumn("delivered", F.exists("records", lambda r: F.abs(r - F.col("posted_at")) <= delay)).persist()
+    try:
+        before = (spark.read.schema(WAITING).parquet(f"{folder}_waiting/batch_id={batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], WAITING))
+        clock = touched.select("posts_until", "records_until").unionByName(before.select("posts_until", "records_until")).agg(
+            F.max("posts_until").alias("posts"), F.max("records_until").alias("records")).first()
+        ended = min(clock.posts, clock.records) - lateness_seconds * 1_000_000 - delay if None not in clock else None
+
+        changed = touched.where("posted_at is not null").select("id", "posted_at", "delivered", "is_new")
+        old = before.where("id is not null").select("id", F.col("posted_at").alias("old_posted_at"), F.lit(True).alias("waited"))
+        waiting = (old.join(changed, "id", "full").where("waited or is_new").where("not coalesce(delivered, false)")
+                   .select("id", F.coalesce("posted_at", "old_posted_at").alias("posted_at"))
+                   .withColumn("alarm", F.coalesce(F.col("posted_at") < F.lit(ended).cast("bigint"), F.lit(False)))).persist()
+        try:
+            alarms = waiting.where("alarm").select("id", "posted_at", F.lit(False).alias("delivered"), "alarm")
+            (changed.select("id", "posted_at", "delivered", F.lit(False).alias("alarm")).unionByName(alarms)
+             .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
+            now = spark.createDataFrame([(None, None, clock.posts, clock.records)], WAITING)
+            (waiting.where("not alarm").select("id", "posted_at").unionByName(now, allowMissingColumns=True)
+             .write.mode("overwrite").parquet(f"{folder}_waiting/batch_id={batch_id}"))
+        finally:
+            waiting.unpersist()
+    finally:
+        touched.unpersist()
 
 
 def start_delivery_check(events: DataFrame, records: DataFrame, folder: str, checkpoint: str, *, delay_seconds: int = DELAY_SECONDS,
-                         lateness: str = LATENESS, available_now: bool = True):
+                         lateness_seconds: int = LATENESS_SECONDS, available_now: bool = True):
     """Start matching a stream of relay events with a stream of topic records; each batch writes what changed under ``batch_id=N``."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        raise_alarms(batch, batch_id, folder, delay_seconds, lateness_seconds)
 
-    changes = posts_and_records(events, records, lateness).groupBy("id").transformWithStateInPandas(
-        Delivery(delay_seconds), "id string, posted_at bigint, delivered boolean, alarm boolean", "update", "eventTime")
-    writer = changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = (deliveries(posts_and_records(events, records)).writeStream.outputMode("update").foreachBatch(store)
+              .option("checkpointLocation", checkpoint))
     return start_with_state(records.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
