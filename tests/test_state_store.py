@@ -40,6 +40,10 @@ def test_undelivered_comments_need_no_protobuf(bare, small):
     assert jobs.undelivered_comments(bare, small).count() > 0
 
 
+def test_collector_status_needs_no_protobuf(bare, small):
+    assert jobs.collector_status(bare, small).count() > 0
+
+
 def test_video_counts(plain, small):
     assert jobs.stream_video_counts(plain, small).count() > 0
     assert plain.conf.get(PROVIDER) == DEFAULT

@@ -12,11 +12,11 @@ Every micro-batch writes the statuses that changed, and no others, under
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxpop.operators.polling import POLL_SECONDS, RETRY_SECONDS
 from voxpop.session import start_with_state
@@ -47,62 +47,53 @@ def page_items(pages: DataFrame, seen: DataFrame) -> DataFrame:
     return flat.join(known, "id", "left").withColumn("seen", F.coalesce("seen", F.lit(False))).withColumn("fetched", F.unix_micros("fetched_at"))
 
 
-class VideoStatus(StatefulProcessor):
-    """Follow a video's pages; times are microseconds."""
+def video_follower(patience_seconds: int) -> Callable:
+    """The function that follows a video's pages; times are microseconds."""
+    patience = patience_seconds * 1_000_000
 
-    def __init__(self, patience_seconds: int):
-        self.patience = patience_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.status = handle.getValueState("status", STATUS)
-        self.known = handle.getMapState("known", "id string", "page bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        import pandas as pd
-
-        items = pd.concat(list(rows)).sort_values(["fetched", "page_id"], kind="stable")
-        status = dict(zip(STATUS_NAMES, self.status.get())) if self.status.exists() else dict.fromkeys(STATUS_NAMES, 0)
-        if status["pages"]:
-            self.handle.deleteTimer(self.deadline_ms(status))
-        for _, page in items.groupby(["fetched", "page_id"], sort=False):
-            status = self.after(status, page)
-        self.status.update(tuple(status[name] for name in STATUS_NAMES))
-        self.handle.registerTimer(self.deadline_ms(status))
-        yield self.row(key, status, False)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator:
-        yield self.row(key, dict(zip(STATUS_NAMES, self.status.get())), True)
-
-    def deadline_ms(self, status: dict) -> int:
-        return (status["due"] + self.patience) // 1000 + 1
-
-    def row(self, key, status: dict, alarm: bool):
+    def row(key, status: dict, alarm: bool):
         import pandas as pd
 
         return pd.DataFrame([(key[0], *(status[name] for name in STATUS_NAMES), alarm)], columns=["video_id", *STATUS_NAMES, "alarm"])
 
-    def after(self, status: dict, page) -> dict:
-        """The status that a further page leads to."""
-        first = page.iloc[0]
-        fetched, comments = int(first["fetched"]), status["comments"]
-        late = status["pages"] > 0 and fetched > status["due"] + self.patience
-        ids = page[page["id"].notna()]
-        met_before = any(self.known.containsKey((i,)) for i in ids["id"].unique())
-        for item in ids[ids["accepted"]].drop_duplicates("id").itertuples():
-            if not self.known.containsKey((item.id,)):
-                self.known.updateValue((item.id,), (int(first["page_id"]),))
-                comments += not item.seen
-        state, token = "continue", first["next_page_token"]
-        if first["failed"]:
-            state, token = "retry", first["page_token"]
-        elif not page["filled"].any():
-            state, token = "wait", None
-        elif met_before:
-            state, token = "restart", None
-        pause = RETRY_SECONDS if state == "retry" else POLL_SECONDS
-        return {"pages": status["pages"] + 1, "comments": int(comments), "fetched": fetched, "state": state, "page_token": token,
-                "due": fetched + pause * 1_000_000, "stalls": status["stalls"] + int(late)}
+    def follow(key, batches, state: GroupState) -> Iterator:
+        *values, known = state.get if state.exists else (*[0] * len(STATUS_NAMES), [])
+        status, known = dict(zip(STATUS_NAMES, values)), set(known)
+        if state.hasTimedOut:
+            yield row(key, status, True)
+            return
+        pages: dict[tuple, list] = {}
+        for batch in batches:
+            for item in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
+                pages.setdefault((item.fetched, item.page_id), []).append(item)
+        for _, page in sorted(pages.items()):
+            status = after(status, known, page, patience)
+        state.update((*(status[name] for name in STATUS_NAMES), sorted(known)))
+        state.setTimeoutTimestamp(max((status["due"] + patience) // 1000, state.getCurrentWatermarkMs()) + 1)
+        yield row(key, status, False)
+    return follow
+
+
+def after(status: dict, known: set[str], page: list, patience: int) -> dict:
+    """The status that a further page leads to; its accepted ids are added to ``known``."""
+    first, comments = page[0], status["comments"]
+    fetched = int(first.fetched)
+    late = status["pages"] > 0 and fetched > status["due"] + patience
+    met_before = any(item.id in known for item in page if item.id is not None)
+    for item in page:
+        if item.id is not None and item.accepted and item.id not in known:
+            known.add(item.id)
+            comments += not item.seen
+    state, token = "continue", first.next_page_token
+    if first.failed:
+        state, token = "retry", first.page_token
+    elif not any(item.filled for item in page):
+        state, token = "wait", None
+    elif met_before:
+        state, token = "restart", None
+    pause = RETRY_SECONDS if state == "retry" else POLL_SECONDS
+    return {"pages": status["pages"] + 1, "comments": int(comments), "fetched": fetched, "state": state, "page_token": token,
+            "due": fetched + pause * 1_000_000, "stalls": status["stalls"] + int(late)}
 
 
 def start_collector_status(pages: DataFrame, seen: DataFrame, folder: str, checkpoint: str, *,
@@ -112,8 +103,9 @@ def start_collector_status(pages: DataFrame, seen: DataFrame, folder: str, check
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     items = page_items(pages.withWatermark("fetched_at", lateness), seen)
-    statuses = items.groupBy("video_id").transformWithStateInPandas(
-        VideoStatus(patience_seconds), f"video_id string, {STATUS}, alarm boolean", "update", "eventTime")
+    statuses = items.groupBy("video_id").applyInPandasWithState(
+        video_follower(patience_seconds), f"video_id string, {STATUS}, alarm boolean", f"{STATUS}, known array<string>", "update",
+        GroupStateTimeout.EventTimeTimeout)
     writer = statuses.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return start_with_state(pages.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
