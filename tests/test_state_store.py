@@ -57,6 +57,10 @@ def test_undelivered_comments(plain, small):
     assert jobs.undelivered_comments(plain, small).columns == ["id", "posted_at", "due_at"]
 
 
+def test_live_collection_needs_no_protobuf(bare, scratch):
+    test_live_collection(bare, scratch)
+
+
 def test_live_collection(plain, scratch):
     def service():  # made-up: every video has one page with one comment
         return lambda video_id, token: {"items": [{"id": f"{video_id}-1"}]}

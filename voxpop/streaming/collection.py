@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxpop.functions.text import clean_display_text
 from voxpop.operators import relay
@@ -48,52 +48,52 @@ class CollectionOutputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-class PageCrawler(StatefulProcessor):
-    """Fetch a video's pages from the newest on, some at a time."""
+def page_crawler(service: Callable[[], PageFetcher], pages_per_turn: int, retry_seconds: float) -> Callable:
+    """The function that fetches a video's pages from the newest on, some at a time."""
+    clients: list[PageFetcher] = []  # one for each task
 
-    def __init__(self, service: Callable[[], PageFetcher], pages_per_turn: int, retry_seconds: float):
-        self.service, self.pages_per_turn, self.retry_seconds = service, pages_per_turn, retry_seconds
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.progress = handle.getValueState("progress", "token string, pages int")
-        self.fetch = self.service()
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        for _ in rows:  # how often a video was asked for does not matter
+    def crawl(key, batches, state: GroupState) -> Iterator:
+        for _ in batches:  # how often a video was asked for does not matter
             pass
-        if key[0] != HEARTBEAT and not self.progress.exists():
-            yield from self.turn(key[0], None, 0, timerValues.getCurrentProcessingTimeInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator:
-        token, pages = self.progress.get()
-        yield from self.turn(key[0], token, pages, timerValues.getCurrentProcessingTimeInMs())
-
-    def turn(self, video_id: str, token: str | None, pages: int, now: int) -> Iterator:
-        import pandas as pd
-
+        waiting = state.exists and not state.get[2]
+        if key[0] == HEARTBEAT or state.exists and not (state.hasTimedOut and waiting):
+            if waiting:  # a further request for a video whose turn is still to come
+                state.setTimeoutDuration(max(1, state.get[3] - state.getCurrentProcessingTimeMs()))
+            return
+        token, pages = state.get[:2] if state.exists else (None, 0)
+        if not clients:
+            clients.append(service())
         pause, finished = 0.0, False
-        for _ in range(self.pages_per_turn):
+        for _ in range(pages_per_turn):
             try:
-                answer = self.fetch(video_id, token)
+                answer = clients[0](key[0], token)
             except Exception:  # whatever the service's client raises, the page is asked for again
-                pause = self.retry_seconds
+                pause = retry_seconds
                 break
             pages += 1
             finished = answer.get("nextPageToken") in (None, "", token)
-            yield pd.DataFrame([served_row(video_id, pages, i, item, False) for i, item in enumerate(answer.get("items") or [])]
-                               + [served_row(video_id, pages, None, None, True)] * finished, columns=SERVED_NAMES)
+            yield served_rows(key[0], pages, answer.get("items") or [], finished)
             token = answer.get("nextPageToken")
             if finished:
                 break
-        self.progress.update((token, pages))
+        wait = max(1, int(1000 * pause))
+        state.update((token, pages, finished, state.getCurrentProcessingTimeMs() + wait))
         if not finished:
-            self.handle.registerTimer(now + int(1000 * pause))
+            state.setTimeoutDuration(wait)
+    return crawl
 
 
 SERVED_NAMES = [column.split()[0] for column in SERVED.split(", ")]
 
 
+def served_rows(video_id: str, page: int, items: list[dict], finished: bool):
+    """A page's comments as served, and after the last page the mark that it has been read."""
+    import pandas as pd
+
+    rows = [served_row(video_id, page, i, item, False) for i, item in enumerate(items)]
+    return pd.DataFrame(rows + [served_row(video_id, page, None, None, True)] * finished, columns=SERVED_NAMES)
+
+
 def served_row(video_id: str, page: int, position: int | None, item: dict | None, finished: bool) -> tuple:
     """One comment thread as served, or the mark that a video's last page has been read."""
     item = item or {}
@@ -124,11 +124,12 @@ def start_live_collection(requests: DataFrame, service: Callable[[], PageFetcher
         topic_source.publish(relay.topic_records(relay.comment_json_encode(comments), topic), mode="overwrite", topic=topic,
                              record_folder=f"{outputs.folder('records')}/batch_id={batch_id}", bootstrap_servers=bootstrap_servers)
 
-    crawler = PageCrawler(service, pages_per_turn, retry_seconds)
+    crawler = page_crawler(service, pages_per_turn, retry_seconds)
     beats = requests.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.lit(HEARTBEAT).alias("video_id"))
     named = requests.where(F.col("video_id") != HEARTBEAT).select("video_id")
     crawled = (named.unionByName(beats).groupBy("video_id")
-               .transformWithStateInPandas(crawler, SERVED, "update", "processingTime"))
+               .applyInPandasWithState(crawler, SERVED, "token string, pages int, finished boolean, due_ms bigint", "update",
+                                       GroupStateTimeout.ProcessingTimeTimeout))
     writer = crawled.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", outputs.checkpoint)
     return start_with_state(requests.sparkSession, writer.trigger(once=True) if one_turn else writer)
 
