@@ -85,3 +85,19 @@ def test_search_documents_read_back(spark, small):
             read, row = json.loads(d.document), rows[d.doc_id]
             assert set(read) == set(row.asDict()) and read["text"] == row.text and read["joy"] == row.joy and read["filtered_tokens"] == row.filtered_tokens
             assert read["timestamp"].endswith("Z") and len(read["timestamp"]) == 27
+
+
+def test_audiences_are_compared_without_a_row_for_every_pair(spark):
+    # Made-up comments: one author writes under all 1,500 videos, others under a few.
+    rows = [(f"v{v}", "everywhere") for v in range(1500)] + [(f"v{v}", f"a{v // n}-{n}") for v in range(1500) for n in (2, 3, 7)]
+    comments = spark.createDataFrame(rows, "video_id string, author string")
+    got = audience.shared_audience(comments, k=3, audience_per_block=1_000).collect()
+
+    audiences = {}
+    for video, author in rows:
+        audiences.setdefault(video, set()).add(author)
+    for video in ("v0", "v700", "v1499"):
+        overlaps = {o: len(audiences[video] & a) / len(audiences[video] | a) for o, a in audiences.items() if o != video}
+        best = sorted(overlaps, key=lambda o: (-overlaps[o], o))[:3]
+        assert [(r.other_video_id, r.overlap) for r in sorted(got, key=lambda r: r.rank) if r.video_id == video] == [(o, overlaps[o]) for o in best]
+    assert len(got) == 4500

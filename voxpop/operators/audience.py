@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxpop.functions.text import clean_display_text
 from voxpop.operators.reports import top_k, utc_day
 from voxpop.schemas import EMOTIONS
+from voxpop.session import new_work_dir
 
 POSITIVE, NEGATIVE = ("positive", "very positive"), ("negative", "very negative")
 #: Strengths closer than this count as equal.
 EQUAL_WITHIN = 1e-12
+#: Commenters of all videos in a block; audiences are compared block by block.
+AUDIENCE_PER_BLOCK, MIN_BLOCKS = 1_000_000, 4
+#: Common commenters that are counted in one step.
+COUNTED_AT_ONCE = 4_000_000
 
 
 def first_replies(pages: DataFrame) -> DataFrame:
@@ -79,17 +86,65 @@ def sentiment_turning_points(comments: DataFrame) -> DataFrame:
         F.when(F.col("t.strength") < EQUAL_WITHIN, 0.0).otherwise(F.col("t.strength")).alias("strength"))
 
 
-def shared_audience(comments: DataFrame, k: int = 10) -> DataFrame:
-    """Per video, the ``k`` other videos with the largest share of common commenters."""
-    audience = comments.where("video_id is not null and author is not null").select("video_id", "author").distinct()
-    sizes = audience.groupBy("video_id").agg(F.count("*").alias("authors"))
-    other = audience.withColumnRenamed("video_id", "other_video_id")
-    once = audience.join(other, "author").where("video_id < other_video_id").groupBy("video_id", "other_video_id").agg(F.count("*").alias("shared"))
-    both = once.unionByName(once.select(F.col("other_video_id").alias("video_id"), F.col("video_id").alias("other_video_id"), "shared"))
-    sized = both.join(sizes, "video_id").join(
-        sizes.select(F.col("video_id").alias("other_video_id"), F.col("authors").alias("other_authors")), "other_video_id")
-    overlap = sized.withColumn("overlap", F.col("shared") / (F.col("authors") + F.col("other_authors") - F.col("shared")))
-    ranked = top_k(overlap, ["video_id"], [F.col("overlap").desc(), F.col("other_video_id")], k)
+def closest_audiences(mine, theirs, k: int):
+    """For every video of one block, the ``k`` closest of another block; both are Arrow tables of (video_id, authors)."""
+    import numpy as np
+    import pyarrow as pa
+
+    ids = theirs["video_id"].to_pylist()
+    by_id = sorted(range(len(ids)), key=lambda i: ids[i].encode())  # equal overlaps go to the smaller id
+    ids, audiences = [ids[i] for i in by_id], theirs["authors"].combine_chunks().take(pa.array(by_id, pa.int64()))
+    place, sizes = {v: i for i, v in enumerate(ids)}, audiences.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    authors, videos = audiences.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+    order = np.argsort(authors, kind="stable")
+    authors, videos = authors[order], videos[order]
+    rows = []
+    for video_id, own in zip(mine["video_id"].to_pylist(), mine["authors"]):
+        own = own.values.to_numpy()
+        start, end = np.searchsorted(authors, own, "left"), np.searchsorted(authors, own, "right")
+        start, often = start[end > start], (end - start)[end > start]
+        steps, shared, at, done = np.cumsum(often), np.zeros(len(ids), np.int64), 0, 0
+        while at < len(often):
+            to = max(at + 1, int(np.searchsorted(steps, done + COUNTED_AT_ONCE, "right")))
+            shift = start[at:to] - (steps[at:to] - often[at:to] - done)
+            shared += np.bincount(videos[np.arange(steps[to - 1] - done) + np.repeat(shift, often[at:to])], minlength=len(ids))
+            at, done = to, steps[to - 1]
+        if video_id in place:
+            shared[place[video_id]] = 0
+        others = np.flatnonzero(shared)
+        overlap = shared[others] / (len(own) + sizes[others] - shared[others])
+        if len(others) > k:
+            close = overlap >= np.partition(overlap, -k)[-k]
+            others, overlap = others[close], overlap[close]
+        for i in np.argsort(-overlap, kind="stable")[:k]:
+            rows.append((video_id, ids[others[i]], int(shared[others[i]]), float(overlap[i])))
+    return pa.table([pa.array([r[n] for r in rows], t) for n, t in enumerate((pa.string(), pa.string(), pa.int64(), pa.float64()))],
+                    names=["video_id", "other_video_id", "shared", "overlap"])
+
+
+def shared_audience(comments: DataFrame, k: int = 10, *, audience_per_block: int = AUDIENCE_PER_BLOCK) -> DataFrame:
+    """Per video, the ``k`` other videos with the largest share of common commenters.
+
+    Videos are dealt into blocks, and every two blocks meet in one task, which
+    counts common commenters in arrays: no row is made for a pair of videos
+    unless it is among the closest.
+    """
+    spark, folder = comments.sparkSession, new_work_dir(comments.sparkSession, "audiences")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    audience = stored(comments.where("video_id is not null and author is not null").select("video_id", "author").distinct(), "audience")
+    authors = stored(audience.select("author").distinct().withColumn("number", F.monotonically_increasing_id()), "authors")
+    videos = stored(audience.join(authors, "author").groupBy("video_id").agg(F.collect_list("number").alias("authors")), "videos")
+    blocks = max(MIN_BLOCKS, math.ceil(audience.count() / audience_per_block))
+    own, every = F.pmod(F.xxhash64("video_id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    mine = videos.select("video_id", "authors", own.alias("block"), every.alias("other_block")).groupBy("block", "other_block")
+    theirs = videos.select("video_id", "authors", every.alias("block"), own.alias("other_block")).groupBy("block", "other_block")
+    close = mine.cogroup(theirs).applyInArrow(
+        lambda left, right: closest_audiences(left, right, k), "video_id string, other_video_id string, shared bigint, overlap double")
+    ranked = top_k(close, ["video_id"], [F.col("overlap").desc(), F.col("other_video_id")], k)
     return ranked.select("video_id", F.col("rank").cast("int").alias("rank"), "other_video_id", "shared", "overlap")
 
 
