@@ -23,11 +23,15 @@ def with_document_ids(comments: DataFrame, entities: DataFrame) -> dict[str, Dat
             ENTITY_INDEX: entities.select(entity_id.alias("doc_id"), *ENTITY_TABLE_COLUMNS)}
 
 
+def as_documents(rows: DataFrame) -> DataFrame:
+    """(doc_id, document) of each row, its other columns as JSON."""
+    return rows.select("doc_id", F.to_json(F.struct(*(c for c in rows.columns if c != "doc_id")), _JSON).alias("document"))
+
+
 def search_documents(comments: DataFrame, entities: DataFrame) -> DataFrame:
     """(index, doc_id, document): one JSON document per row of either table."""
-    comment_rows, entity_rows = (
-        rows.select(F.lit(index).alias("index"), "doc_id", F.to_json(F.struct(*(c for c in rows.columns if c != "doc_id")), _JSON).alias("document"))
-        for index, rows in with_document_ids(comments, entities).items())
+    comment_rows, entity_rows = (as_documents(rows).select(F.lit(index).alias("index"), "doc_id", "document")
+                                 for index, rows in with_document_ids(comments, entities).items())
     return comment_rows.unionByName(entity_rows)
 
 
@@ -43,6 +47,8 @@ def write_search_index(comments: DataFrame, entities: DataFrame, *, nodes: str |
             (rows.write.format("es").mode("append").option("es.nodes", nodes).option("es.mapping.id", "doc_id")
              .option("es.mapping.exclude", "doc_id").save(index))
     elif folder:
-        search_documents(comments, entities).write.partitionBy("index").parquet(folder)
+        # A folder for each index: one write into both would sort every task's documents by their index.
+        for index, rows in with_document_ids(comments, entities).items():
+            as_documents(rows).write.parquet(f"{folder.rstrip('/')}/index={index}")
     else:
         raise ValueError("give either nodes or folder")
