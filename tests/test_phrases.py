@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from voxpop.functions.text import default_stop_words
-from voxpop.operators.phrases import recurring_phrases
+from voxpop.operators.phrases import pair_counts, recurring_phrases
 from voxpop.plans.tables import scored_comments
 
 
@@ -64,3 +64,12 @@ def test_stored_comments(spark, request, folder, scratch):
     scored_comments(spark, request.getfixturevalue(folder)).select("id", "text", "sentiment_score").write.parquet(f"{scratch}/comments")
     comments = spark.read.parquet(f"{scratch}/comments")
     assert answers(recurring_phrases(comments)) == plain_reading([tuple(r) for r in comments.collect()])
+
+
+def test_pairs_are_summed_before_they_are_sent(spark):
+    # Made-up comments: one sum a pair leaves each task, without the ids of the comments that hold it.
+    documents = spark.createDataFrame([(f"c{i}", ["red", "fox", "red", "fox"]) for i in range(4)], "id string, tokens array<string>")
+    counts = pair_counts(documents)
+    assert {tuple(r) for r in counts.collect()} == {("red", "fox", 8.0, 4), ("fox", "red", 4.0, 4)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "id#" not in plan.split("HashAggregate")[1]

@@ -21,12 +21,25 @@ def log_likelihood(both: Column, first: Column, second: Column, total: Column) -
     return 2 * (parts[0] + parts[1] + parts[2] + parts[3])
 
 
-def linked_words(pairs: DataFrame, min_comments: int, min_ratio: float) -> DataFrame:
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """(a, b, both, comments) of neighbouring words; ``documents`` has one row of ``tokens`` for each comment.
+
+    What a comment adds is told apart within it, so each task sends one sum for
+    a pair, however many comments hold it.
+    """
+    pairs = F.transform(F.slice("tokens", F.lit(1), F.size("tokens") - 1), lambda word, i: F.concat_ws(" ", word, F.get("tokens", i + 1)))
+    held = documents.select(pairs.alias("pairs")).select(F.explode(F.concat(
+        F.transform("pairs", lambda p: F.struct(p.alias("pair"), F.lit(1).alias("uses"), F.lit(0).alias("comments"))),
+        F.transform(F.array_distinct("pairs"), lambda p: F.struct(p.alias("pair"), F.lit(0).alias("uses"), F.lit(1).alias("comments"))))).alias("h"))
+    counts = held.select("h.*").groupBy("pair").agg(F.sum("uses").cast("double").alias("both"), F.sum("comments").alias("comments"))
+    return counts.select(F.split_part("pair", F.lit(" "), F.lit(1)).alias("a"), F.split_part("pair", F.lit(" "), F.lit(2)).alias("b"), "both", "comments")
+
+
+def linked_words(documents: DataFrame, min_comments: int, min_ratio: float) -> DataFrame:
     """(a, b) of neighbouring words that follow each other more often than chance would have it."""
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("both"), F.count_distinct("id").alias("comments"))
-    path = new_work_dir(pairs.sparkSession, "word-pairs")
-    counts.write.parquet(path)
-    counts = pairs.sparkSession.read.parquet(path)
+    path = new_work_dir(documents.sparkSession, "word-pairs")
+    pair_counts(documents).write.parquet(path)
+    counts = documents.sparkSession.read.parquet(path)
     total = F.lit(counts.agg(F.sum("both")).first()[0] or 0.0)
     stop = list(default_stop_words())
     frequent = counts.where((F.col("comments") >= min_comments) & ~F.col("a").isin(stop) & ~F.col("b").isin(stop))
@@ -48,7 +61,7 @@ def recurring_phrases(comments: DataFrame, *, max_words: int = MAX_WORDS, min_co
     documents = spark.read.parquet(path)
     neighbours = F.transform(F.slice("tokens", F.lit(1), F.size("tokens") - 1), lambda word, i: F.struct(word.alias("a"), F.get("tokens", i + 1).alias("b")))
     pairs = documents.select("id", F.posexplode(neighbours).alias("at", "pair")).select("id", "at", "pair.*")
-    links = pairs.join(linked_words(pairs, min_comments, min_ratio), ["a", "b"]).groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("links"))
+    links = pairs.join(linked_words(documents, min_comments, min_ratio), ["a", "b"]).groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("links"))
 
     def starting(at: Column, i: Column) -> Column:
         """Numbers of links that follow each other from this one on."""
