@@ -2,7 +2,7 @@
 
 import datetime as dt
 import json
-
+import threading
 
 from pyspark.sql import functions as F
 
@@ -115,6 +115,17 @@ def test_every_entity_row_is_printed(spark, scratch, capsys):
     assert all(p["text"] == "good zorb " * 40 for p in printed)
 
 
+def test_rows_are_printed_while_tables_are_written(spark, scratch, monkeypatch):
+    from voxpop.streaming import enrichment
+    both, write, show = threading.Barrier(2, timeout=60), enrichment._write_rows, enrichment.print_rows
+    monkeypatch.setattr(enrichment, "_write_rows", lambda df, out, name, batch: (name == "entities" and both.wait(), write(df, out, name, batch)))
+    monkeypatch.setattr(enrichment, "print_rows", lambda *a: (both.wait(), show(*a)))
+    folder, outputs = f"{scratch}/records", EnrichmentOutputs(f"{scratch}/tables", f"{scratch}/checkpoint")
+    topic_source.land_records(records(spark, [(0, 0, 1, comment("a", "good zorb"))]), f"{folder}/phase=0")
+    start_enrichment_stream(topic_source.topic_stream(spark, folder + "/*"), lexicon_scorer(lexicons(spark)), outputs, console=True).awaitTermination()
+    assert [e.entity_name for e in read_entity_table(spark, outputs).collect()] == ["Zorb"]
+
+
 def test_outside_scorers_fill_both_tables(spark, scratch):
     # Made-up answers of a language service and an emotion model.
     def language():
