@@ -154,3 +154,12 @@ def test_scoring_is_narrow(spark, lex):
     df = spark.createDataFrame([("a", "good zorb")], "id string, text string")
     plan = enrich(df, lex)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_terms_are_found_in_small_maps(spark):
+    """Spark searches a map key by key, so a lookup must not meet the whole lexicon."""
+    terms = spark.range(3000).selectExpr("concat('it\\'s \\\\ ', id) AS term", "CAST(id AS INT) AS weight")
+    lexicon = load_lexicons(terms, None, None)
+    assert spark.sql(f"SELECT array_max(transform({lexicon.table}, m -> size(m)))").first()[0] < 12
+    assert terms.selectExpr(f"{lexicon.lookup_sql('term')}.weight = weight AS found").where("found").count() == 3000
+    assert spark.sql(f"SELECT {lexicon.lookup_sql(repr('other'))}").first()[0] is None

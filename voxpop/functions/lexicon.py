@@ -3,14 +3,17 @@
 The three lexicons (sentiment weights, entity gazetteer, emotion terms) are
 dimension tables.  Each is read once and checked against ``MAX_INLINE_TERMS``
 (only that many rows plus one ever reach the driver).  When all three fit,
-they become literal maps: a token lookup is a hash-set membership test
-followed by a map read inside the generated code, so scoring never joins or
+they become one literal hash table: a token lookup reads one of its small maps
+and gives what all three know about the token, so scoring never joins or
 shuffles.  When one does not fit, the lexicons stay tables and the scorer
 annotates tokens with joins instead (see ``voxpop.operators.scoring``).
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,34 +43,23 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass(frozen=True)
-class TermMap:
-    """A term -> value lookup held as plan literals; values are SQL literal texts."""
-
-    terms: tuple[str, ...]
-    values: tuple[str, ...]
-    null_sql: str = "CAST(NULL AS INT)"
-
-    def lookup_sql(self, token: str) -> str:
-        """SQL for the value of the expression ``token``, or NULL when it is not a term.
-
-        The membership test becomes a hash-set lookup; only hits read the map.
-        The expression is SQL text so that the whole lexicon reaches the JVM
-        in one call.
-        """
-        if not self.terms:
-            return self.null_sql
-        keys = ", ".join(sql_string(t) for t in self.terms)
-        values = ", ".join(self.values)
-        return (f"CASE WHEN {token} IN ({keys}) THEN "
-                f"try_element_at(map_from_arrays(array({keys}), array({values})), {token}) END")
-
-
 ENTITY_SQL_TYPE = "STRUCT<name: STRING, type: STRING>"
+#: What the lexicons know about a term; NULL in the fields of a lexicon that lacks it.
+FOUND_SQL_TYPE = f"STRUCT<weight: INT, entity: {ENTITY_SQL_TYPE}, emotion: INT>"
 
 
-def _entity_sql(name: str, kind: str) -> str:
-    return f"named_struct('name', {sql_string(name)}, 'type', {sql_string(kind)})"
+def lookup_table(terms: dict[str, dict]) -> str:
+    """SQL of an array of small maps, term -> ``FOUND_SQL_TYPE``; a term is in the map its CRC-32 points to.
+
+    Spark searches a map from its first key on, so one map of all terms would cost
+    every hit half the lexicon.  The table is one JSON text, which Spark reads once a
+    plan: a long list of literals would be analysed anew in every micro-batch.
+    """
+    maps: list[dict] = [{} for _ in range(2 * len(terms) + 1)]
+    for term, found in terms.items():
+        maps[zlib.crc32(term.encode()) % len(maps)][term] = found
+    text = json.dumps([m or None for m in maps], ensure_ascii=False, separators=(",", ":"))
+    return f"from_json({sql_string(text)}, 'ARRAY<MAP<STRING, {FOUND_SQL_TYPE}>>')"
 
 
 @dataclass(frozen=True)
@@ -75,34 +67,34 @@ class Lexicons:
     """Sentiment weights, entities and emotion ids, keyed by lower-case term.
 
     An entity is the struct (name, type); an emotion is its index in
-    ``EMOTIONS``.  ``inline`` lexicons are plan constants (``weight``,
-    ``entity``, ``emotion``); otherwise ``tables`` holds three DataFrames
-    keyed by ``token``: (token, weight), (token, entity), (token, emotion).
+    ``EMOTIONS``.  ``inline`` lexicons are a plan constant (``table``, with
+    ``maps`` maps); otherwise ``tables`` holds three DataFrames keyed by
+    ``token``: (token, weight), (token, entity), (token, emotion).
     """
 
     inline: bool
-    weight: TermMap | None = None
-    entity: TermMap | None = None
-    emotion: TermMap | None = None
+    table: str = ""
+    maps: int = 0
     tables: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
-
-def sentiment_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
-    rows = _bounded_rows(terms, "term", ["weight"], limit, "sentiment lexicon")
-    return TermMap(tuple(r["term"] for r in rows), tuple(str(int(r["weight"])) for r in rows))
-
-
-def entity_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
-    rows = _bounded_rows(terms, "term", ["name", "type"], limit, "entity gazetteer")
-    return TermMap(tuple(r["term"] for r in rows), tuple(_entity_sql(r["name"], r["type"]) for r in rows),
-                   f"CAST(NULL AS {ENTITY_SQL_TYPE})")
+    def lookup_sql(self, token: str) -> str:
+        """SQL for what the lexicons know about the expression ``token``, or NULL when it is not a term."""
+        return f"try_element_at(get({self.table}, CAST(crc32(CAST({token} AS BINARY)) % {self.maps} AS INT)), {token})"
 
 
-def emotion_map(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> TermMap:
-    rows = _bounded_rows(terms, "term", ["emotion"], limit, "emotion lexicon")
-    position = {e: i for i, e in enumerate(EMOTIONS)}
-    kept = [r for r in rows if r["emotion"] in position]
-    return TermMap(tuple(r["term"] for r in kept), tuple(str(position[r["emotion"]]) for r in kept))
+def _inlined(sentiment_terms, entity_terms, emotion_terms, limit: int) -> Lexicons:
+    terms: dict[str, dict] = defaultdict(dict)
+    if sentiment_terms is not None:
+        for r in _bounded_rows(sentiment_terms, "term", ["weight"], limit, "sentiment lexicon"):
+            terms[r["term"]]["weight"] = int(r["weight"])
+    if entity_terms is not None:
+        for r in _bounded_rows(entity_terms, "term", ["name", "type"], limit, "entity gazetteer"):
+            terms[r["term"]]["entity"] = {"name": r["name"], "type": r["type"]}
+    if emotion_terms is not None:
+        for r in _bounded_rows(emotion_terms, "term", ["emotion"], limit, "emotion lexicon"):
+            if r["emotion"] in EMOTIONS:
+                terms[r["term"]]["emotion"] = EMOTIONS.index(r["emotion"])
+    return Lexicons(True, lookup_table(terms), 2 * len(terms) + 1)
 
 
 def _tables(sentiment_terms, entity_terms, emotion_terms, spark):
@@ -129,13 +121,8 @@ def load_lexicons(sentiment_terms: DataFrame | None, entity_terms: DataFrame | N
     All three are inlined when each has at most ``limit`` distinct terms;
     otherwise all three are kept as tables for join-based lookups.
     """
-    empty_int = TermMap((), ())
     try:
-        weight = sentiment_map(sentiment_terms, limit) if sentiment_terms is not None else empty_int
-        entity = (entity_map(entity_terms, limit) if entity_terms is not None
-                  else TermMap((), (), f"CAST(NULL AS {ENTITY_SQL_TYPE})"))
-        emotion = emotion_map(emotion_terms, limit) if emotion_terms is not None else empty_int
-        return Lexicons(True, weight, entity, emotion)
+        return _inlined(sentiment_terms, entity_terms, emotion_terms, limit)
     except LexiconTooLarge:
         given = next(d for d in (sentiment_terms, entity_terms, emotion_terms) if d is not None)
         return Lexicons(False, tables=_tables(sentiment_terms, entity_terms, emotion_terms, given.sparkSession))

@@ -44,22 +44,26 @@ SENTS = "_sentences"
 SUMMARIES = "_sentence_summaries"
 MENTIONS = "_mentions"
 EMOTION_COUNTS = "_emotion_counts"
-_INTERNAL = (SENTS, SUMMARIES, MENTIONS, EMOTION_COUNTS)
+EMOTION_SHARES = "_emotion_shares"
+_INTERNAL = (SENTS, SUMMARIES, MENTIONS, EMOTION_COUNTS, EMOTION_SHARES)
 
 
 def annotated_sentences_sql(text: str, lex: Lexicons) -> str:
-    """SQL: array<array<struct<token, weight, entity, emotion>>>, tokens per sentence, looked up once."""
+    """SQL: array<array<struct<token, found<weight, entity, emotion>>>>, tokens per sentence, looked up once."""
     return (
         f"transform(split({text}, '{SENTENCE_SQL}'), s -> "
         f"transform(regexp_extract_all(lower(s), '{TOKEN_PATTERN}', 0), t -> named_struct("
-        f"'token', t, 'weight', {lex.weight.lookup_sql('t')}, 'entity', {lex.entity.lookup_sql('t')}, "
-        f"'emotion', {lex.emotion.lookup_sql('t')})))"
+        f"'token', t, 'found', {lex.lookup_sql('t')})))"
     )
 
 
 _NEG_SQL = "(" + ", ".join(f"'{w}'" for w in NEGATORS) + ")"
 
 
+def entities_sql(tokens: str) -> str:
+    return f"transform(filter({tokens}, a -> a.found.entity IS NOT NULL), a -> a.found.entity)"
+
+
 def sentence_summaries_sql(sentences: str) -> str:
     """SQL: per sentence, n, first_weight, last_negates, rest(total, absolute, hits) and entities.
 
@@ -69,17 +73,17 @@ def sentence_summaries_sql(sentences: str) -> str:
     """
     rest = (
         "aggregate(zip_with(slice(st, 2, greatest(size(st) - 1, 0)), slice(st, 1, greatest(size(st) - 1, 0)), "
-        f"(cur, prev) -> CASE WHEN prev.token IN {_NEG_SQL} THEN -cur.weight ELSE cur.weight END), "
+        f"(cur, prev) -> CASE WHEN prev.token IN {_NEG_SQL} THEN -cur.found.weight ELSE cur.found.weight END), "
         "named_struct('total', 0L, 'absolute', 0L, 'hits', 0L), "
         "(acc, w) -> CASE WHEN w IS NULL THEN acc ELSE named_struct('total', acc.total + w, "
         "'absolute', acc.absolute + abs(w), 'hits', acc.hits + 1) END)"
     )
     return (
         f"transform({sentences}, st -> named_struct("
-        "'n', size(st), 'first_weight', get(st, 0).weight, "
+        "'n', size(st), 'first_weight', get(st, 0).found.weight, "
         f"'last_negates', coalesce(get(st, size(st) - 1).token IN {_NEG_SQL}, false), "
         f"'rest', {rest}, "
-        "'entities', array_distinct(filter(transform(st, a -> a.entity), e -> e IS NOT NULL))))"
+        f"'entities', array_distinct({entities_sql('st')})))"
     )
 
 
@@ -121,7 +125,7 @@ def label_sql(score: str) -> str:
 
 
 def mentions_sql(sentences: str) -> str:
-    return f"flatten(transform({sentences}, st -> filter(transform(st, a -> a.entity), e -> e IS NOT NULL)))"
+    return f"flatten(transform({sentences}, st -> {entities_sql('st')}))"
 
 
 def ranked_entities_sql(summaries: str, mentions: str) -> str:
@@ -140,31 +144,38 @@ def named_entities_sql(ranked: str) -> str:
 
 
 def emotion_ids_sql(sentences: str) -> str:
-    return (f"filter(transform(slice(flatten({sentences}), 1, {EMOTION_TOKEN_CAP}), a -> a.emotion), "
-            "e -> e IS NOT NULL)")
+    return (f"transform(filter(slice(flatten({sentences}), 1, {EMOTION_TOKEN_CAP}), a -> a.found.emotion IS NOT NULL), "
+            "a -> a.found.emotion)")
 
 
 def emotion_counts_sql(ids: str) -> str:
     """SQL: array<int> of 29 from emotion ids of the first 512 tokens: hits per emotion, then all hits."""
-    per_emotion = ", ".join(f"size(filter({ids}, e -> e = {k}))" for k in range(len(EMOTIONS)))
+    per_emotion = ", ".join(f"size({ids}) - size(array_remove({ids}, {k}))" for k in range(len(EMOTIONS)))
     return f"CASE WHEN {ids} IS NOT NULL THEN array({per_emotion}, size({ids})) END"
 
 
-def emotion_score_sql(counts: str) -> list[str]:
-    """SQL for the 28 emotion scores, named after the emotions, from emotion hit counts."""
+def emotion_shares_sql(counts: str) -> str:
+    """SQL: array<double> of the 28 emotion scores, from emotion hit counts."""
     n = len(EMOTIONS)
-    return [
-        f"CASE WHEN {counts} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {counts}[{n}] > 0 "
-        f"THEN {counts}[{k}] / {counts}[{n}] ELSE {1.0 if k == 0 else 0.0}D END AS `{name}`"
-        for k, name in enumerate(EMOTIONS)
-    ]
+    neutral = ", ".join("1.0D" if k == 0 else "0.0D" for k in range(n))
+    return (f"CASE WHEN {counts} IS NULL THEN NULL WHEN {counts}[{n}] > 0 "
+            f"THEN transform(slice({counts}, 1, {n}), c -> c / {counts}[{n}]) ELSE array({neutral}) END")
+
+
+def emotion_score_sql(shares: str) -> list[str]:
+    """SQL for the 28 emotion scores as columns named after the emotions.
+
+    They only read an array: formulas for 28 columns would make a method that
+    is too long for the JVM to compile, and slow.
+    """
+    return [f"get({shares}, {k}) AS `{name}`" for k, name in enumerate(EMOTIONS)]
 
 
 def top_emotion_sql(counts: str) -> str:
     """SQL: the best-scoring emotion; equal scores go to the emotion listed first."""
-    candidates = ", ".join(f"named_struct('hits', {counts}[{k}], 'order', {-k}, 'emotion', '{name}')"
-                           for k, name in enumerate(EMOTIONS))
-    return f"CASE WHEN {counts} IS NOT NULL THEN array_max(array({candidates})).emotion END"
+    names = ", ".join(f"'{name}'" for name in EMOTIONS)
+    hits = f"slice({counts}, 1, {len(EMOTIONS)})"
+    return f"CASE WHEN {counts} IS NOT NULL THEN element_at(array({names}), CAST(array_position({hits}, array_max({hits})) AS INT)) END"
 
 
 # DataFrame-level operators -------------------------------------------------
@@ -189,7 +200,7 @@ def _joined_sentences(df: DataFrame, lex: Lexicons, text: str, key: str) -> Data
     nested = grouped.selectExpr(
         f"`{key}` AS _k",
         "transform(array_distinct(transform(_toks, a -> a._s)), si -> transform(filter(_toks, a -> a._s = si), "
-        "a -> named_struct('token', a.token, 'weight', a.weight, 'entity', a.entity, 'emotion', a.emotion))) "
+        "a -> named_struct('token', a.token, 'found', named_struct('weight', a.weight, 'entity', a.entity, 'emotion', a.emotion)))) "
         "AS _nested")
     joined = df.join(nested, F.col(key) == F.col("_k"), "left")
     empty = F.array().cast(nested.schema["_nested"].dataType)
@@ -234,11 +245,17 @@ def add_emotion_counts(df: DataFrame) -> DataFrame:
     return with_ids.selectExpr("*", f"{emotion_counts_sql('_emotion_ids')} AS {EMOTION_COUNTS}").drop("_emotion_ids")
 
 
-def add_emotions(df: DataFrame) -> DataFrame:
-    return df.selectExpr("*", *emotion_score_sql(EMOTION_COUNTS),
+def add_emotion_shares(df: DataFrame) -> DataFrame:
+    """Add the 28 emotion scores as one array, and most_relevant_emotion."""
+    return df.selectExpr("*", f"{emotion_shares_sql(EMOTION_COUNTS)} AS {EMOTION_SHARES}",
                          f"{top_emotion_sql(EMOTION_COUNTS)} AS most_relevant_emotion")
 
 
+def add_emotions(df: DataFrame) -> DataFrame:
+    shared = add_emotion_shares(df)
+    return shared.selectExpr(*[f"`{c}`" for c in shared.columns[:-1]], *emotion_score_sql(EMOTION_SHARES), "most_relevant_emotion")
+
+
 def filtered_tokens_sql(text: str, stop_words) -> str:
     """SQL: the comment's tokens without stop words (NULL text gives NULL)."""
     words = ", ".join(sql_string(w) for w in stop_words)

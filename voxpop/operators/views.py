@@ -9,7 +9,7 @@ from voxpop.functions.lexicon import Lexicons
 from voxpop.functions.text import default_stop_words, is_scoreable
 from voxpop.functions.labels import sentiment_label
 from voxpop.operators import scoring
-from voxpop.schemas import COMMENT_TABLE_COLUMNS, EMOTIONS, ENTITY_TABLE_COLUMNS
+from voxpop.schemas import COMMENT_TABLE_COLUMNS, ENTITY_TABLE_COLUMNS
 
 # ISO-8601 date-times with 'T', optional fraction and a zone, or a bare date.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
@@ -45,20 +45,22 @@ def enrich(first: DataFrame, lex: Lexicons, entities: bool = True, emotions: boo
     if entities:
         scored = scoring.add_entities(scored, lex)
     if emotions:
-        scored = scoring.add_emotions(scoring.add_emotion_counts(scored))
+        scored = scoring.add_emotion_shares(scoring.add_emotion_counts(scored))
     scored = scoring.sentiment_sums(scored, "_sums")
     filtered = F.expr(scoring.filtered_tokens_sql("`text`", default_stop_words()))
     scores = F.struct(
         F.col("sentiment_score"), F.col("sentiment_magnitude"),
         sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
         filtered.alias("filtered_tokens"),
-        *([F.col("most_relevant_emotion"), *[F.col(e) for e in EMOTIONS]] if emotions else []),
+        *([F.col("most_relevant_emotion"), F.col(scoring.EMOTION_SHARES)] if emotions else []),
         *([F.col("entities")] if entities else []),
         F.when(~is_scoreable(F.col("text")), F.lit("Empty text")).alias("error"),
         *[F.col(f"_sums.{k}").alias(f"sentiment_{k}") for k in ("total", "absolute", "hits")])
     # The generator lets filters on the comment's own columns through, so they run before
     # the scorer, and keeps filters on scores above it, so they don't score a second time.
-    return scored.select(*first.columns, F.explode(F.array(scores)).alias("_scores")).select(*first.columns, "_scores.*")
+    whole = scored.select(*first.columns, F.explode(F.array(scores)).alias("_scores")).select(*first.columns, "_scores.*")
+    columns = [[f"`{c}`"] if c != scoring.EMOTION_SHARES else scoring.emotion_score_sql(c) for c in whole.columns]
+    return whole.selectExpr(*[c for part in columns for c in part])
 
 
 def comment_view(enriched: DataFrame) -> DataFrame:
