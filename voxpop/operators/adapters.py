@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxpop.functions.labels import sentiment_label
-from voxpop.functions.text import is_scoreable, remove_stop_words, tokenize
+from voxpop.functions.text import TOKEN_PATTERN, default_stop_words, is_scoreable
+from voxpop.operators import scoring
 from voxpop.schemas import ENTITIES, EMOTIONS
 
 EMPTY_TEXT = "Empty text"
@@ -133,25 +134,27 @@ def ask_models(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory,
     return df.mapInArrow(ask, schema)
 
 
-def outside_enrichment(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory) -> DataFrame:
+def outside_enrichment(df: DataFrame, language: ScorerFactory, emotions: ScorerFactory, sent: str = "text") -> DataFrame:
     """Comments with the comment table's score columns and ``entities``, from outside models.
 
     ``language`` returns sentiment_score, sentiment_magnitude and entities for a
     text; ``emotions`` returns ``{"emotions": [{"label", "score"}, ...]}``.  Tokens
     come from the text itself.  Equal best emotions go to the one listed first.
+    ``sent`` names the column that the models get, where that is not the text as it
+    stands, but a translation of it, say.
     """
     answers = F.col("answers")
-    by_label = F.map_from_entries(answers["emotions"])
-    best = F.array_max(F.array(*[F.when(F.try_element_at(by_label, F.lit(e)).isNotNull(), F.struct(
-        F.try_element_at(by_label, F.lit(e)).alias("score"), F.lit(-i).alias("order"), F.lit(e).alias("emotion")))
-        for i, e in enumerate(EMOTIONS)]))
+    names = ", ".join(f"'{e}'" for e in EMOTIONS)
+    best = (f"array_max(transform(array({names}), (e, i) -> CASE WHEN try_element_at(_by_label, e) IS NOT NULL "
+            "THEN named_struct('score', try_element_at(_by_label, e), 'order', -i, 'emotion', e) END)).emotion")
+    tokens = scoring.without_stop_words_sql(f"regexp_extract_all(lower(`text`), '{TOKEN_PATTERN}', 0)", default_stop_words())
     entities = F.transform(answers["entities"], lambda e: e.withField("sentiment_label", sentiment_label(e["sentiment_score"])))
-    return ask_models(df, language, emotions).select(
+    asked = ask_models(df, language, emotions, sent).selectExpr("*", "map_from_entries(answers.emotions) AS _by_label")
+    return asked.select(
         *df.columns, answers["sentiment_score"].alias("sentiment_score"), answers["sentiment_magnitude"].alias("sentiment_magnitude"),
         sentiment_label(answers["sentiment_score"]).alias("sentiment_label"),
-        remove_stop_words(tokenize(F.col("text"))).alias("filtered_tokens"),
-        best["emotion"].alias("most_relevant_emotion"),
-        *[F.try_element_at(by_label, F.lit(e)).alias(e) for e in EMOTIONS], entities.alias("entities"),
+        F.expr(f"{tokens} AS filtered_tokens"), F.expr(f"{best} AS most_relevant_emotion"),
+        *[F.expr(f"try_element_at(_by_label, '{e}') AS `{e}`") for e in EMOTIONS], entities.alias("entities"),
         F.when(~is_scoreable(F.col("text")), F.lit(EMPTY_TEXT)).otherwise(
             F.coalesce(answers["language_error"], answers["emotion_error"])).alias("error"))
 

@@ -256,12 +256,16 @@ def add_emotions(df: DataFrame) -> DataFrame:
     return shared.selectExpr(*[f"`{c}`" for c in shared.columns[:-1]], *emotion_score_sql(EMOTION_SHARES), "most_relevant_emotion")
 
 
+def without_stop_words_sql(tokens: str, stop_words) -> str:
+    """SQL form of ``voxpop.functions.text.remove_stop_words``."""
+    return f"filter({tokens}, t -> NOT t IN ({', '.join(sql_string(w) for w in stop_words)}))"
+
+
 def filtered_tokens_sql(text: str, stop_words) -> str:
     """SQL: the comment's tokens without stop words (NULL text gives NULL)."""
-    words = ", ".join(sql_string(w) for w in stop_words)
     tokens = (f"coalesce(transform(flatten({SENTS}), a -> a.token), "
               f"regexp_extract_all(lower({text}), '{TOKEN_PATTERN}', 0))")
-    return f"CASE WHEN {text} IS NULL THEN NULL ELSE filter({tokens}, t -> NOT t IN ({words})) END"
+    return f"CASE WHEN {text} IS NULL THEN NULL ELSE {without_stop_words_sql(tokens, stop_words)} END"
 
 
 def doc_sentiment(df: DataFrame, lex: Lexicons, text: str = "text") -> DataFrame:
